@@ -1,4 +1,7 @@
-"""Calendar arithmetic in closed form (Monday to Friday weeks, no holidays)."""
+"""Calendar arithmetic in closed form (Monday to Friday weeks, no holidays).
+
+``*_sql`` helpers return Spark SQL expression text; the plain names wrap it.
+"""
 
 from __future__ import annotations
 
@@ -8,72 +11,84 @@ from pyspark.sql import functions as F
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def weekday(d: Column) -> Column:
-    """Monday = 0 ... Sunday = 6."""
-    return F.weekday(d)
+def span_days_sql(start_ts: str, end_ts: str) -> str:
+    """Whole 24-hour periods from start to end, plus one."""
+    return f"CAST(timestampdiff(DAY, {start_ts}, {end_ts}) + 1 AS INT)"
 
 
-def is_weekend(d: Column) -> Column:
-    return F.weekday(d) >= 5
+def working_days_from_sql(start_date: str, n_days: str) -> str:
+    """Monday-to-Friday dates among ``start_date + k`` for ``k`` in ``0..n-1``.
 
+    With ``w`` the weekday of the first date (Monday = 0), full weeks give
+    five each and the partial week is counted by clipping at Friday.
+    """
+    w = f"weekday({start_date})"
+    t = f"({w} + {n_days})"
+    return f"CAST(5 * ({t} div 7) + least(pmod({t}, 7), 5) - least({w}, 5) AS INT)"
 
-def span_days(start_ts: Column, end_ts: Column) -> Column:
-    """Whole 24-hour periods from start to end, plus one."""
-    return (F.timestamp_diff("DAY", start_ts, end_ts) + 1).cast("int")
 
+def weekday_index_sql(d: str) -> str:
+    """Consecutive numbering of Monday-to-Friday dates, so Friday + 1 = Monday."""
+    days = f"datediff({d}, DATE'1970-01-05')"  # 1970-01-05 is a Monday
+    return f"CAST(5 * ({days} div 7) + least(pmod({days}, 7), 5) AS BIGINT)"
 
-def working_days_from(start_date: Column, n_days: Column) -> Column:
-    """Monday-to-Friday dates among ``start_date + k`` for ``k`` in ``0..n-1``.
 
-    With ``w`` the weekday of the first date, full weeks give five each and
-    the partial week is counted by clipping at Friday.
-    """
-    w = F.weekday(start_date)
-    t = w + n_days
-    return (
-        F.lit(5) * F.floor(t / 7)
-        + F.least(F.pmod(t, F.lit(7)), F.lit(5))
-        - F.least(w, F.lit(5))
-    ).cast("int")
+def weekdays_in_month_sql(month_first: str) -> str:
+    n = f"datediff(add_months({month_first}, 1), {month_first})"
+    return working_days_from_sql(month_first, n)
 
 
-def weekday_index(d: Column) -> Column:
-    """Consecutive numbering of Monday-to-Friday dates: Friday + 1 = Monday.
+def iso_date_sql(d: str) -> str:
+    return f"date_format({d}, 'yyyy-MM-dd')"
 
-    Weekend dates share the index of the following Monday minus one half-step
-    and are not meant to be fed in.
-    """
-    days = F.datediff(d, F.lit("1970-01-05").cast("date"))  # a Monday
-    return (F.lit(5) * F.floor(days / 7) + F.least(F.pmod(days, F.lit(7)), F.lit(5))).cast("long")
 
+def parse_iso_date_sql(s: str) -> str:
+    """``yyyy-MM-dd`` text naming a real date, else null."""
+    return f"CASE WHEN coalesce({s} RLIKE '{ISO_DATE}', false) THEN try_to_date({s}, 'yyyy-MM-dd') END"
 
-def week_start(d: Column) -> Column:
-    """The Monday of the week holding ``d``."""
-    return F.date_sub(d, F.weekday(d))
 
+def hour_bucket_sql(ts: str, hours: int = 1) -> str:
+    """Integer time bucket of ``hours`` width on naive local time."""
+    return f"CAST((datediff(to_date({ts}), DATE'1970-01-01') * 24 + hour({ts})) div {int(hours)} AS BIGINT)"
 
-def month_start(d: Column) -> Column:
-    return F.trunc(d, "month")
 
+# Column forms -------------------------------------------------------------
 
-def weekdays_in_month(month_first: Column) -> Column:
-    n = F.datediff(F.add_months(month_first, 1), month_first)
-    return working_days_from(month_first, n)
+def is_weekend(d: str) -> Column:
+    return F.expr(f"weekday({d}) >= 5")
 
 
-def iso_date(d: Column) -> Column:
-    return F.date_format(d, "yyyy-MM-dd")
+def span_days(start_ts: str, end_ts: str) -> Column:
+    return F.expr(span_days_sql(start_ts, end_ts))
 
 
-def parse_iso_date(s: Column) -> Column:
-    """``yyyy-MM-dd`` text naming a real date, else null."""
-    return F.when(
-        F.coalesce(s.rlike(ISO_DATE), F.lit(False)),
-        F.try_to_date(s, "yyyy-MM-dd"),
-    )
+def working_days_from(start_date: str, n_days: str) -> Column:
+    return F.expr(working_days_from_sql(start_date, n_days))
+
+
+def weekday_index(d: str) -> Column:
+    return F.expr(weekday_index_sql(d))
+
+
+def week_start(d: str) -> Column:
+    return F.expr(f"date_sub({d}, weekday({d}))")
+
+
+def month_start(d: str) -> Column:
+    return F.expr(f"trunc({d}, 'month')")
+
+
+def weekdays_in_month(month_first: str) -> Column:
+    return F.expr(weekdays_in_month_sql(month_first))
+
+
+def iso_date(d: str) -> Column:
+    return F.expr(iso_date_sql(d))
+
+
+def parse_iso_date(s: str) -> Column:
+    return F.expr(parse_iso_date_sql(s))
 
 
-def hour_bucket(ts: Column, hours: int = 1) -> Column:
-    """Integer bucket of ``hours`` width, computed on naive local time."""
-    h = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)
-    return F.floor(h / F.lit(hours)).cast("long")
+def hour_bucket(ts: str, hours: int = 1) -> Column:
+    return F.expr(hour_bucket_sql(ts, hours))

@@ -21,46 +21,62 @@ DEFAULT_LOCATION = "Không có nơi làm việc"
 BUCKET_PREFIX = "plan-store/"
 
 
-def strip_space(s: Column) -> Column:
-    return F.regexp_replace(s, EDGE_SPACE, "")
+def _lit(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def clean_name(s: Column) -> Column:
-    """Stripped assignee name; null when empty or ``none`` in any case."""
-    stripped = strip_space(s)
-    return F.when((stripped == "") | (F.lower(stripped) == "none"), None).otherwise(stripped)
-
+def strip_space_sql(s: str) -> str:
+    return f"regexp_replace({s}, {_lit(EDGE_SPACE)}, '')"
 
-def object_key(path: Column, bucket: str = BUCKET_PREFIX) -> Column:
-    """Text after the last ``bucket`` occurrence; unchanged if absent."""
-    return F.substring_index(path, bucket, -1)
 
-
-def base_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
+def clean_name_sql(s: str) -> str:
+    """Stripped assignee name; null when empty or ``none`` in any case."""
+    t = strip_space_sql(s)
+    return f"CASE WHEN {t} = '' OR lower({t}) = 'none' THEN NULL ELSE {t} END"
 
 
-def round2(x: Column) -> Column:
+def round2_sql(x: str) -> str:
     """Round a double to 0.01 like Python's ``round(x, 2)``.
 
     The JDK formats the exact binary value half-even, which is what Python
     does; ``round``/``bround`` work on the decimal expansion instead.
     """
-    return F.when(
-        x.isNotNull() & ~F.isnan(x),
-        F.regexp_replace(F.format_number(x, 2), ",", "").try_cast("double"),
-    )
+    return f"CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) THEN try_cast(replace(format_number({x}, 2), ',', '') AS DOUBLE) END"
 
 
-def exact_hours(x: Column) -> Column:
-    """A double hours value as an exact decimal for summing."""
-    return F.when(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x).cast(
-        "decimal(18,6)"
-    )
+def exact_hours_sql(x: str) -> str:
+    """A double hours value as an exact decimal for summing (non-finite as null)."""
+    return f"CAST(CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('inf') THEN {x} END AS DECIMAL(18,6))"
+
+
+def clean_name(s: str) -> Column:
+    return F.expr(clean_name_sql(s))
+
+
+def strip_space(s: str) -> Column:
+    return F.expr(strip_space_sql(s))
+
+
+def object_key(path: str, bucket: str = BUCKET_PREFIX) -> Column:
+    """Text after the last ``bucket`` occurrence; unchanged if absent."""
+    return F.expr(f"substring_index({path}, {_lit(bucket)}, -1)")
+
+
+def base_name(path: str) -> Column:
+    return F.expr(f"substring_index({path}, '/', -1)")
+
+
+def round2(x: str) -> Column:
+    return F.expr(round2_sql(x))
+
+
+def exact_hours(x: str) -> Column:
+    return F.expr(exact_hours_sql(x))
 
 
-def to_total(x: Column) -> Column:
-    return x.cast("decimal(18,2)")
+def to_total(x: str) -> Column:
+    """A decimal sum of hours as the reported ``decimal(18,2)``."""
+    return F.expr(f"CAST({x} AS DECIMAL(18,2))")
 
 
 @F.pandas_udf(T.StringType())

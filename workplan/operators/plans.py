@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workplan.functions.cells import cell, cell_hours, cell_text, hours_state, is_blank
-from workplan.functions.dates import span_days, working_days_from
-from workplan.functions.text import DEFAULT_DESCRIPTION, DEFAULT_LOCATION, clean_name, round2
+from workplan.functions.cells import _lit, blank_sql, cell_sql, hours_sql, hours_state_sql, text_sql
+from workplan.functions.dates import span_days_sql, working_days_from_sql
+from workplan.functions.text import DEFAULT_DESCRIPTION, DEFAULT_LOCATION, clean_name_sql, round2_sql
 
 PLAN_PREFIX = "plans/"
 TIMESHEET_PREFIX = "outputs/"
@@ -82,16 +82,19 @@ def task_rows(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
         sheet_rows, files, (F.col("row_idx") == PROJECT_CODE_ROW) | (F.col("row_idx") >= FIRST_TASK_ROW)
     )
     per_file = Window.partitionBy("file_id")
-    marked = (F.col("row_idx") >= FIRST_TASK_ROW) & ~is_blank(cell("cells", 1))
+    marked = F.expr(f"row_idx >= {FIRST_TASK_ROW} AND NOT {blank_sql(cell_sql('cells', 1))}")
+    code = F.expr(f"CASE WHEN row_idx = {PROJECT_CODE_ROW} THEN {text_sql(cell_sql('cells', PROJECT_CODE_COL))} END")
     return (
-        rows.withColumn(
-            "project_code",
-            F.max(F.when(F.col("row_idx") == PROJECT_CODE_ROW, cell_text(cell("cells", PROJECT_CODE_COL)))).over(per_file),
+        rows.withColumns(
+            {
+                "project_code": F.max(code).over(per_file),
+                "footer_row": F.max(F.when(marked, F.col("row_idx"))).over(per_file),
+                "marked": marked,
+            }
         )
-        .withColumn("footer_row", F.max(F.when(marked, F.col("row_idx"))).over(per_file))
-        .where(marked & (F.col("row_idx") < F.col("footer_row")))
+        .where(F.col("marked") & (F.col("row_idx") < F.col("footer_row")))
         .dropDuplicates(["file_id", "row_idx"])
-        .drop("footer_row")
+        .drop("footer_row", "marked")
     )
 
 
@@ -101,48 +104,54 @@ def extract_tasks(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     Columns: file_id, row_idx, project_code, description, members, start_ts,
     end_ts, location, total_hours, hours_state.
     """
-    rows = task_rows(sheet_rows, files).where(~is_blank(cell("cells", 4)))
-    b, d, f, g, h, i = (cell("cells", n) for n in (2, 4, 6, 7, 8, 9))
-    zero_number = (b["kind"] == "number") & (b["number"] == 0)
+    rows = task_rows(sheet_rows, files).select(
+        "file_id", "row_idx", "project_code",
+        *(F.expr(cell_sql("cells", n)).alias(name) for n, name in ((2, "b"), (4, "d"), (6, "f"), (7, "g"), (8, "h"), (9, "i"))),
+    ).where(F.expr(f"NOT {blank_sql('d')}"))
     return rows.select(
         "file_id",
         "row_idx",
         "project_code",
-        F.when(is_blank(b) | zero_number, F.lit(DEFAULT_DESCRIPTION)).otherwise(cell_text(b)).alias("description"),
-        cell_text(d).alias("members"),
-        F.when(f["kind"] == "date", f["ts"]).alias("start_ts"),
-        F.when(g["kind"] == "date", g["ts"]).alias("end_ts"),
-        F.when(is_blank(h), F.lit(DEFAULT_LOCATION)).otherwise(cell_text(h)).alias("location"),
-        F.when(~is_blank(i), cell_hours(i)).alias("total_hours"),
-        hours_state(i).alias("hours_state"),
+        F.expr(
+            f"CASE WHEN {blank_sql('b')} OR (b.kind = 'number' AND b.number = 0) "
+            f"THEN {_lit(DEFAULT_DESCRIPTION)} ELSE {text_sql('b')} END"
+        ).alias("description"),
+        F.expr(text_sql("d")).alias("members"),
+        F.expr("CASE WHEN f.kind = 'date' THEN f.ts END").alias("start_ts"),
+        F.expr("CASE WHEN g.kind = 'date' THEN g.ts END").alias("end_ts"),
+        F.expr(f"CASE WHEN {blank_sql('h')} THEN {_lit(DEFAULT_LOCATION)} ELSE {text_sql('h')} END").alias("location"),
+        F.expr(f"CASE WHEN NOT {blank_sql('i')} THEN {hours_sql('i')} END").alias("total_hours"),
+        F.expr(hours_state_sql("i")).alias("hours_state"),
     )
 
 
 def with_working_days(tasks: DataFrame) -> DataFrame:
     """Adds span_days, weekend_days and working_days where both dates are in order."""
-    ordered = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull() & (F.col("start_ts") <= F.col("end_ts"))
-    span = span_days(F.col("start_ts"), F.col("end_ts"))
-    working = working_days_from(F.to_date("start_ts"), span)
+    ordered = "start_ts IS NOT NULL AND end_ts IS NOT NULL AND start_ts <= end_ts"
     return (
-        tasks.withColumn("span_days", F.when(ordered, span))
-        .withColumn("working_days", F.when(ordered, working))
-        .withColumn("weekend_days", (F.col("span_days") - F.col("working_days")).cast("int"))
+        tasks.withColumn("span_days", F.expr(f"CASE WHEN {ordered} THEN {span_days_sql('start_ts', 'end_ts')} END"))
+        .withColumn("working_days", F.expr(working_days_from_sql("to_date(start_ts)", "span_days")))
+        .withColumn("weekend_days", F.expr("CAST(span_days - working_days AS INT)"))
     )
 
 
-def reject_message(project_code: Column, description: Column, start_ts: Column, end_ts: Column, reason: Column) -> Column:
-    """Human-readable rejection text naming project, task and dates."""
-    return F.format_string(
-        "Project %s, task '%s' (%s to %s): %s",
-        F.coalesce(project_code, F.lit("(no code)")),
-        description,
-        F.coalesce(F.date_format(start_ts, "yyyy-MM-dd"), F.lit("no start")),
-        F.coalesce(F.date_format(end_ts, "yyyy-MM-dd"), F.lit("no end")),
-        F.when(reason == "bad_date", "start or end is not a date")
-        .when(reason == "reversed_range", "start is after end")
-        .when(reason == "no_working_days", "falls only on Saturday or Sunday")
-        .otherwise("total hours are not a number"),
-    )
+REJECT_MESSAGE_SQL = (
+    "format_string('Project %s, task ''%s'' (%s to %s): %s', "
+    "coalesce(project_code, '(no code)'), description, "
+    "coalesce(date_format(start_ts, 'yyyy-MM-dd'), 'no start'), "
+    "coalesce(date_format(end_ts, 'yyyy-MM-dd'), 'no end'), "
+    "CASE reason WHEN 'bad_date' THEN 'start or end is not a date' "
+    "WHEN 'reversed_range' THEN 'start is after end' "
+    "WHEN 'no_working_days' THEN 'falls only on Saturday or Sunday' "
+    "ELSE 'total hours are not a number' END)"
+)
+
+REASON_SQL = (
+    "CASE WHEN start_ts IS NULL OR end_ts IS NULL THEN 'bad_date' "
+    "WHEN start_ts > end_ts THEN 'reversed_range' "
+    "WHEN working_days = 0 THEN 'no_working_days' "
+    "WHEN hours_state = 'bad' THEN 'bad_hours' END"
+)
 
 
 def validate_tasks(tasks: DataFrame) -> DataFrame:
@@ -151,25 +160,13 @@ def validate_tasks(tasks: DataFrame) -> DataFrame:
     Reasons apply in order: bad_date, reversed_range, no_working_days,
     bad_hours. Tasks whose members would all be dropped are still checked.
     """
-    t = with_working_days(tasks)
-    reason = (
-        F.when(F.col("start_ts").isNull() | F.col("end_ts").isNull(), "bad_date")
-        .when(F.col("start_ts") > F.col("end_ts"), "reversed_range")
-        .when(F.col("working_days") == 0, "no_working_days")
-        .when(F.col("hours_state") == "bad", "bad_hours")
-    )
-    return t.withColumn("reason", reason)
+    return with_working_days(tasks).withColumn("reason", F.expr(REASON_SQL))
 
 
 def rejected_tasks(validated: DataFrame) -> DataFrame:
     """The quarantine rows: one per rejected task with its reason and message."""
     return validated.where(F.col("reason").isNotNull()).select(
-        "file_id",
-        "row_idx",
-        "project_code",
-        "description",
-        "reason",
-        reject_message(F.col("project_code"), F.col("description"), F.col("start_ts"), F.col("end_ts"), F.col("reason")).alias("message"),
+        "file_id", "row_idx", "project_code", "description", "reason", F.expr(REJECT_MESSAGE_SQL).alias("message"),
     )
 
 
@@ -179,7 +176,7 @@ def allocate_daily_hours(validated: DataFrame) -> DataFrame:
     Hours are not divided among assignees and no bound applies.
     """
     return validated.where(F.col("reason").isNull()).withColumn(
-        "daily_hours", round2(F.col("total_hours") / F.col("working_days"))
+        "daily_hours", F.expr(round2_sql("total_hours / working_days"))
     )
 
 
@@ -189,7 +186,7 @@ def explode_members(allocated: DataFrame) -> DataFrame:
         "*", F.posexplode(F.split(F.col("members"), ",", -1)).alias("member_pos", "piece")
     )
     return (
-        pieces.withColumn("employee", clean_name(F.col("piece")))
+        pieces.withColumn("employee", F.expr(clean_name_sql("piece")))
         .where(F.col("employee").isNotNull())
         .withColumn("start_date", F.to_date("start_ts"))
         .withColumn("end_date", F.to_date("end_ts"))
@@ -207,6 +204,9 @@ def number_employees(lines: DataFrame) -> DataFrame:
     )
 
 
+DAY_HOURS_SQL = "CASE WHEN weekday(work_date) < 5 THEN daily_hours ELSE CAST(0 AS DOUBLE) END"
+
+
 def expand_days(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One cell per line and calendar day from start_date to end_date.
 
@@ -219,11 +219,7 @@ def expand_days(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *cols,
         F.explode(F.sequence("start_date", "end_date")).alias("work_date"),
         "daily_hours",
-    ).select(
-        *cols,
-        "work_date",
-        F.when(F.weekday("work_date") < 5, F.col("daily_hours")).otherwise(F.lit(0.0)).alias("hours"),
-    )
+    ).select(*cols, "work_date", F.expr(DAY_HOURS_SQL).alias("hours"))
 
 
 # ---------------------------------------------------------------- headers
@@ -241,35 +237,23 @@ def flatten_headers(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
         F.first(F.when(F.col("row_idx") == SUB_HEADER_ROW, F.col("cells")), ignorenulls=True).alias("sub"),
     )
     base = files.select("file_id").distinct().join(heads, "file_id", "left")
-    idx = F.sequence(F.lit(0), F.lit(HEADER_COLUMNS - 1))
-    tops = F.transform(idx, lambda i: cell_text(F.get(F.col("top"), i)))
-    subs = F.transform(
-        idx,
-        lambda i: F.when(
-            is_blank(F.get(F.col("sub"), i))
-            | ((F.get(F.col("sub"), i)["kind"] == "number") & (F.get(F.col("sub"), i)["number"] == 0))
-            | F.coalesce(cell_text(F.get(F.col("sub"), i)).contains("#REF"), F.lit(False)),
-            F.lit(""),
-        ).otherwise(cell_text(F.get(F.col("sub"), i))),
+    idx = f"sequence(0, {HEADER_COLUMNS - 1})"
+    tops = f"transform({idx}, i -> {text_sql('get(top, i)')})"
+    sub_c = "get(sub, i)"
+    subs = (
+        f"transform({idx}, i -> CASE WHEN {blank_sql(sub_c)} OR ({sub_c}.kind = 'number' AND {sub_c}.number = 0) "
+        f"OR coalesce(contains({text_sql(sub_c)}, '#REF'), false) THEN '' ELSE {text_sql(sub_c)} END)"
     )
-    with_labels = base.select("file_id", tops.alias("tops"), subs.alias("subs"))
-    filled = F.transform(
-        idx,
-        lambda i: F.coalesce(
-            F.try_element_at(F.filter(F.slice(F.col("tops"), 1, i + 1), lambda x: x.isNotNull()), F.lit(-1)),
-            F.lit(""),
-        ),
+    filled = f"transform({idx}, i -> coalesce(try_element_at(filter(slice(tops, 1, i + 1), x -> x IS NOT NULL), -1), ''))"
+    named = (
+        f"transform({idx}, i -> named_struct('col_no', i + 1, 'header', "
+        "CASE WHEN subs[i] != '' THEN concat(filled[i], ' - ', subs[i]) ELSE filled[i] END))"
     )
-    named = F.transform(
-        idx,
-        lambda i: F.struct(
-            (i + 1).cast("int").alias("col_no"),
-            F.when(F.get(F.col("subs"), i) != "", F.concat(F.get(F.col("filled"), i), F.lit(" - "), F.get(F.col("subs"), i)))
-            .otherwise(F.get(F.col("filled"), i))
-            .alias("header"),
-        ),
+    return (
+        base.select("file_id", F.expr(tops).alias("tops"), F.expr(subs).alias("subs"))
+        .withColumn("filled", F.expr(filled))
+        .select("file_id", F.inline(F.expr(named)))
     )
-    return with_labels.withColumn("filled", filled).select("file_id", F.inline(named))
 
 
 # ---------------------------------------------------------------- bundles
