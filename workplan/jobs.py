@@ -81,3 +81,309 @@ def current_plan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id", "row_idx", "member_pos", "path", "employee", "project_code", "description",
         "start_date", "end_date", "daily_hours", "location",
     )
+
+
+# ---------------------------------------------------------------- merge requests
+
+from workplan.operators import requests as R  # noqa: E402
+
+
+def _requests(t: Tables) -> R.RequestPipeline:
+    return R.RequestPipeline(t.merge_requests, t.plan_files, t.sheet_rows)
+
+
+def resolve_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's listed paths resolved to uploads, missing ones flagged."""
+    return R.resolve_files(Tables(spark, data_dir).merge_requests, Tables(spark, data_dir).plan_files).drop("summary_file")
+
+
+def sort_timesheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merge request's timesheet lines in sheet row order."""
+    return _requests(Tables(spark, data_dir)).timesheet()
+
+
+def build_request_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merge request's ordered day columns."""
+    return _requests(Tables(spark, data_dir)).calendar()
+
+
+def request_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned hours per request, person and day."""
+    return _requests(Tables(spark, data_dir)).daily_load()
+
+
+def detect_overwork(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-days above eight hours in each merge request."""
+    return _requests(Tables(spark, data_dir)).overwork()
+
+
+def overwork_in_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Overwork restricted to days of one calendar year."""
+    return _requests(Tables(spark, data_dir)).overwork().where(F.year("work_date") == year)
+
+
+def overwork_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per overworked person per request, days in column order."""
+    rp = _requests(Tables(spark, data_dir))
+    return R.overwork_report(rp.overwork(), rp.calendar())
+
+
+def overwork_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-by-day overwork grid of each request, in long form."""
+    rp = _requests(Tables(spark, data_dir))
+    return R.overwork_matrix(rp.overwork(), rp.calendar())
+
+
+def classify_cell_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load class of every timesheet day cell of every request."""
+    return R.classify_cells(_requests(Tables(spark, data_dir)).cells())
+
+
+def label_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of equal neighbouring labels shown as merged cells."""
+    return R.label_runs(_requests(Tables(spark, data_dir)).timesheet())
+
+
+def collect_request_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of each failing request: those of its first failing file."""
+    return _requests(Tables(spark, data_dir)).errors()
+
+
+def pivot_timesheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's timesheet as labels plus one hours value per day column."""
+    rp = _requests(Tables(spark, data_dir))
+    return R.pivot_rows(rp.timesheet(), rp.calendar())
+
+
+# ---------------------------------------------------------------- stored timesheets
+
+from workplan.operators import summary as S  # noqa: E402
+
+
+def _timesheet_files(t: Tables) -> DataFrame:
+    return P.uploads_with_prefix(t.plan_files, P.TIMESHEET_PREFIX)
+
+
+def read_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank cells of stored timesheets from row 2, with their header."""
+    t = Tables(spark, data_dir)
+    return S.summary_cells(t.sheet_rows, _timesheet_files(t))
+
+
+def forward_fill_summary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six label columns of stored timesheets, merged cells filled downwards."""
+    t = Tables(spark, data_dir)
+    return S.filled_labels(t.sheet_rows, _timesheet_files(t)).select("file_id", "row_idx", *S.LABELS)
+
+
+def unpivot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day values of stored timesheets, one row per line and day column."""
+    t = Tables(spark, data_dir)
+    return S.unpivot_days(S.filled_labels(t.sheet_rows, _timesheet_files(t)))
+
+
+def summary_weekend_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekend day columns of each stored timesheet."""
+    t = Tables(spark, data_dir)
+    return S.weekend_columns(t.sheet_rows, _timesheet_files(t))
+
+
+def summary_overwork_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People above eight hours a day in each stored timesheet on its own."""
+    t = Tables(spark, data_dir)
+    return S.summary_overwork(S.unpivot_days(S.filled_labels(t.sheet_rows, _timesheet_files(t))))
+
+
+def summary_weekend_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-zero hours typed into weekend columns of stored timesheets."""
+    t = Tables(spark, data_dir)
+    return S.weekend_edits(S.unpivot_days(S.filled_labels(t.sheet_rows, _timesheet_files(t))))
+
+
+def read_workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored timesheets as one JSON record per data row."""
+    t = Tables(spark, data_dir)
+    return S.workbook_records(t.sheet_rows, _timesheet_files(t))
+
+
+# ---------------------------------------------------------------- workload across current plans
+
+from workplan.operators import access as A  # noqa: E402
+from workplan.operators import teams as TM  # noqa: E402
+from workplan.operators import workload as W  # noqa: E402
+
+
+def _current(t: Tables) -> P.PlanPipeline:
+    return P.PlanPipeline(t.sheet_rows, P.current_uploads(t.plan_files))
+
+
+def employee_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned hours per person and day across all current plans."""
+    return W.employee_daily_load(_current(Tables(spark, data_dir)).cells())
+
+
+def employee_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly hours per person with the number of overloaded days."""
+    return W.employee_weekly_load(employee_daily_load(spark, data_dir))
+
+
+def project_planned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours, lines and people per project and month."""
+    cp = _current(Tables(spark, data_dir))
+    return W.project_planned_hours(cp.lines, cp.cells())
+
+
+def overwork_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive overworked weekdays per person."""
+    return W.overwork_streaks(employee_daily_load(spark, data_dir))
+
+
+def top_overworked_employees(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k people with the most hours above the daily limit."""
+    return W.top_overworked(employee_daily_load(spark, data_dir), k=k)
+
+
+def cross_project_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-days planned on more than one project."""
+    cp = _current(Tables(spark, data_dir))
+    return W.double_booking(cp.lines, cp.cells())
+
+
+def duplicate_task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task rows entered more than once across current plans."""
+    return W.duplicate_tasks(_current(Tables(spark, data_dir)).tasks)
+
+
+def duplicate_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan uploads grouped by identical decoded content."""
+    t = Tables(spark, data_dir)
+    return W.duplicate_uploads(t.sheet_rows, P.uploads_with_prefix(t.plan_files))
+
+
+def unmatched_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignee names matching no staff account name, with their load."""
+    t = Tables(spark, data_dir)
+    return W.unmatched_assignees(_current(t).lines, t.users)
+
+
+def plan_quality_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads, tasks and rejects by reason per project, over all plan uploads."""
+    pp = _plan_pipeline(Tables(spark, data_dir))
+    return W.plan_quality(pp.validated, pp.lines)
+
+
+def request_file_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed object: requests using it, listings and missing listings."""
+    t = Tables(spark, data_dir)
+    return W.request_file_usage(R.resolve_files(t.merge_requests, t.plan_files))
+
+
+def monthly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned hours per person and month against weekday capacity."""
+    return W.monthly_utilization(employee_daily_load(spark, data_dir))
+
+
+def overwork_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projects carrying the hours on overworked person-days."""
+    cp = _current(Tables(spark, data_dir))
+    cells = cp.cells()
+    return W.overwork_by_project(cp.lines, cells, W.employee_daily_load(cells))
+
+
+def approx_distinct_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct people per project and month."""
+    cp = _current(Tables(spark, data_dir))
+    return W.approx_distinct_people(cp.lines, cp.cells())
+
+
+def approx_daily_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of person-day hours per month."""
+    return W.approx_load_quantiles(employee_daily_load(spark, data_dir))
+
+
+def approx_frequent_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People named on a large share of all current lines."""
+    return W.frequent_assignees(_current(Tables(spark, data_dir)).lines)
+
+
+def coassignment_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People grouped into teams connected through shared tasks."""
+    return TM.connected_people(_current(Tables(spark, data_dir)).lines)
+
+
+# ---------------------------------------------------------------- accounts and sessions
+
+def _events(t: Tables) -> DataFrame:
+    return A.distinct_events(t.auth_events)
+
+
+def first_user_per_username(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One account per username: the smallest user id."""
+    return A.first_user_per_username(Tables(spark, data_dir).users).drop("is_active")
+
+
+def attach_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login events with display name and avatar; unknown users marked."""
+    t = Tables(spark, data_dir)
+    return A.attach_user_profile(_events(t), t.users)
+
+
+def login_session_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session id and expiry of every login."""
+    return A.login_session_fields(_events(Tables(spark, data_dir)))
+
+
+def current_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table rebuilt from the log alone."""
+    return A.current_sessions(_events(Tables(spark, data_dir)))
+
+
+def rebuild_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored session table with the log applied."""
+    t = Tables(spark, data_dir)
+    return A.rebuild_session_table(t.sessions, _events(t))
+
+
+def gate_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each logged request had a live session."""
+    return A.gate_requests(_events(Tables(spark, data_dir)))
+
+
+def gate_merge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each merge request had a live session when received."""
+    t = Tables(spark, data_dir)
+    return A.gate_merge_requests(R.distinct_requests(t.merge_requests), _events(t))
+
+
+def session_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored session rows that break the table's rules."""
+    return A.session_anomalies(Tables(spark, data_dir).sessions)
+
+
+def expired_sessions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Stored sessions expired by ``as_of`` (default: the newest session's creation time)."""
+    sessions = Tables(spark, data_dir).sessions
+    moment = as_of if as_of is not None else sessions.select(F.max("created_at")).scalar()
+    return A.expired_sessions(sessions, moment)
+
+
+def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length, end reason and request count of every login's session."""
+    return A.session_durations(_events(Tables(spark, data_dir)))
+
+
+def daily_access_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins, logouts, requests and users per day."""
+    t = Tables(spark, data_dir)
+    return A.daily_access_activity(_events(t), t.users)
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active users per day."""
+    return A.approx_daily_active_users(_events(Tables(spark, data_dir)))
+
+
+def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """Accounts with no login in the last ``days`` days of the log."""
+    t = Tables(spark, data_dir)
+    return A.dormant_accounts(t.users, _events(t), days=days)

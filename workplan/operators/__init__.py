@@ -1 +1 @@
-"""DataFrame operators. Each takes and returns DataFrames and adds no actions."""
+"""DataFrame operators. Each takes and returns DataFrames; none collects data."""

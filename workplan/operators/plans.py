@@ -73,28 +73,38 @@ def _files_rows(sheet_rows: DataFrame, files: DataFrame, row_filter: Column | No
     return rows.join(files.select("file_id").distinct(), "file_id", "left_semi")
 
 
+# Plan columns a task reads: (1-based column, name). A marks task rows, B is
+# the description, D the assignees, F/G the dates, H the location, I the hours.
+TASK_CELLS = ((1, "a"), (2, "b"), (4, "d"), (6, "f"), (7, "g"), (8, "h"), (9, "i"))
+
+
 def task_rows(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     """Marked rows from row 9 without each file's footer, with the file's project code.
 
-    Copies of a sheet row (same ``file_id, row_idx``) count once.
+    Rows are narrowed to the cells a task reads before the per-file exchange,
+    so the shuffle carries a few small structs instead of whole sheet rows.
+    Copies of a sheet row (same ``file_id, row_idx``) count once: a hash
+    ``distinct`` that reuses the ``file_id`` partitioning.
     """
     rows = _files_rows(
         sheet_rows, files, (F.col("row_idx") == PROJECT_CODE_ROW) | (F.col("row_idx") >= FIRST_TASK_ROW)
     )
-    per_file = Window.partitionBy("file_id")
-    marked = F.expr(f"row_idx >= {FIRST_TASK_ROW} AND NOT {blank_sql(cell_sql('cells', 1))}")
     code = F.expr(f"CASE WHEN row_idx = {PROJECT_CODE_ROW} THEN {text_sql(cell_sql('cells', PROJECT_CODE_COL))} END")
+    narrow = rows.select(
+        "file_id", "row_idx", code.alias("m2"),
+        *(F.expr(cell_sql("cells", n)).alias(name) for n, name in TASK_CELLS),
+    ).withColumn("marked", F.expr(f"row_idx >= {FIRST_TASK_ROW} AND NOT {blank_sql('a')}"))
+    per_file = Window.partitionBy("file_id")
     return (
-        rows.withColumns(
+        narrow.withColumns(
             {
-                "project_code": F.max(code).over(per_file),
-                "footer_row": F.max(F.when(marked, F.col("row_idx"))).over(per_file),
-                "marked": marked,
+                "project_code": F.max("m2").over(per_file),
+                "footer_row": F.max(F.when(F.col("marked"), F.col("row_idx"))).over(per_file),
             }
         )
         .where(F.col("marked") & (F.col("row_idx") < F.col("footer_row")))
-        .dropDuplicates(["file_id", "row_idx"])
-        .drop("footer_row", "marked")
+        .drop("footer_row", "marked", "m2")
+        .distinct()
     )
 
 
@@ -104,10 +114,7 @@ def extract_tasks(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     Columns: file_id, row_idx, project_code, description, members, start_ts,
     end_ts, location, total_hours, hours_state.
     """
-    rows = task_rows(sheet_rows, files).select(
-        "file_id", "row_idx", "project_code",
-        *(F.expr(cell_sql("cells", n)).alias(name) for n, name in ((2, "b"), (4, "d"), (6, "f"), (7, "g"), (8, "h"), (9, "i"))),
-    ).where(F.expr(f"NOT {blank_sql('d')}"))
+    rows = task_rows(sheet_rows, files).where(F.expr(f"NOT {blank_sql('d')}"))
     return rows.select(
         "file_id",
         "row_idx",
