@@ -213,8 +213,11 @@ from workplan.operators import teams as TM  # noqa: E402
 from workplan.operators import workload as W  # noqa: E402
 
 
-def _current(t: Tables) -> P.PlanPipeline:
-    return P.PlanPipeline(t.sheet_rows, P.current_uploads(t.plan_files))
+CELL_KEYS = ["file_id", "row_idx", "member_pos", "employee", "project_code"]
+
+
+def _current(t: Tables, materialize: bool = False) -> P.PlanPipeline:
+    return P.PlanPipeline(t.sheet_rows, P.current_uploads(t.plan_files), materialize=materialize)
 
 
 def employee_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +232,7 @@ def employee_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_planned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours, lines and people per project and month."""
-    cp = _current(Tables(spark, data_dir))
-    return W.project_planned_hours(cp.lines, cp.cells())
+    return W.project_planned_hours(_current(Tables(spark, data_dir)).cells(CELL_KEYS))
 
 
 def overwork_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +247,7 @@ def top_overworked_employees(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def cross_project_double_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person-days planned on more than one project."""
-    cp = _current(Tables(spark, data_dir))
-    return W.double_booking(cp.lines, cp.cells())
+    return W.double_booking(_current(Tables(spark, data_dir)).cells(CELL_KEYS))
 
 
 def duplicate_task_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,15 +286,13 @@ def monthly_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwork_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects carrying the hours on overworked person-days."""
-    cp = _current(Tables(spark, data_dir))
-    cells = cp.cells()
-    return W.overwork_by_project(cp.lines, cells, W.employee_daily_load(cells))
+    cells = _current(Tables(spark, data_dir), materialize=True).cells(CELL_KEYS)
+    return W.overwork_by_project(cells, W.employee_daily_load(cells))
 
 
 def approx_distinct_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct people per project and month."""
-    cp = _current(Tables(spark, data_dir))
-    return W.approx_distinct_people(cp.lines, cp.cells())
+    return W.approx_distinct_people(_current(Tables(spark, data_dir)).cells(CELL_KEYS))
 
 
 def approx_daily_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from workplan.functions.cells import _lit, blank_sql, cell_sql, hours_sql, hours_state_sql, text_sql
 from workplan.functions.dates import span_days_sql, working_days_from_sql
 from workplan.functions.text import DEFAULT_DESCRIPTION, DEFAULT_LOCATION, clean_name_sql, round2_sql
+from workplan.session import checkpoint_dir
 
 PLAN_PREFIX = "plans/"
 TIMESHEET_PREFIX = "outputs/"
@@ -31,6 +32,11 @@ HEADER_ROW, SUB_HEADER_ROW, HEADER_COLUMNS = 7, 8, 13
 # Rejection reasons in the order they are checked.
 REASONS = ("bad_date", "reversed_range", "no_working_days", "bad_hours")
 
+TASK_COLUMNS = [
+    "file_id", "row_idx", "project_code", "description", "members", "start_ts", "end_ts",
+    "location", "total_hours", "hours_state",
+]
+
 LINE_COLUMNS = [
     "file_id", "row_idx", "member_pos", "employee", "project_code", "description",
     "start_date", "end_date", "daily_hours", "location",
@@ -269,16 +275,23 @@ class PlanPipeline:
     """The chain from sheet rows to lines for one set of plan uploads.
 
     Holds the intermediate DataFrames so that queries reuse one definition.
-    Nothing is computed until an action runs.
+    With ``materialize=True`` the validated tasks (one row per task) are
+    checkpointed into the cluster's checkpoint folder once, so queries that
+    read lines, cells and rejects in several branches scan that table
+    instead of decoding the sheet rows again in every branch.
     """
 
-    def __init__(self, sheet_rows: DataFrame, files: DataFrame):
+    def __init__(self, sheet_rows: DataFrame, files: DataFrame, materialize: bool = False):
         self.files = files
-        self.tasks = extract_tasks(sheet_rows, files)
-        self.validated = validate_tasks(self.tasks)
-        self.rejects = rejected_tasks(self.validated)
-        self.allocated = allocate_daily_hours(self.validated)
+        validated = validate_tasks(extract_tasks(sheet_rows, files))
+        if materialize:
+            checkpoint_dir(validated.sparkSession)
+            validated = validated.checkpoint()
+        self.validated = validated
+        self.tasks = validated.select(*TASK_COLUMNS)
+        self.rejects = rejected_tasks(validated)
+        self.allocated = allocate_daily_hours(validated)
         self.lines = explode_members(self.allocated)
 
-    def cells(self) -> DataFrame:
-        return expand_days(self.lines)
+    def cells(self, keep: list[str] | None = None) -> DataFrame:
+        return expand_days(self.lines, keep)

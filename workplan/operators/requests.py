@@ -21,6 +21,7 @@ from workplan.functions.dates import iso_date_sql
 from workplan.functions.text import exact_hours_sql, object_key
 from workplan.operators import plans as P
 from workplan.operators.asof import AT_OR_BEFORE, asof_latest
+from workplan.session import checkpoint_dir
 
 REQUEST = ["request_id", "received_at"]
 DAILY_LIMIT = 8
@@ -72,10 +73,12 @@ class RequestPipeline:
     """
 
     def __init__(self, merge_requests: DataFrame, plan_files: DataFrame, sheet_rows: DataFrame):
-        self.resolved = resolve_files(merge_requests, plan_files)
+        checkpoint_dir(merge_requests.sparkSession)
+        # Listings are few (requests x listed paths) and feed every branch.
+        self.resolved = resolve_files(merge_requests, plan_files).checkpoint()
         used = self.resolved.where(F.col("found")).select("file_id").distinct()
         files = P.uploads_with_prefix(plan_files).join(used, "file_id", "left_semi")
-        self.plans = P.PlanPipeline(sheet_rows, files)
+        self.plans = P.PlanPipeline(sheet_rows, files, materialize=True)
         self.rejects = self.plans.rejects
         self.lines = self.plans.lines.join(P.number_employees(self.plans.lines), ["file_id", "employee"])
 

@@ -33,11 +33,12 @@ def employee_weekly_load(daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFr
     )
 
 
-def project_planned_hours(lines: DataFrame, cells: DataFrame) -> DataFrame:
-    """Hours, lines and people per project and month (null project is a group)."""
-    keyed = cells.join(lines.select("file_id", "row_idx", "member_pos", "project_code"),
-                       ["file_id", "row_idx", "member_pos"])
-    return keyed.groupBy("project_code", F.trunc("work_date", "month").alias("month")).agg(
+def project_planned_hours(cells: DataFrame) -> DataFrame:
+    """Hours, lines and people per project and month (null project is a group).
+
+    ``cells`` carry ``project_code``.
+    """
+    return cells.groupBy("project_code", F.trunc("work_date", "month").alias("month")).agg(
         F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(18,2)").alias("hours"),
         F.count_distinct("file_id", "row_idx", "member_pos").alias("n_lines"),
         F.count_distinct("employee").alias("n_people"),
@@ -82,12 +83,9 @@ def top_overworked(daily: DataFrame, k: int = 20, limit: float = DAILY_LIMIT) ->
     )
 
 
-def double_booking(lines: DataFrame, cells: DataFrame) -> DataFrame:
-    """Person-days with positive hours on two or more distinct projects."""
-    keyed = cells.where(F.col("hours") > 0).join(
-        lines.select("file_id", "row_idx", "member_pos", "project_code"), ["file_id", "row_idx", "member_pos"]
-    )
-    per_day = keyed.groupBy("employee", "work_date").agg(
+def double_booking(cells: DataFrame) -> DataFrame:
+    """Person-days with positive hours on two or more distinct projects (cells carry ``project_code``)."""
+    per_day = cells.where(F.col("hours") > 0).groupBy("employee", "work_date").agg(
         F.array_sort(F.collect_set("project_code")).alias("projects"),
         F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(18,2)").alias("hours"),
     )
@@ -185,12 +183,16 @@ def monthly_utilization(daily: DataFrame) -> DataFrame:
     )
 
 
-def overwork_by_project(lines: DataFrame, cells: DataFrame, daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
-    """Which projects carry the hours on overworked person-days."""
+def overwork_by_project(cells: DataFrame, daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
+    """Which projects carry the hours on overworked person-days (cells carry ``project_code``).
+
+    Overworked days come from the partially aggregated daily totals and
+    filter the cells with a semi join, which stays balanced when one person
+    holds a large share of all cells (adaptive execution splits the skewed
+    side); a window over person-days would not.
+    """
     over = daily.where(F.col("total_hours") > F.lit(limit)).select("employee", "work_date")
-    keyed = cells.join(over, ["employee", "work_date"], "left_semi").join(
-        lines.select("file_id", "row_idx", "member_pos", "project_code"), ["file_id", "row_idx", "member_pos"]
-    )
+    keyed = cells.join(over, ["employee", "work_date"], "left_semi")
     return keyed.groupBy("project_code").agg(
         F.count_distinct("employee", "work_date").alias("n_days"),
         F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(18,2)").alias("hours"),
@@ -200,15 +202,14 @@ def overwork_by_project(lines: DataFrame, cells: DataFrame, daily: DataFrame, li
 
 # ---------------------------------------------------------------- approximate
 
-def approx_distinct_people(lines: DataFrame, cells: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_distinct_people(cells: DataFrame, lg_k: int = 12) -> DataFrame:
     """Approximate distinct people per project and month from mergeable HLL sketches.
 
     Sketches stay exact for small groups (list/set mode) and are about 1.6%
     off at ``lg_k = 12`` beyond; partial sketches merge across partitions.
+    ``cells`` carry ``project_code``.
     """
-    keyed = cells.join(lines.select("file_id", "row_idx", "member_pos", "project_code"),
-                       ["file_id", "row_idx", "member_pos"])
-    return keyed.groupBy("project_code", F.trunc("work_date", "month").alias("month")).agg(
+    return cells.groupBy("project_code", F.trunc("work_date", "month").alias("month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("employee", lg_k)).cast("double").alias("est_people")
     )
 
