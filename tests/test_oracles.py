@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import diff, duck_connect, duck_rows, spark_rows
 from workplan import jobs
-from workplan.operators import plans_sql, requests_sql
+from workplan.operators import access_sql, plans_sql, requests_sql, summary_sql, workload_sql
 
 CASES = {
     "extract_plan_tasks": plans_sql.EXTRACT_PLAN_TASKS_SQL,
@@ -29,6 +29,36 @@ CASES = {
     "label_runs": requests_sql.LABEL_RUNS_SQL,
     "collect_request_errors": requests_sql.COLLECT_REQUEST_ERRORS_SQL,
     "pivot_timesheet_rows": requests_sql.PIVOT_TIMESHEET_ROWS_SQL,
+    "read_summary_table": summary_sql.READ_SUMMARY_TABLE_SQL,
+    "forward_fill_summary_labels": summary_sql.FORWARD_FILL_SUMMARY_LABELS_SQL,
+    "unpivot_summary": summary_sql.UNPIVOT_SUMMARY_SQL,
+    "summary_weekend_columns": summary_sql.SUMMARY_WEEKEND_COLUMNS_SQL,
+    "summary_overwork_recheck": summary_sql.SUMMARY_OVERWORK_RECHECK_SQL,
+    "summary_weekend_edits": summary_sql.SUMMARY_WEEKEND_EDITS_SQL,
+    "employee_weekly_load": workload_sql.EMPLOYEE_WEEKLY_LOAD_SQL,
+    "project_planned_hours": workload_sql.PROJECT_PLANNED_HOURS_SQL,
+    "overwork_streaks": workload_sql.OVERWORK_STREAKS_SQL,
+    "top_overworked_employees": workload_sql.TOP_OVERWORKED_EMPLOYEES_SQL,
+    "cross_project_double_booking": workload_sql.CROSS_PROJECT_DOUBLE_BOOKING_SQL,
+    "duplicate_task_rows": workload_sql.DUPLICATE_TASK_ROWS_SQL,
+    "duplicate_workbook_uploads": workload_sql.DUPLICATE_WORKBOOK_UPLOADS_SQL,
+    "unmatched_assignees": workload_sql.UNMATCHED_ASSIGNEES_SQL,
+    "plan_quality_by_project": workload_sql.PLAN_QUALITY_BY_PROJECT_SQL,
+    "request_file_usage": workload_sql.REQUEST_FILE_USAGE_SQL,
+    "monthly_utilization": workload_sql.MONTHLY_UTILIZATION_SQL,
+    "overwork_by_project": workload_sql.OVERWORK_BY_PROJECT_SQL,
+    "first_user_per_username": access_sql.FIRST_USER_PER_USERNAME_SQL,
+    "attach_user_profile": access_sql.ATTACH_USER_PROFILE_SQL,
+    "login_session_fields": access_sql.LOGIN_SESSION_FIELDS_SQL,
+    "current_sessions": access_sql.CURRENT_SESSIONS_SQL,
+    "rebuild_session_table": access_sql.REBUILD_SESSION_TABLE_SQL,
+    "gate_access_requests": access_sql.GATE_ACCESS_REQUESTS_SQL,
+    "gate_merge_requests": access_sql.GATE_MERGE_REQUESTS_SQL,
+    "session_table_anomalies": access_sql.SESSION_TABLE_ANOMALIES_SQL,
+    "expired_sessions": access_sql.EXPIRED_SESSIONS_SQL,
+    "session_durations": access_sql.SESSION_DURATIONS_SQL,
+    "daily_access_activity": access_sql.DAILY_ACCESS_ACTIVITY_SQL,
+    "dormant_accounts": access_sql.DORMANT_ACCOUNTS_SQL,
 }
 
 

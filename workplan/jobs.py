@@ -386,3 +386,19 @@ def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90) -> Data
     """Accounts with no login in the last ``days`` days of the log."""
     t = Tables(spark, data_dir)
     return A.dormant_accounts(t.users, _events(t), days=days)
+
+
+# ---------------------------------------------------------------- nested assignments
+
+from workplan.operators import assignments as AS  # noqa: E402
+
+
+def nest_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plan workbook's lines grouped into person, project and task lists."""
+    lines = _plan_pipeline(Tables(spark, data_dir)).lines
+    return AS.nest_assignments(lines, P.number_employees(lines))
+
+
+def flatten_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested person-project-task lists flattened back into rows, location dropped."""
+    return AS.flatten_assignments(nest_assignments(spark, data_dir))
