@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import diff, duck_connect, duck_rows, spark_rows
 from workplan import jobs
 from workplan.operators import access_sql, plans_sql, requests_sql, summary_sql, workload_sql
+from workplan.plans import merge_sql
 
 CASES = {
     "extract_plan_tasks": plans_sql.EXTRACT_PLAN_TASKS_SQL,
@@ -59,6 +60,8 @@ CASES = {
     "session_durations": access_sql.SESSION_DURATIONS_SQL,
     "daily_access_activity": access_sql.DAILY_ACCESS_ACTIVITY_SQL,
     "dormant_accounts": access_sql.DORMANT_ACCOUNTS_SQL,
+    "merge_plan_requests": merge_sql.MERGE_PLAN_REQUESTS_SQL,
+    "append_summary_requests": merge_sql.APPEND_SUMMARY_REQUESTS_SQL,
 }
 
 

@@ -9,3 +9,19 @@ and Catalyst plans them end to end.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialise this package's functions by value inside Python UDFs.
+
+    Executors then need no copy of the package on their path: the closures
+    they receive carry the code they run.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

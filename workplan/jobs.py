@@ -402,3 +402,31 @@ def nest_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested person-project-task lists flattened back into rows, location dropped."""
     return AS.flatten_assignments(nest_assignments(spark, data_dir))
+
+
+# ---------------------------------------------------------------- end-to-end merges
+
+from workplan.plans import merge as M  # noqa: E402
+
+
+def merge_plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merge request without a summary run end to end; outputs written."""
+    return M.merge_plan_requests(spark, data_dir)
+
+
+def export_overwork_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful request's overwork report as one JSON document."""
+    return M.export_overwork_reports(spark, data_dir)
+
+
+def write_timesheet_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One colour-coded workbook per successful merge request."""
+    return M.write_timesheet_workbooks(spark, data_dir)
+
+
+from workplan.plans import append as AP  # noqa: E402
+
+
+def append_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge requests naming an earlier timesheet: summary plus new files re-checked."""
+    return AP.append_summary_requests(spark, data_dir)

@@ -75,6 +75,8 @@ class RequestPipeline:
     def __init__(self, merge_requests: DataFrame, plan_files: DataFrame, sheet_rows: DataFrame):
         checkpoint_dir(merge_requests.sparkSession)
         # Listings are few (requests x listed paths) and feed every branch.
+        self.requests = distinct_requests(merge_requests)
+        self.sheet_rows = sheet_rows
         self.resolved = resolve_files(merge_requests, plan_files).checkpoint()
         used = self.resolved.where(F.col("found")).select("file_id").distinct()
         files = P.uploads_with_prefix(plan_files).join(used, "file_id", "left_semi")
@@ -172,6 +174,11 @@ class RequestPipeline:
         return kept.select(*REQUEST, F.row_number().over(order).cast("int").alias("error_no"), "file_idx", "row_idx", "reason")
 
 
+def distinct_requests_of(rp: "RequestPipeline") -> DataFrame:
+    """The distinct requests a pipeline was built from."""
+    return rp.requests
+
+
 def daily_totals(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Exact decimal total of cell hours per key; null cells add nothing."""
     return cells.groupBy(*keys).agg(

@@ -12,12 +12,17 @@ def _label(i: int) -> str:
     return f"CASE WHEN {_blank(c)} THEN NULL WHEN {c}.kind = 'number' THEN {_num_text(c + '.number')} ELSE {_text(c)} END"
 
 
-SUMMARY_CTES = f"""
-WITH files AS (SELECT file_id FROM plan_files WHERE starts_with(path, 'outputs/')),
-srows AS (SELECT DISTINCT file_id, row_idx, cells FROM sheet_rows WHERE file_id IN (SELECT file_id FROM files)),
-heads AS (SELECT file_id, cells AS header_cells FROM srows WHERE row_idx = 1),
+def summary_ctes(files_sql: str, lead: str = "WITH") -> str:
+    """CTEs ``s_filled``, ``s_day_values`` and ``s_header_dates`` over the given timesheet files."""
+    return _SUMMARY_BODY.replace("__FILES__", files_sql).replace("__LEAD__", lead)
+
+
+_SUMMARY_BODY = f"""
+__LEAD__ sfiles AS (__FILES__),
+ts_rows AS (SELECT DISTINCT file_id, row_idx, cells FROM sheet_rows WHERE file_id IN (SELECT file_id FROM sfiles)),
+heads AS (SELECT file_id, cells AS header_cells FROM ts_rows WHERE row_idx = 1),
 data_rows AS (
-  SELECT s.*, h.header_cells FROM srows s LEFT JOIN heads h USING (file_id)
+  SELECT s.*, h.header_cells FROM ts_rows s LEFT JOIN heads h USING (file_id)
   WHERE s.row_idx >= 2 AND len(list_filter(s.cells, lambda c: NOT {_blank('c')})) > 0
 ),
 filled AS (
@@ -47,14 +52,16 @@ header_dates AS (
 )
 """
 
+SUMMARY_CTES = summary_ctes("SELECT file_id FROM plan_files WHERE starts_with(path, 'outputs/')")
+
 READ_SUMMARY_TABLE_SQL = f"""
 WITH files AS (SELECT file_id FROM plan_files WHERE starts_with(path, 'outputs/')),
-srows AS (SELECT DISTINCT file_id, row_idx, cells FROM sheet_rows WHERE file_id IN (SELECT file_id FROM files)),
-heads AS (SELECT file_id, cells AS header_cells FROM srows WHERE row_idx = 1),
+ts_rows AS (SELECT DISTINCT file_id, row_idx, cells FROM sheet_rows WHERE file_id IN (SELECT file_id FROM files)),
+heads AS (SELECT file_id, cells AS header_cells FROM ts_rows WHERE row_idx = 1),
 positions AS (
   SELECT s.file_id, s.row_idx, h.header_cells, unnest(s.cells) AS c,
     CAST(generate_subscripts(s.cells, 1) AS INTEGER) AS col_no
-  FROM srows s LEFT JOIN heads h USING (file_id) WHERE s.row_idx >= 2
+  FROM ts_rows s LEFT JOIN heads h USING (file_id) WHERE s.row_idx >= 2
 )
 SELECT file_id, row_idx, col_no, {_text('header_cells[col_no]')} AS header, c.kind AS kind, c.text AS text, c.number AS number
 FROM positions WHERE NOT {_blank('c')}"""

@@ -50,8 +50,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for job outputs: ``spark.workplan.output.dir`` or under the checkpoint folder."""
-    base = spark.conf.get(OUTPUT_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "workplan")
+    """A folder for job outputs: ``spark.workplan.output.dir``, else under the configured checkpoint root.
+
+    The configured root is used rather than Spark's per-application
+    subfolder, so a rerun of the same job writes to the same place.
+    """
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    if not base:
+        root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+        base = os.path.join(root, "workplan-output")
     return os.path.join(base, *parts)
 
 
