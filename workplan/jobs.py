@@ -430,3 +430,20 @@ from workplan.plans import append as AP  # noqa: E402
 def append_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge requests naming an earlier timesheet: summary plus new files re-checked."""
     return AP.append_summary_requests(spark, data_dir)
+
+
+# ---------------------------------------------------------------- landing and loading
+
+from workplan.plans import ingest as IN  # noqa: E402
+from workplan.sources import users as U  # noqa: E402
+
+
+def ingest_plan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land new plan uploads as task, quarantine, line and cell tables; report every upload."""
+    return IN.ingest_plan_workbooks(spark, data_dir)
+
+
+def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed staff accounts without passwords, ids checked unique, written as a dimension table."""
+    out = M.run_dir(spark, data_dir, "load_users")
+    return U.load_users(Tables(spark, data_dir).users, out_path=out)
