@@ -62,6 +62,15 @@ CASES = {
     "dormant_accounts": access_sql.DORMANT_ACCOUNTS_SQL,
     "merge_plan_requests": merge_sql.MERGE_PLAN_REQUESTS_SQL,
     "append_summary_requests": merge_sql.APPEND_SUMMARY_REQUESTS_SQL,
+    "ingest_plan_workbooks": plans_sql.INGEST_PLAN_WORKBOOKS_SQL,
+    "flatten_plan_headers": plans_sql.FLATTEN_PLAN_HEADERS_SQL,
+    "load_users": access_sql.LOAD_USERS_SQL,
+    "stream_plan_ingest": plans_sql.STREAM_PLAN_INGEST_SQL,
+    "stream_daily_load": plans_sql.STREAM_DAILY_LOAD_SQL,
+    "stream_overwork_alerts": plans_sql.STREAM_OVERWORK_ALERTS_SQL,
+    "stream_session_state": access_sql.STREAM_SESSION_STATE_SQL,
+    "stream_request_gating": access_sql.STREAM_REQUEST_GATING_SQL,
+    "stream_merge_request_intake": access_sql.STREAM_MERGE_REQUEST_INTAKE_SQL,
 }
 
 

@@ -447,3 +447,38 @@ def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed staff accounts without passwords, ids checked unique, written as a dimension table."""
     out = M.run_dir(spark, data_dir, "load_users")
     return U.load_users(Tables(spark, data_dir).users, out_path=out)
+
+
+# ---------------------------------------------------------------- streaming
+
+from workplan.streaming import jobs as ST  # noqa: E402
+
+
+def stream_plan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timesheet lines kept current while plan sheet rows stream in."""
+    return ST.stream_plan_ingest(spark, data_dir)
+
+
+def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-person daily hours kept current while plans stream in (current uploads only)."""
+    return ST.stream_daily_load(spark, data_dir)
+
+
+def stream_overwork_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open overwork alerts after streaming plans: raised above eight hours, withdrawn below."""
+    return ST.stream_overwork_alerts(spark, data_dir)
+
+
+def stream_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session table maintained from the streamed access log."""
+    return ST.stream_session_state(spark, data_dir)
+
+
+def stream_request_gating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request verdicts from the streamed access log, corrected by late logins and logouts."""
+    return ST.stream_request_gating(spark, data_dir)
+
+
+def stream_merge_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct merge request queued once from the streamed request log."""
+    return ST.stream_merge_request_intake(spark, data_dir)

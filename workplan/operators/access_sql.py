@@ -91,3 +91,8 @@ DORMANT_ACCOUNTS_SQL = EVENTS_CTES + """
 SELECT a.username, a.user_id, l.last_login, a.is_active
 FROM accounts a LEFT JOIN (SELECT username, max(ts) AS last_login FROM ev WHERE action = 'login' GROUP BY username) l USING (username)
 WHERE l.last_login IS NULL OR l.last_login < (SELECT max(ts) FROM auth_events) - INTERVAL 90 DAYS"""
+
+LOAD_USERS_SQL = "SELECT * EXCLUDE (password) FROM users"
+STREAM_SESSION_STATE_SQL = CURRENT_SESSIONS_SQL
+STREAM_REQUEST_GATING_SQL = GATE_ACCESS_REQUESTS_SQL
+STREAM_MERGE_REQUEST_INTAKE_SQL = "SELECT DISTINCT * FROM merge_requests"

@@ -162,3 +162,39 @@ FROM plan_files GROUP BY path"""
 EMPLOYEE_DAILY_LOAD_SQL = _CURRENT + """
 SELECT employee, work_date, CAST(coalesce(sum(CAST(hours AS DECIMAL(18,6))), 0) AS DECIMAL(18,2)) AS total_hours
 FROM cells GROUP BY employee, work_date"""
+
+INGEST_PLAN_WORKBOOKS_SQL = _ALL + """,
+counted_files AS (
+  SELECT f.file_id, f.path,
+    (SELECT count(DISTINCT row_idx) FROM sheet_rows s WHERE s.file_id = f.file_id) AS n_rows,
+    (SELECT count(*) FROM tasks t WHERE t.file_id = f.file_id) AS n_tasks,
+    (SELECT count(*) FROM validated v WHERE v.file_id = f.file_id AND v.reason IS NOT NULL) AS n_rejected,
+    (SELECT count(*) FROM lines l WHERE l.file_id = f.file_id) AS n_lines
+  FROM files f
+)
+SELECT *, CASE WHEN n_rows = 0 THEN 'empty' WHEN n_tasks = 0 THEN 'no_tasks' WHEN n_rejected > 0 THEN 'rejected'
+  ELSE 'ok' END AS state
+FROM counted_files"""
+
+_HEAD7 = "(SELECT cells FROM sheet_rows s WHERE s.file_id = f.file_id AND s.row_idx = 7 LIMIT 1)"
+_HEAD8 = "(SELECT cells FROM sheet_rows s WHERE s.file_id = f.file_id AND s.row_idx = 8 LIMIT 1)"
+
+FLATTEN_PLAN_HEADERS_SQL = f"""
+WITH files AS ({ALL_PLAN_UPLOADS}),
+heads AS (SELECT f.file_id, {_HEAD7} AS top, {_HEAD8} AS sub FROM files f),
+cols AS (SELECT file_id, top, sub, CAST(unnest(range(1, 14)) AS INTEGER) AS col_no FROM heads),
+labelled AS (
+  SELECT file_id, col_no, {_text('top[col_no]')} AS t,
+    CASE WHEN {_blank('sub[col_no]')} OR (sub[col_no].kind = 'number' AND sub[col_no].number = 0)
+         OR coalesce(contains({_text('sub[col_no]')}, '#REF'), false) THEN '' ELSE {_text('sub[col_no]')} END AS s
+  FROM cols
+),
+filled AS (
+  SELECT *, coalesce(last_value(t IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY col_no
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), '') AS top_label FROM labelled
+)
+SELECT file_id, col_no, CASE WHEN s <> '' THEN top_label || ' - ' || s ELSE top_label END AS header FROM filled"""
+
+STREAM_PLAN_INGEST_SQL = EXPLODE_TASK_MEMBERS_SQL
+STREAM_DAILY_LOAD_SQL = EMPLOYEE_DAILY_LOAD_SQL
+STREAM_OVERWORK_ALERTS_SQL = f"SELECT * FROM ({EMPLOYEE_DAILY_LOAD_SQL}) WHERE total_hours > 8"
