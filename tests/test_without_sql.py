@@ -159,3 +159,15 @@ def test_workbook_records_match_direct_rendering(spark, sf001):
     for key in expected:
         assert {k: (float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v)
                 for k, v in got[key].items()} == expected[key]
+
+
+def test_name_variants_match_python_fold(spark, sf001):
+    import unicodedata
+
+    lines = jobs.current_plan_lines(spark, sf001).groupBy("employee").count().collect()
+    keys = {}
+    for r in lines:
+        keys.setdefault(unicodedata.normalize("NFC", r.employee).lower(), []).append((r.employee, r["count"]))
+    expected = {(k, e, n, len(v)) for k, v in keys.items() if len(v) >= 2 for e, n in v}
+    got = {(r.name_key, r.employee, r.n_lines, r.n_variants) for r in jobs.assignee_name_variants(spark, sf001).collect()}
+    assert got == expected and got

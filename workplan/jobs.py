@@ -482,3 +482,8 @@ def stream_request_gating(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_merge_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct merge request queued once from the streamed request log."""
     return ST.stream_merge_request_intake(spark, data_dir)
+
+
+def assignee_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one assignee that differ only in Unicode composition or case, across current plans."""
+    return W.assignee_name_variants(_current(Tables(spark, data_dir)).lines)

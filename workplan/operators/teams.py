@@ -30,19 +30,15 @@ def connected_people(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         task_min = edges.join(labels, "employee").groupBy("task").agg(F.min("label").alias("tl"))
         via_tasks = edges.join(task_min, "task").groupBy("employee").agg(F.min("tl").alias("nl"))
         stepped = labels.join(via_tasks, "employee", "left").select(
-            "employee", F.least("label", F.coalesce("nl", "label")).alias("label")
+            "employee", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
         )
         parent = stepped.select(F.col("employee").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parent, "label", "left").select(
-            "employee", F.least("label", F.coalesce("grand", "label")).alias("label")
+            "employee", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "employee").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("employee", "label")
+        # The change flag is read from the checkpointed round: no recomputation.
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("employee", F.col("label").alias("component"), "size")

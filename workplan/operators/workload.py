@@ -235,3 +235,17 @@ def frequent_assignees(lines: DataFrame, share: float = 0.0075) -> DataFrame:
     return counts.where(F.col("n") >= total * F.lit(share)).select(
         "employee", F.col("n").cast("double").alias("est_lines")
     )
+
+
+def assignee_name_variants(lines: DataFrame) -> DataFrame:
+    """Assignee strings that name the same person up to Unicode composition and case.
+
+    Timesheet rules compare names exactly, so ``An`` and ``an``, or a name
+    typed with decomposed accents, count as different people. Each group of
+    two or more spellings that fold to the same key is listed with the lines
+    each spelling carries. The fold runs once per distinct name.
+    """
+    names = lines.groupBy("employee").agg(F.count(F.lit(1)).alias("n_lines"))
+    keyed = names.withColumn("name_key", nfc_casefold("employee"))
+    groups = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_variants")).where(F.col("n_variants") >= 2)
+    return keyed.join(groups, "name_key").select("name_key", "employee", "n_lines", "n_variants")
