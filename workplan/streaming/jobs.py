@@ -27,8 +27,13 @@ def stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | No
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
 
+# Version of the on-disk state layout; a new layout starts from a new folder
+# instead of resuming state written in an older one.
+STATE_LAYOUT = 2
+
+
 def _dirs(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    base = run_dir(spark, data_dir, job)
+    base = os.path.join(run_dir(spark, data_dir, job), f"layout-{STATE_LAYOUT}")
     return os.path.join(base, "state"), os.path.join(base, "checkpoint")
 
 

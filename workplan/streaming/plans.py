@@ -19,6 +19,9 @@ from workplan.operators.requests import daily_totals
 from workplan.streaming.versioned import read_all, read_latest, table_dir, write_version
 
 DAILY_LIMIT = 8
+# Staged rows are partitioned by a hash bucket of file_id so that a batch
+# reads back only the buckets of the files it touched.
+FILE_BUCKETS = 256
 STAGED = "staged_rows"
 LINES, REJECTS, DAILY, ALERTS = "lines", "rejects", "daily_load", "alert_events"
 
@@ -33,13 +36,19 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files:
                   limit: float = DAILY_LIMIT) -> None:
     uploads = P.uploads_with_prefix(plan_files).select("file_id", "path")
     rows = batch.join(uploads.select("file_id"), "file_id", "left_semi")
-    write_version(rows.select("file_id", "row_idx", "cells"), table_dir(out, STAGED), epoch)
+    bucket = F.pmod(F.xxhash64("file_id"), F.lit(FILE_BUCKETS)).cast("int")
+    write_version(rows.select("file_id", "row_idx", "cells").withColumn("_fb", bucket), table_dir(out, STAGED), epoch,
+                  buckets=["_fb"])
     touched = rows.select("file_id").distinct().checkpoint()
-    if touched.limit(1).count() == 0:
+    # At most FILE_BUCKETS small integers reach the driver: a bounded list for partition pruning.
+    hit = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
+    if not hit:
         return
 
     # Lines of touched files, rebuilt from every staged row of those files.
-    staged = read_all(spark, table_dir(out, STAGED), SHEET_SCHEMA).drop("_epoch")
+    staged = read_all(spark, table_dir(out, STAGED), SHEET_SCHEMA + ", _fb int").where(F.col("_fb").isin(hit)).drop(
+        "_epoch", "_fb"
+    )
     before = read_latest(spark, table_dir(out, LINES), ["file_id"], LINE_SCHEMA)
     pp = P.PlanPipeline(staged, uploads.join(touched, "file_id", "left_semi"), materialize=True)
     lines = pp.lines.checkpoint()

@@ -21,13 +21,18 @@ def hadoop_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def write_version(df: DataFrame, path: str, epoch: int) -> None:
-    """Rows of one micro-batch; replaying the epoch replaces them."""
+def write_version(df: DataFrame, path: str, epoch: int, buckets: list[str] | None = None) -> None:
+    """Rows of one micro-batch; replaying the epoch replaces them.
+
+    ``buckets`` are extra leading partition columns that let readers prune.
+    """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.withColumn("_epoch", F.lit(int(epoch)).cast("long")).write.mode("overwrite").partitionBy("_epoch").parquet(path)
+        df.withColumn("_epoch", F.lit(int(epoch)).cast("long")).write.mode("overwrite").partitionBy(
+            *(buckets or []), "_epoch"
+        ).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
