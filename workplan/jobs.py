@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workplan.operators import access as A
+from workplan.operators import assignments as AS
 from workplan.operators import plans as P
+from workplan.operators import requests as R
+from workplan.operators import summary as S
+from workplan.operators import teams as TM
+from workplan.operators import workload as W
+from workplan.plans import append as AP
+from workplan.plans import ingest as IN
+from workplan.plans import merge as M
+from workplan.sources import users as U
+from workplan.streaming import jobs as ST
 from workplan.sources.tables import Tables
 
 
@@ -85,8 +96,6 @@ def current_plan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merge requests
 
-from workplan.operators import requests as R  # noqa: E402
-
 
 def _requests(t: Tables) -> R.RequestPipeline:
     return R.RequestPipeline(t.merge_requests, t.plan_files, t.sheet_rows)
@@ -157,8 +166,6 @@ def pivot_timesheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored timesheets
 
-from workplan.operators import summary as S  # noqa: E402
-
 
 def _timesheet_files(t: Tables) -> DataFrame:
     return P.uploads_with_prefix(t.plan_files, P.TIMESHEET_PREFIX)
@@ -208,10 +215,6 @@ def read_workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- workload across current plans
 
-from workplan.operators import access as A  # noqa: E402
-from workplan.operators import teams as TM  # noqa: E402
-from workplan.operators import workload as W  # noqa: E402
-
 
 CELL_KEYS = ["file_id", "row_idx", "member_pos", "employee", "project_code"]
 
@@ -390,8 +393,6 @@ def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90) -> Data
 
 # ---------------------------------------------------------------- nested assignments
 
-from workplan.operators import assignments as AS  # noqa: E402
-
 
 def nest_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan workbook's lines grouped into person, project and task lists."""
@@ -406,8 +407,6 @@ def flatten_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- end-to-end merges
 
-from workplan.plans import merge as M  # noqa: E402
-
 
 def merge_plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every merge request without a summary run end to end; outputs written."""
@@ -424,9 +423,6 @@ def write_timesheet_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.write_timesheet_workbooks(spark, data_dir)
 
 
-from workplan.plans import append as AP  # noqa: E402
-
-
 def append_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge requests naming an earlier timesheet: summary plus new files re-checked."""
     return AP.append_summary_requests(spark, data_dir)
@@ -434,9 +430,6 @@ def append_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing and loading
 
-from workplan.plans import ingest as IN  # noqa: E402
-from workplan.sources import users as U  # noqa: E402
-
 
 def ingest_plan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land new plan uploads as task, quarantine, line and cell tables; report every upload."""
@@ -451,8 +444,6 @@ def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-from workplan.streaming import jobs as ST  # noqa: E402
-
 
 def stream_plan_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timesheet lines kept current while plan sheet rows stream in."""
