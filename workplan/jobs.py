@@ -38,8 +38,10 @@ def extract_plan_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_plan_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected plan tasks, one reason each (the quarantine table)."""
-    return _plan_pipeline(Tables(spark, data_dir)).rejects
+    """Rejected plan tasks, one reason each, written as the quarantine table and read back."""
+    path = M.run_dir(spark, data_dir, "validate_plan_tasks")
+    _plan_pipeline(Tables(spark, data_dir)).rejects.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def task_working_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,9 +343,15 @@ def current_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored session table with the log applied."""
+    """The stored session table with the log applied, written as the new session table.
+
+    The result is a function of the snapshot and the whole log, so running
+    again after a stop rewrites the same table and applies no event twice.
+    """
     t = Tables(spark, data_dir)
-    return A.rebuild_session_table(t.sessions, _events(t))
+    path = M.run_dir(spark, data_dir, "rebuild_session_table")
+    A.rebuild_session_table(t.sessions, _events(t)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def gate_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,9 +360,18 @@ def gate_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_merge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each merge request had a live session when received."""
+    """Whether each merge request had a live session when received.
+
+    The requests that pass are written as the approved queue that merging reads.
+    """
     t = Tables(spark, data_dir)
-    return A.gate_merge_requests(R.distinct_requests(t.merge_requests), _events(t))
+    requests = R.distinct_requests(t.merge_requests)
+    path = M.run_dir(spark, data_dir, "gate_merge_requests")
+    A.gate_merge_requests(requests, _events(t)).write.mode("overwrite").parquet(path + "/verdicts")
+    verdicts = spark.read.parquet(path + "/verdicts")
+    approved = requests.join(verdicts.where("valid").select(*R.REQUEST), R.REQUEST, "left_semi")
+    approved.write.mode("overwrite").parquet(path + "/approved")
+    return verdicts
 
 
 def session_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
