@@ -119,3 +119,22 @@ def test_codec_reads_dates_and_shared_strings():
     assert cells[0]["text"] == "Rich text" and cells[1]["kind"] == "blank"
     assert cells[2]["kind"] == "date" and cells[2]["ts"].year == 1904
     assert cells[3] == {"kind": "error", "text": "#REF!", "number": None, "ts": None}
+
+
+def test_appended_workbooks_read_back_to_their_totals(spark, sf001):
+    from workplan.plans import append as AP
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = AP.append_summary_requests(spark, sf001, out_dir=out)
+    manifest = spark.read.parquet(os.path.join(out, "workbook_manifest")).collect()
+    assert manifest
+    files = spark.createDataFrame([(i, m.path) for i, m in enumerate(manifest)], "file_id long, path string")
+    rows = decode_workbooks(files).drop("decode_error")
+    days = S.unpivot_days(S.filled_labels(rows, files))
+    back = R.daily_totals(days.where(F.col("employee").isNotNull()), ["file_id", "employee", "work_date"]).collect()
+    # Days made only of blank-hour cells total 0 but leave no cell in the sheet: compare non-zero totals.
+    got = {(manifest[r.file_id].request_id, r.employee, r.work_date): float(r.total_hours) for r in back
+           if r.total_hours != 0}
+    want = {(r.request_id, r.employee, r.work_date): float(r.total_hours) for r in result.collect()
+            if r.total_hours != 0 and any(m.request_id == r.request_id and m.received_at == r.received_at for m in manifest)}
+    assert got == want

@@ -19,6 +19,7 @@ from workplan.operators import requests as R
 from workplan.operators import summary as S
 from workplan.operators.plans import expand_days
 from workplan.plans.merge import run_dir
+from workplan.sinks.workbooks import write_workbooks
 from workplan.sources.tables import Tables
 
 REQUEST = R.REQUEST
@@ -74,6 +75,72 @@ def summary_calendar(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
                          (F.weekday("work_date") >= 5).alias("is_weekend"))
 
 
+def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
+    """Lines of the combined timesheet: the summary's rows in their order, then the new lines in sheet order.
+
+    Day values of summary rows are taken by date; when a date heads two
+    columns their values are added, so the written sheet re-checks to the
+    totals the job reports. New lines are laid on the calendar like a fresh
+    merge.
+    """
+    from workplan.sinks.workbooks import CLASS_OF_DAY_SQL
+
+    cal = summary_calendar(rp, ok)
+    summaries = rp.resolved.where((F.col("file_idx") == -1) & F.col("found")).join(ok, REQUEST, "left_semi").select(
+        *REQUEST, "file_id"
+    )
+    filled = S.filled_labels(rp.sheet_rows, summaries.select("file_id"))
+    values = S.unpivot_days(filled).groupBy("file_id", "row_idx", "work_date").agg(F.sum("hours").alias("hours"))
+    value_map = values.groupBy("file_id", "row_idx").agg(
+        F.map_from_entries(F.collect_list(F.struct("work_date", "hours"))).alias("vals")
+    )
+    old = summaries.join(filled.select("file_id", "row_idx", *S.LABELS), "file_id").join(
+        value_map, ["file_id", "row_idx"], "left"
+    ).select(
+        *REQUEST, F.lit(0).alias("part"), F.col("row_idx").cast("long").alias("pos"), *S.LABELS, "vals",
+        F.lit(None).cast("date").alias("d0"), F.lit(None).cast("date").alias("d1"), F.lit(None).cast("double").alias("daily_hours"),
+    )
+    listed = rp.resolved.where((F.col("file_idx") >= 0) & F.col("found")).join(ok, REQUEST, "left_semi").select(
+        *REQUEST, "file_idx", "file_id"
+    )
+    fresh = listed.join(rp.lines, "file_id")
+    order = Window.partitionBy(*REQUEST).orderBy(
+        F.col("employee_no").asc_nulls_last(), F.col("employee").asc_nulls_last(),
+        F.col("project_code").asc_nulls_last(), F.col("start_date").asc_nulls_last(),
+        "file_idx", "row_idx", "member_pos",
+    )
+    new = fresh.select(
+        *REQUEST, F.lit(1).alias("part"), F.row_number().over(order).cast("long").alias("pos"),
+        F.col("employee_no").cast("string").alias("employee_no"), "employee", "project_code", "description",
+        F.date_format("start_date", "yyyy-MM-dd").alias("start_date"), F.date_format("end_date", "yyyy-MM-dd").alias("end_date"),
+        F.lit(None).cast("map<date,double>").alias("vals"),
+        F.col("start_date").alias("d0"), F.col("end_date").alias("d1"), "daily_hours",
+    )
+    both = old.unionByName(new).withColumn(
+        "row_no", F.row_number().over(Window.partitionBy(*REQUEST).orderBy("part", "pos")).cast("int")
+    )
+    days = cal.groupBy(*REQUEST).agg(
+        F.expr("transform(array_sort(collect_list(struct(column_no, work_date, is_weekend))), c -> c.work_date)").alias("days"),
+        F.expr("transform(array_sort(collect_list(struct(column_no, work_date, is_weekend))), c -> c.is_weekend)").alias("weekend"),
+    )
+    totals = daily.groupBy(*REQUEST, "employee").agg(
+        F.map_from_entries(F.collect_list(F.struct("work_date", "total_hours"))).alias("totals")
+    )
+    hours = (
+        "CASE WHEN part = 0 THEN transform(days, d -> element_at(vals, d)) ELSE transform(days, d -> "
+        "CASE WHEN d >= d0 AND d <= d1 THEN CASE WHEN weekday(d) < 5 THEN daily_hours ELSE CAST(0 AS DOUBLE) END END) END"
+    )
+    lines = both.join(days, REQUEST).withColumn("hours", F.expr(hours)).join(totals, [*REQUEST, "employee"], "left").withColumn(
+        "classes", F.expr(CLASS_OF_DAY_SQL.format(limit=limit))
+    )
+    runs = R.label_runs(lines.select(*REQUEST, "row_no", "employee_no", "employee", "project_code"))
+    merges = runs.groupBy(*REQUEST).agg(F.collect_list(F.struct("column", "first_row", "last_row")).alias("merges"))
+    return lines.join(merges, REQUEST, "left").select(
+        *REQUEST, "row_no", "employee_no", "employee", "project_code", "description", "start_date", "end_date",
+        "hours", "classes", F.expr("transform(days, d -> date_format(d, 'yyyy-MM-dd'))").alias("days"), "weekend", "merges",
+    )
+
+
 def append_summary_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per request with a summary: person-day totals over summary plus new files, flagged when over."""
     t = Tables(spark, data_dir)
@@ -86,4 +153,7 @@ def append_summary_requests(spark: SparkSession, data_dir: str, out_dir: str | N
         result.where("overwork").select(*REQUEST, "employee", "work_date", "total_hours"), summary_calendar(rp, ok)
     )
     report.write.mode("overwrite").parquet(os.path.join(out, "overwork_report"))
+    write_workbooks(combined_sheet_lines(rp, ok, result), os.path.join(out, "workbooks")).write.mode(
+        "overwrite"
+    ).parquet(os.path.join(out, "workbook_manifest"))
     return result

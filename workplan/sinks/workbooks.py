@@ -72,6 +72,16 @@ def workbook_name(request_id: str, received_at) -> str:
     return f"timesheet_{_safe(request_id)}_{stamp}.xlsx"
 
 
+def _ordinal(v):
+    """An ordinal as a number when it reads as one (appended sheets carry it as text)."""
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    try:
+        return int(v)
+    except (TypeError, ValueError):
+        return v
+
+
 def render(pdf: pd.DataFrame) -> bytes:
     """One request's sheet: header row, then lines in ``row_no`` order."""
     pdf = pdf.sort_values("row_no")
@@ -94,7 +104,7 @@ def render(pdf: pd.DataFrame) -> bytes:
     rows, styles = [header], [header_styles]
     for sheet_row, line in enumerate(pdf.itertuples(index=False), start=2):
         labels = [
-            None if pd.isna(line.employee_no) else int(line.employee_no), line.employee, line.project_code,
+            _ordinal(line.employee_no), line.employee, line.project_code,
             line.description, line.start_date, line.end_date,
         ]
         labels = [None if (sheet_row, i) in hidden else v for i, v in enumerate(labels)]
