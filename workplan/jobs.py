@@ -25,9 +25,9 @@ from workplan.streaming import jobs as ST
 from workplan.sources.tables import Tables
 
 
-def _plan_pipeline(t: Tables, current_only: bool = False) -> P.PlanPipeline:
-    files = P.current_uploads(t.plan_files) if current_only else P.uploads_with_prefix(t.plan_files)
-    return P.PlanPipeline(t.sheet_rows, files)
+def _plan_pipeline(t: Tables) -> P.PlanPipeline:
+    """The plan chain over every plan upload (all versions)."""
+    return P.PlanPipeline(t.sheet_rows, P.uploads_with_prefix(t.plan_files))
 
 
 # ---------------------------------------------------------------- plan workbooks
