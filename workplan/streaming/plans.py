@@ -4,8 +4,9 @@ Sheet rows arrive in any order and split across micro-batches, so a file's
 project code (M2) and footer are only known once all its rows are in. Each
 micro-batch stages its rows, then rebuilds the lines of every file it
 touched from all staged rows of that file and writes them as the file's new
-version. Daily totals are rebuilt for every person whose lines changed
-(old or new version), counting only the current upload of each path, and
+version. Daily totals move by the exact decimal difference between a
+touched file's new and previous cells (current upload of each path only),
+with a cell count per person-day so a day left without cells disappears;
 alerts are raised or withdrawn where a person-day crosses the limit.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workplan.operators import plans as P
-from workplan.operators.requests import daily_totals
+from workplan.functions.text import exact_hours_sql
 from workplan.streaming.versioned import read_all, read_latest, table_dir, write_version
 
 DAILY_LIMIT = 8
@@ -29,7 +30,8 @@ SHEET_SCHEMA = "file_id long, row_idx int, cells array<struct<kind:string,text:s
 LINE_SCHEMA = ("file_id long, row_idx int, member_pos int, employee string, project_code string, description string, "
                "start_date date, end_date date, daily_hours double, location string")
 REJECT_SCHEMA = "file_id long, row_idx int, project_code string, description string, reason string, message string"
-DAILY_SCHEMA = "employee string, work_date date, total_hours decimal(18,2), _deleted boolean"
+DAILY_SCHEMA = ("employee string, work_date date, total_hours decimal(18,2), exact_total decimal(28,6), "
+                "n_cells long, _deleted boolean")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files: DataFrame, out: str,
@@ -44,12 +46,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files:
     hit = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
     if not hit:
         return
+    current = P.current_uploads(plan_files).select("file_id")
+
+    # The touched files' lines as of the previous epoch, fixed before anything is written.
+    before = _lines_before(spark, out, epoch).join(touched, "file_id", "left_semi").checkpoint()
 
     # Lines of touched files, rebuilt from every staged row of those files.
     staged = read_all(spark, table_dir(out, STAGED), SHEET_SCHEMA + ", _fb int").where(F.col("_fb").isin(hit)).drop(
         "_epoch", "_fb"
     )
-    before = read_latest(spark, table_dir(out, LINES), ["file_id"], LINE_SCHEMA)
     pp = P.PlanPipeline(staged, uploads.join(touched, "file_id", "left_semi"), materialize=True)
     lines = pp.lines.checkpoint()
     # A file whose lines all disappear keeps a tombstone so its old version stops counting.
@@ -60,39 +65,48 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files:
     write_version(lines.withColumn("_deleted", F.lit(False)).unionByName(tomb), table_dir(out, LINES), epoch)
     write_version(pp.rejects.join(touched, "file_id", "left_semi"), table_dir(out, REJECTS), epoch)
 
-    # Daily totals of every person whose lines changed, over current uploads only.
-    changed = (
-        before.join(touched, "file_id", "left_semi").select("employee")
-        .unionByName(lines.select("employee")).distinct().checkpoint()
+    # Daily totals move by the exact difference between the touched files' new
+    # and old cells (current uploads only), so a batch costs what it touches.
+    def signed(df: DataFrame, sign: int) -> DataFrame:
+        cells = P.expand_days(df.join(current, "file_id", "left_semi"))
+        return cells.select("employee", "work_date", F.expr(exact_hours_sql("hours")).alias("h"), F.lit(sign).alias("s"))
+
+    delta = signed(lines, 1).unionByName(signed(before, -1)).groupBy("employee", "work_date").agg(
+        F.sum(F.col("h") * F.col("s")).alias("d_hours"), F.sum("s").alias("d_cells")
     )
-    current = P.current_uploads(plan_files).select("file_id")
-    all_lines = read_latest(spark, table_dir(out, LINES), ["file_id"], LINE_SCHEMA + ", _deleted boolean")
-    mine = all_lines.join(current, "file_id", "left_semi").join(changed, "employee", "left_semi")
-    fresh = daily_totals(P.expand_days(mine), ["employee", "work_date"])
-    old_daily = read_latest(spark, table_dir(out, DAILY), ["employee", "work_date"], DAILY_SCHEMA).join(
-        changed, "employee", "left_semi"
+    old_daily = read_latest(spark, table_dir(out, DAILY), ["employee", "work_date"], DAILY_SCHEMA, before_epoch=epoch).join(
+        delta.select("employee", "work_date"), ["employee", "work_date"], "left_semi"
     )
-    gone = old_daily.join(fresh, ["employee", "work_date"], "left_anti").select(
-        "employee", "work_date", F.lit(None).cast("decimal(18,2)").alias("total_hours"), F.lit(True).alias("_deleted")
+    moved = delta.join(old_daily, ["employee", "work_date"], "left").select(
+        "employee", "work_date",
+        (F.coalesce("exact_total", F.lit(0)) + F.coalesce("d_hours", F.lit(0))).cast("decimal(28,6)").alias("exact_total"),
+        (F.coalesce("n_cells", F.lit(0)) + F.col("d_cells")).cast("long").alias("n_cells"),
+        F.col("total_hours").alias("old_total"),
+    ).checkpoint()
+    update = moved.select(
+        "employee", "work_date", F.col("exact_total").cast("decimal(18,2)").alias("total_hours"), "exact_total", "n_cells",
+        (F.col("n_cells") <= 0).alias("_deleted"),
     )
-    update = fresh.withColumn("_deleted", F.lit(False)).unionByName(gone).checkpoint()
     write_version(update, table_dir(out, DAILY), epoch)
 
     # Alert events where the over-limit state of a person-day flips.
-    was = old_daily.select("employee", "work_date", (F.col("total_hours") > F.lit(limit)).alias("was_over"),
-                           F.col("total_hours").alias("old_total"))
-    now = update.select("employee", "work_date", F.coalesce(F.col("total_hours") > F.lit(limit), F.lit(False)).alias("is_over"),
-                        "total_hours")
-    flips = now.join(was, ["employee", "work_date"], "left").where(
-        F.col("is_over") != F.coalesce("was_over", F.lit(False))
-    ).select(
+    was_over = F.coalesce(F.col("old_total") > F.lit(limit), F.lit(False))
+    is_over = (F.col("n_cells") > 0) & (F.col("exact_total") > F.lit(limit))
+    flips = moved.where(is_over != was_over).select(
         "employee", "work_date",
-        F.when(F.col("is_over"), "raise").otherwise("withdraw").alias("event"),
-        F.when(F.col("is_over"), F.col("total_hours")).otherwise(F.col("old_total")).alias("total_hours"),
+        F.when(is_over, "raise").otherwise("withdraw").alias("event"),
+        F.when(is_over, F.col("exact_total").cast("decimal(18,2)")).otherwise(F.col("old_total")).alias("total_hours"),
     )
     write_version(flips, table_dir(out, ALERTS), epoch)
 
 
+def _lines_before(spark: SparkSession, out: str, epoch: int) -> DataFrame:
+    """Current lines as written by epochs before ``epoch`` (a replayed epoch ignores its own output)."""
+    rows = read_all(spark, table_dir(out, LINES), LINE_SCHEMA + ", _deleted boolean").where(F.col("_epoch") < epoch)
+    newest = rows.groupBy("file_id").agg(F.max("_epoch").alias("_epoch"))
+    return rows.join(newest, ["file_id", "_epoch"], "left_semi").where(~F.col("_deleted")).drop("_epoch", "_deleted")
+
+
 def start(spark: SparkSession, sheet_stream: DataFrame, plan_files: DataFrame, out: str, checkpoint: str,
           available_now: bool = True):
     """Start the landing stream; ``plan_files`` is a static lookup."""
@@ -111,7 +125,9 @@ def current_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 def current_daily_load(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, table_dir(out, DAILY), ["employee", "work_date"], DAILY_SCHEMA)
+    return read_latest(spark, table_dir(out, DAILY), ["employee", "work_date"], DAILY_SCHEMA).select(
+        "employee", "work_date", "total_hours"
+    )
 
 
 def alert_events(spark: SparkSession, out: str) -> DataFrame:

@@ -43,9 +43,15 @@ def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema + ", _epoch long")
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the rows written by the newest epoch that touched it (tombstones dropped)."""
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str, before_epoch: int | None = None) -> DataFrame:
+    """Per key, the rows written by the newest epoch that touched it (tombstones dropped).
+
+    With ``before_epoch``, only earlier epochs count: a replayed batch then
+    sees the state it saw the first time, whatever it wrote before a stop.
+    """
     rows = read_all(spark, path, schema)
+    if before_epoch is not None:
+        rows = rows.where(F.col("_epoch") < before_epoch)
     newest = rows.groupBy(*keys).agg(F.max("_epoch").alias("_epoch"))
     current = rows.join(newest, [*keys, "_epoch"], "left_semi")
     if "_deleted" in current.columns:
