@@ -70,3 +70,15 @@ def test_object_key(spark):
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     got = [r[0] for r in df.select(object_key("p")).collect()]
     assert got == ["plans/a.xlsx", "plans/a.xlsx", "plans/b.xlsx", None]
+
+
+def test_numbers_as_text_like_python(spark):
+    from workplan.functions.cells import number_text_sql
+
+    values = [0.0, 8.0, -3.0, 8.5, 0.1, 2.675, 12345678.5, 0.0005, 123456789012.25, 1e15 + 0.5, 5e-05, 1e20]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(F.expr(number_text_sql("x"))).collect()]
+    expected = [str(int(v)) if v == int(v) and abs(v) < 1e15 else repr(v) for v in values]
+    # Outside 1e-4..1e16 the JVM's exponent form is kept.
+    assert got[:-2] == expected[:-2]
+    assert got[-2:] == ["5.0E-5", "1.0E20"]

@@ -43,11 +43,19 @@ def blank_sql(c: str) -> str:
 
 
 def number_text_sql(x: str) -> str:
-    """A number as text, integral values without a trailing ``.0``."""
+    """A number as text, integral values without a trailing ``.0``.
+
+    Between 1e-4 and 1e16 numbers print positionally (``12345678.5``, not
+    ``1.23456785E7``): the double's shortest digits go through an exact
+    decimal and lose trailing zeros.
+    """
     return (
         f"CASE WHEN {x} IS NULL THEN NULL "
         f"WHEN NOT isnan({x}) AND abs({x}) < {_INTEGRAL_LIMIT} AND {x} = floor({x}) "
-        f"THEN CAST(CAST({x} AS BIGINT) AS STRING) ELSE CAST({x} AS STRING) END"
+        f"THEN CAST(CAST({x} AS BIGINT) AS STRING) "
+        f"WHEN NOT isnan({x}) AND abs({x}) >= 1e-4 AND abs({x}) < 1e16 "
+        f"THEN regexp_replace(CAST(CAST({x} AS DECIMAL(38,18)) AS STRING), '0+$', '') "
+        f"ELSE CAST({x} AS STRING) END"
     )
 
 

@@ -174,11 +174,6 @@ class RequestPipeline:
         return kept.select(*REQUEST, F.row_number().over(order).cast("int").alias("error_no"), "file_idx", "row_idx", "reason")
 
 
-def distinct_requests_of(rp: "RequestPipeline") -> DataFrame:
-    """The distinct requests a pipeline was built from."""
-    return rp.requests
-
-
 def daily_totals(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Exact decimal total of cell hours per key; null cells add nothing."""
     return cells.groupBy(*keys).agg(

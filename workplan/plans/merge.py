@@ -26,7 +26,7 @@ REQUEST = R.REQUEST
 
 def outcomes(rp: R.RequestPipeline) -> DataFrame:
     """Per request without a summary: status, error kind and result counts."""
-    reqs = R.distinct_requests_of(rp).where(F.col("summary_file").isNull()).select(*REQUEST, "path_files")
+    reqs = rp.requests.where(F.col("summary_file").isNull()).select(*REQUEST, "path_files")
     fail = rp.first_failure().select(*REQUEST, F.when(F.col("found"), "rejected_task").otherwise("missing_file").alias("failure"))
     lines = rp.timesheet().groupBy(*REQUEST).agg(F.count(F.lit(1)).alias("n_lines"))
     over = rp.overwork().groupBy(*REQUEST).agg(
