@@ -38,9 +38,11 @@ def write_version(df: DataFrame, path: str, epoch: int, buckets: list[str] | Non
 
 
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every version written so far, read with the declared schema (empty batches write no files)."""
+    full = schema + ", _epoch long"
     if hadoop_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema + ", _epoch long")
+        return spark.read.schema(full).parquet(path)
+    return spark.createDataFrame([], full)
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str, before_epoch: int | None = None) -> DataFrame:
