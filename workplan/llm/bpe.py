@@ -30,6 +30,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 MAX_WORDS = 400_000  # words a worker remembers; the table starts afresh beyond it
 BLOCK_CHARS = 4_000_000  # text encoded and returned together
 LONG_TEXT = 1_000_000  # beyond this, words are read one at a time
+SHORT_WORD = 64  # up to this, the next merge is found by looking at all pairs
+NO_MERGE = 1 << 60
 
 
 def byte_letters() -> dict[str, int]:
@@ -59,10 +61,10 @@ class Vocabulary:
             self.bytes_of[i] = t
         for t, i in self.special.items():
             self.bytes_of[i] = t.encode()
-        self.merges: dict[tuple[int, int], tuple[int, int]] = {}
-        for rank, pair in enumerate(model["merges"]):
-            a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges.setdefault((ids[a], ids[b]), (rank, ids[a + b]))
+        pairs = [p.split(" ") if isinstance(p, str) else p for p in model["merges"]]
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merged = [ids[a + b] for a, b in pairs]
+        self.single = [self.tokens[bytes([b])] for b in range(256)]
         self.longest: dict[bytes, int] = {}  # by the first two bytes
         for t in self.tokens:
             self.longest[t[:2]] = max(len(t), self.longest.get(t[:2], 1))
@@ -82,24 +84,41 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """The exact encoding: the earliest merge first, the leftmost of equals."""
-        ids = [self.tokens[word[i:i + 1]] for i in range(len(word))]
+        ids = [self.single[b] for b in word]
+        if len(ids) > SHORT_WORD:
+            return self.merge_long(ids)
+        rank = self.ranks.get
+        ranks = [rank(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while ranks and (first := min(ranks)) < NO_MERGE:
+            i = ranks.index(first)
+            ids[i:i + 2] = [self.merged[first]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), NO_MERGE)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a queue of merges, in time that hardly exceeds the length."""
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
-        merges = self.merges
-        queue = [(m[0], i, m[1], ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (m := merges.get((ids[i], ids[i + 1])))]
+        rank = self.ranks.get
+        queue = [(m, i, ids[i], ids[i + 1]) for i in range(len(ids) - 1) if (m := rank((ids[i], ids[i + 1]))) is not None]
         heapq.heapify(queue)
         while queue:
-            _, i, new, a, b = heapq.heappop(queue)
+            m, i, a, b = heapq.heappop(queue)
+            new = self.merged[m]
             j = after[i] if ids[i] == a else -1
             if j < 0 or ids[j] != b:
                 continue  # one of the two has been merged meanwhile
             ids[i], ids[j], after[i] = new, -1, after[j]
             if after[i] >= 0:
                 before[after[i]] = i
-                if m := merges.get((new, ids[after[i]])):
-                    heapq.heappush(queue, (m[0], i, m[1], new, ids[after[i]]))
-            if before[i] >= 0 and (m := merges.get((ids[before[i]], new))):
-                heapq.heappush(queue, (m[0], before[i], m[1], ids[before[i]], new))
+                if (m := rank((new, ids[after[i]]))) is not None:
+                    heapq.heappush(queue, (m, i, new, ids[after[i]]))
+            if before[i] >= 0 and (m := rank((ids[before[i]], new))) is not None:
+                heapq.heappush(queue, (m, before[i], ids[before[i]], new))
         return [t for t in ids if t >= 0]
 
 
