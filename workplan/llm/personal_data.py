@@ -52,8 +52,9 @@ DISGUISES = re.compile(
     rf"|(?P<digit>\b{SPELLED})(?:[ -]+(?=[0-9]|{SPELLED}))?"
     rf"|(?P<hidden>[{HIDDEN}])", re.IGNORECASE)
 OUTPUT = {"at": "@", "dot": ".", "plus": "+", "hidden": ""}
-# Every disguise holds one of these, so most texts need no rewriting.
-MARKS = ("dot", "at)", "at]", "at}", "@)", "@]", "@}", "@ ", ".)", ".]", ".}", *HIDDEN, *DIGIT_WORDS)
+SPELLED_ALONE = re.compile(rf"\b{SPELLED}")
+# Every other disguise holds one of these, so most texts need no rewriting.
+MARKS = ("dot", "at)", "at]", "at}", "@)", "@]", "@}", "@ ", ".)", ".]", ".}", *HIDDEN)
 
 
 def luhn(digits: str) -> bool:
@@ -122,7 +123,7 @@ def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     plain = find_plain(text)
     latin = text if text.isascii() or not LOOKS_ALIKE.search(text) else text.translate(TO_LATIN)
     lower = latin.lower()
-    marked = any(m in lower for m in MARKS)
+    marked = any(m in lower for m in MARKS) or SPELLED_ALONE.search(lower)
     found = [(*x, True) for x in plain]
     if marked or latin is not text:
         rewritten = Rewritten(latin)
