@@ -36,16 +36,27 @@ def words(text: Column) -> Column:
 
 
 def per_shingle(found: Column, make) -> Column:
-    """``make`` applied to the words of each shingle; an empty array if there are too few words."""
-    starts = F.transform(found, lambda w, i: make(F.slice(found, i + 1, F.lit(SHINGLE_WORDS))))
-    return F.slice(starts, F.lit(1), F.greatest(F.size(found) - (SHINGLE_WORDS - 1), F.lit(0)))
+    """``make(words, i)`` for the start i of each shingle; an empty array if there are too few words."""
+    # The outer transform binds the words to a variable, so they are made once and not once per shingle.
+    bound = F.transform(F.array(found), lambda w: F.slice(
+        F.transform(w, lambda _, i: make(w, i)), F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))))
+    return bound[0]
+
+
+def shingle_texts(found: Column) -> Column:
+    return per_shingle(found, lambda w, i: F.array_join(F.slice(w, i + 1, F.lit(SHINGLE_WORDS)), " "))
+
+
+def shingle_hashes(found: Column) -> Column:
+    hashed = F.transform(found, lambda w: F.xxhash64(w))
+    return per_shingle(hashed, lambda h, i: F.xxhash64(*[F.get(h, i + k) for k in range(SHINGLE_WORDS)]))
 
 
 def signatures(items: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``item_id``, its distinct ``shingles``, how many are ``needed``, and its ``smallest`` hashes."""
     cut = items.select("item_id", words(F.col("item_text")).alias("w")).select(
-        "item_id", F.array_distinct(per_shingle(F.col("w"), lambda s: F.array_join(s, " "))).alias("shingles"),
-        F.array_sort(F.array_distinct(per_shingle(F.col("w"), F.xxhash64))).alias("hashes")).where(F.size("shingles") > 0)
+        "item_id", F.array_distinct(shingle_texts(F.col("w"))).alias("shingles"),
+        F.array_sort(F.array_distinct(shingle_hashes(F.col("w")))).alias("hashes")).where(F.size("shingles") > 0)
     needed = F.ceil(F.size("shingles") * F.lit(min_share) - F.lit(1e-9)).cast("int")
     return cut.withColumn("needed", needed).select(
         "item_id", "shingles", "needed", F.slice("hashes", F.lit(1), F.size("shingles") - F.col("needed") + 1).alias("smallest"))
@@ -59,15 +70,14 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     texts = docs.select(F.col(id_col).alias("id"), text_key(text_col).alias("text_key"), F.col(text_col).alias("text"))
 
     searched = items.select("item_id", F.xxhash64("shingles").alias("item_key"), F.explode("smallest").alias("hash")).checkpoint()
-    hashes = texts.select("id", "text_key", words(F.col("text")).alias("w")).select(
-        "id", "text_key", F.explode(per_shingle(F.col("w"), F.xxhash64)).alias("hash"))
+    hashes = texts.select("id", "text_key", F.explode(shingle_hashes(words(F.col("text")))).alias("hash"))
     candidates = hashes.join(small(searched), "hash").select("id", "text_key", "item_id", "item_key").distinct().checkpoint()
 
     # Copies of a document are verified once each; the shingles are made once per candidate document.
     wanted = candidates.withColumnsRenamed({"id": "c_id", "text_key": "c_key", "item_id": "c_item"})
     same_text = texts["id"].eqNullSafe(wanted["c_id"]) & (texts["text_key"] == wanted["c_key"])
     found = texts.join(small(wanted), same_text).select(
-        "id", "text_key", "c_item", "item_key", per_shingle(words(F.col("text")), lambda s: F.array_join(s, " ")).alias("own"))
+        "id", "text_key", "c_item", "item_key", shingle_texts(words(F.col("text"))).alias("own"))
     items = items.withColumn("i_key", F.xxhash64("shingles"))
     verified = found.join(items, found["c_item"].eqNullSafe(items["item_id"]) & (found["item_key"] == items["i_key"])).select(
         "id", "item_id", "text_key", "needed", F.size("shingles").alias("n"),
