@@ -13,7 +13,14 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def span_days_sql(start_ts: str, end_ts: str) -> str:
     """Whole 24-hour periods from start to end, plus one."""
-    return f"CAST(timestampdiff(DAY, {start_ts}, {end_ts}) + 1 AS INT)"
+    return f"CAST(extract(DAY FROM {end_ts} - {start_ts}) + 1 AS INT)"
+
+
+def seconds_between_sql(start_ts: str, end_ts: str) -> str:
+    """Whole seconds from start to end on the wall clock, whatever the session's time zone."""
+    gap = f"({end_ts} - {start_ts})"
+    return (f"CAST(extract(DAY FROM {gap}) * 86400L + extract(HOUR FROM {gap}) * 3600 + extract(MINUTE FROM {gap}) * 60"
+            f" + floor(extract(SECOND FROM {gap})) AS BIGINT)")
 
 
 def working_days_from_sql(start_date: str, n_days: str) -> str:

@@ -46,7 +46,7 @@ def round2_sql(x: str) -> str:
 
 def exact_hours_sql(x: str) -> str:
     """A double hours value as an exact decimal for summing (non-finite as null)."""
-    return f"CAST(CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('inf') THEN {x} END AS DECIMAL(18,6))"
+    return f"CAST(CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) AND abs({x}) != double('inf') THEN {x} END AS DECIMAL(28,6))"
 
 
 def clean_name(s: str) -> Column:
@@ -75,7 +75,7 @@ def exact_hours(x: str) -> Column:
 
 
 def to_total(x: str) -> Column:
-    """A decimal sum of hours as the reported ``decimal(18,2)``."""
+    """A decimal sum of hours as the reported ``decimal(28,2)``."""
     return F.expr(f"CAST({x} AS DECIMAL(18,2))")
 
 

@@ -339,7 +339,7 @@ def login_session_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table rebuilt from the log alone."""
-    return A.current_sessions(_events(Tables(spark, data_dir)))
+    return A.current_sessions(Tables(spark, data_dir).auth_events)
 
 
 def rebuild_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def rebuild_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     path = M.run_dir(spark, data_dir, "rebuild_session_table")
-    A.rebuild_session_table(t.sessions, _events(t)).write.mode("overwrite").parquet(path)
+    A.rebuild_session_table(t.sessions, t.auth_events).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -399,13 +399,13 @@ def daily_access_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active users per day."""
-    return A.approx_daily_active_users(_events(Tables(spark, data_dir)))
+    return A.approx_daily_active_users(Tables(spark, data_dir).auth_events)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
     """Accounts with no login in the last ``days`` days of the log."""
     t = Tables(spark, data_dir)
-    return A.dormant_accounts(t.users, _events(t), days=days)
+    return A.dormant_accounts(t.users, t.auth_events, days=days)
 
 
 # ---------------------------------------------------------------- nested assignments

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workplan.functions.dates import seconds_between_sql
 from workplan.functions.text import session_id_for
 from workplan.operators.asof import AT_OR_BEFORE, asof_latest
 
@@ -24,8 +25,11 @@ STATE_ACTIONS = ("login", "logout")
 
 
 def distinct_events(auth_events: DataFrame) -> DataFrame:
-    """Each event once: rows sharing an ``event_id`` are copies."""
-    return auth_events.dropDuplicates(["event_id"])
+    """Each event once: rows sharing an ``event_id`` are identical copies.
+
+    A plain distinct lets filters on any column through to the scan.
+    """
+    return auth_events.distinct()
 
 
 def first_user_per_username(users: DataFrame) -> DataFrame:
@@ -153,9 +157,9 @@ def session_durations(events: DataFrame, bucket_hours: int = 1) -> DataFrame:
     counts = governed.groupBy(F.col("gov.event_id").alias("event_id")).agg(F.count(F.lit(1)).alias("n_requests"))
     return ended.join(counts, "event_id", "left").select(
         "event_id", "username", "ended_at", "end_reason",
-        (F.unix_micros(F.col("ended_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))).alias("_us"),
+        F.expr(seconds_between_sql("ts", "ended_at")).alias("duration_s"),
         F.coalesce("n_requests", F.lit(0)).alias("n_requests"),
-    ).select("event_id", "username", "ended_at", "end_reason", F.floor(F.col("_us") / 1000000).cast("long").alias("duration_s"), "n_requests")
+    ).select("event_id", "username", "ended_at", "end_reason", "duration_s", "n_requests")
 
 
 def daily_access_activity(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def session_anomalies(sessions: DataFrame) -> DataFrame:
 
 def expired_sessions(sessions: DataFrame, as_of) -> DataFrame:
     """Stored sessions expired at or before ``as_of`` (a timestamp or Column)."""
-    moment = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    moment = as_of if isinstance(as_of, Column) else F.lit(str(as_of)).cast("timestamp_ntz")
     return sessions.where(F.col("expires_at") <= moment).select("session_id", "user_id", "expires_at")
 
 

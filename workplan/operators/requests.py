@@ -82,7 +82,11 @@ class RequestPipeline:
         files = P.uploads_with_prefix(plan_files).join(used, "file_id", "left_semi")
         self.plans = P.PlanPipeline(sheet_rows, files, materialize=True)
         self.rejects = self.plans.rejects
-        self.lines = self.plans.lines.join(P.number_employees(self.plans.lines), ["file_id", "employee"])
+        self.lines = self.plans.lines
+
+    def numbered_lines(self) -> DataFrame:
+        """Lines with each person's number in their file."""
+        return self.lines.join(P.number_employees(self.lines), ["file_id", "employee"])
 
     # ------------------------------------------------------------ merges
 
@@ -94,7 +98,7 @@ class RequestPipeline:
 
     def timesheet(self) -> DataFrame:
         """Each merge request's lines in sheet order (``row_no`` 1..n)."""
-        rows = self.merge_listings().join(self.lines, "file_id")
+        rows = self.merge_listings().join(self.numbered_lines(), "file_id")
         order = Window.partitionBy(*REQUEST).orderBy(
             F.col("employee_no").asc_nulls_last(), F.col("employee").asc_nulls_last(),
             F.col("project_code").asc_nulls_last(), F.col("start_date").asc_nulls_last(),
@@ -177,7 +181,7 @@ class RequestPipeline:
 def daily_totals(cells: DataFrame, keys: list[str]) -> DataFrame:
     """Exact decimal total of cell hours per key; null cells add nothing."""
     return cells.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(18,2)").alias("total_hours")
+        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(28,2)").alias("total_hours")
     )
 
 

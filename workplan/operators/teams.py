@@ -1,13 +1,7 @@
 """Connected teams: people linked by shared tasks, links chaining.
 
-The graph is bipartite (person - task), so no person pairs are ever formed:
-a task with many assignees costs one edge per assignee. Components come from
-min-label propagation: each task takes the smallest label of its people,
-each person the smallest label of its tasks, and labels also jump to their
-own label's label (path halving), which bounds the rounds by the logarithm
-of the longest chain in practice. Each round is checkpointed into the
-cluster's checkpoint folder, so lineage stays short and a lost executor
-recomputes at most one round.
+Each task links its people to the first of them by name, so a task with many
+assignees costs one edge per assignee and no person pairs are formed.
 """
 
 from __future__ import annotations
@@ -15,30 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workplan.session import checkpoint_dir
+from workplan.operators.components import connected_components
 
-MAX_ROUNDS = 200
 
-
-def connected_people(lines: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_people(lines: DataFrame) -> DataFrame:
     """Every person with ``component`` (smallest name in it) and its ``size``."""
-    checkpoint_dir(lines.sparkSession)
-    edges = lines.select(F.struct("file_id", "row_idx").alias("task"), "employee").distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("employee").distinct().withColumn("label", F.col("employee")).checkpoint()
-    for _ in range(max_rounds):
-        task_min = edges.join(labels, "employee").groupBy("task").agg(F.min("label").alias("tl"))
-        via_tasks = edges.join(task_min, "task").groupBy("employee").agg(F.min("tl").alias("nl"))
-        stepped = labels.join(via_tasks, "employee", "left").select(
-            "employee", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("employee").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "employee", F.least("label", F.coalesce("grand", "label")).alias("label"), "old"
-        ).checkpoint()
-        labels = jumped.select("employee", "label")
-        # The change flag is read from the checkpointed round: no recomputation.
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("employee", F.col("label").alias("component"), "size")
+    named = lines.select("file_id", "row_idx", "employee").distinct()
+    first = named.groupBy("file_id", "row_idx").agg(F.min("employee").alias("first"))
+    found = connected_components(named.join(first, ["file_id", "row_idx"]), "employee", "first").withColumnRenamed("node", "employee")
+    labels = named.select("employee").distinct().join(found, "employee", "left").select(
+        "employee", F.coalesce("component", "employee").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("employee", "component", "size")

@@ -27,7 +27,7 @@ def employee_daily_load(cells: DataFrame) -> DataFrame:
 def employee_weekly_load(daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
     """Monday-to-Sunday weeks: total, days above the limit, largest day."""
     return daily.groupBy("employee", F.expr("date_sub(work_date, weekday(work_date))").alias("week_start")).agg(
-        F.sum("total_hours").cast("decimal(18,2)").alias("total_hours"),
+        F.sum("total_hours").cast("decimal(28,2)").alias("total_hours"),
         F.count(F.when(F.col("total_hours") > F.lit(limit), 1)).cast("int").alias("days_over"),
         F.max("total_hours").alias("max_day"),
     )
@@ -39,7 +39,7 @@ def project_planned_hours(cells: DataFrame) -> DataFrame:
     ``cells`` carry ``project_code``.
     """
     return cells.groupBy("project_code", F.trunc("work_date", "month").alias("month")).agg(
-        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(18,2)").alias("hours"),
+        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(28,2)").alias("hours"),
         F.count_distinct("file_id", "row_idx", "member_pos").alias("n_lines"),
         F.count_distinct("employee").alias("n_people"),
     )
@@ -61,7 +61,7 @@ def overwork_streaks(daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
         F.min("work_date").alias("first_day"),
         F.max("work_date").alias("last_day"),
         F.count(F.lit(1)).cast("int").alias("n_days"),
-        F.sum("total_hours").cast("decimal(18,2)").alias("total_hours"),
+        F.sum("total_hours").cast("decimal(28,2)").alias("total_hours"),
     ).drop("grp")
 
 
@@ -73,7 +73,7 @@ def top_overworked(daily: DataFrame, k: int = 20, limit: float = DAILY_LIMIT) ->
     per partition ever meet.
     """
     excess = daily.where(F.col("total_hours") > F.lit(limit)).groupBy("employee").agg(
-        F.sum(F.col("total_hours") - F.lit(limit)).cast("decimal(18,2)").alias("excess_hours"),
+        F.sum(F.col("total_hours") - F.lit(limit)).cast("decimal(28,2)").alias("excess_hours"),
         F.count(F.lit(1)).cast("int").alias("n_days"),
     ).where(F.col("excess_hours") > 0)
     top = excess.orderBy(F.col("excess_hours").desc(), F.col("employee").asc()).limit(k)
@@ -87,7 +87,7 @@ def double_booking(cells: DataFrame) -> DataFrame:
     """Person-days with positive hours on two or more distinct projects (cells carry ``project_code``)."""
     per_day = cells.where(F.col("hours") > 0).groupBy("employee", "work_date").agg(
         F.array_sort(F.collect_set("project_code")).alias("projects"),
-        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(18,2)").alias("hours"),
+        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(28,2)").alias("hours"),
     )
     return per_day.where(F.size("projects") >= 2)
 
@@ -114,12 +114,13 @@ def duplicate_uploads(sheet_rows: DataFrame, uploads: DataFrame) -> DataFrame:
     Files are grouped by fingerprint with one aggregation: no pairs are
     formed, and a group of thousands of copies costs the same as two.
     """
-    rows = sheet_rows.join(uploads.select("file_id"), "file_id", "left_semi").distinct()
+    rows = sheet_rows.join(uploads.select("file_id"), "file_id", "left_semi")
+    # Repeated rows go after hashing, so only hashes are shuffled.
     hashed = rows.select(
-        "file_id",
+        "file_id", "row_idx",
         F.xxhash64("row_idx", "cells").cast("decimal(20,0)").alias("h1"),
         F.xxhash64(F.to_json(F.struct("cells", "row_idx"))).cast("decimal(20,0)").alias("h2"),
-    )
+    ).distinct()
     prints = hashed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("h1").alias("s1"), F.sum("h2").alias("s2")
     )
@@ -176,7 +177,7 @@ def request_file_usage(resolved: DataFrame) -> DataFrame:
 def monthly_utilization(daily: DataFrame) -> DataFrame:
     """Planned hours per person and month against 8 hours per weekday."""
     monthly = daily.groupBy("employee", F.trunc("work_date", "month").alias("month")).agg(
-        F.sum("total_hours").cast("decimal(18,2)").alias("planned")
+        F.sum("total_hours").cast("decimal(28,2)").alias("planned")
     )
     return monthly.withColumn("capacity", (F.lit(8) * F.expr(weekdays_in_month_sql("month"))).cast("int")).withColumn(
         "utilization", F.col("planned").cast("double") / F.col("capacity")
@@ -195,7 +196,7 @@ def overwork_by_project(cells: DataFrame, daily: DataFrame, limit: float = DAILY
     keyed = cells.join(over, ["employee", "work_date"], "left_semi")
     return keyed.groupBy("project_code").agg(
         F.count_distinct("employee", "work_date").alias("n_days"),
-        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(18,2)").alias("hours"),
+        F.coalesce(F.sum(F.expr(exact_hours_sql("hours"))), F.lit(0)).cast("decimal(28,2)").alias("hours"),
         F.count_distinct("employee").alias("n_people"),
     )
 

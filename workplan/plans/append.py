@@ -103,7 +103,7 @@ def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, daily: DataFrame,
     listed = rp.resolved.where((F.col("file_idx") >= 0) & F.col("found")).join(ok, REQUEST, "left_semi").select(
         *REQUEST, "file_idx", "file_id"
     )
-    fresh = listed.join(rp.lines, "file_id")
+    fresh = listed.join(rp.numbered_lines(), "file_id")
     order = Window.partitionBy(*REQUEST).orderBy(
         F.col("employee_no").asc_nulls_last(), F.col("employee").asc_nulls_last(),
         F.col("project_code").asc_nulls_last(), F.col("start_date").asc_nulls_last(),

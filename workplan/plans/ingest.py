@@ -36,30 +36,37 @@ def landed_files(spark: SparkSession, out: str) -> DataFrame:
     return spark.createDataFrame([], "file_id long, batch string")
 
 
-def landed_table(spark: SparkSession, out: str, name: str) -> DataFrame | None:
-    """A landed table restricted to committed batches (None before the first commit)."""
-    path = os.path.join(out, "tables", name)
+def outputs_of(pp: P.PlanPipeline) -> dict[str, DataFrame]:
+    """The tables that a batch writes."""
+    cells = pp.cells(["file_id", "row_idx", "member_pos", "employee", "project_code"])
+    return dict(zip(OUTPUT_TABLES, (pp.tasks, pp.rejects, pp.lines, cells)))
+
+
+def landed_table(spark: SparkSession, out: str, name: str, columns: str = "file_id long") -> DataFrame:
+    """``columns`` of a landed table, restricted to committed batches.
+
+    They are read as declared: a batch without rows for a table writes no
+    file, so a schema can't be taken from the files.
+    """
+    path, schema = os.path.join(out, "tables", name), f"{columns}, batch string"
     if not _exists(spark, path):
-        return None
+        return spark.createDataFrame([], schema)
     committed = landed_files(spark, out).select("batch").distinct()
-    return spark.read.parquet(path).join(committed, "batch", "left_semi")
+    return spark.read.schema(schema).parquet(path).join(committed, "batch", "left_semi")
 
 
 def land(spark: SparkSession, plan_files: DataFrame, sheet_rows: DataFrame, out: str) -> str | None:
-    """Land the plan uploads not landed yet; returns the batch id, or None when nothing was new."""
-    uploads = P.uploads_with_prefix(plan_files).select("file_id", "path")
+    """Land the plan uploads not landed yet; returns the batch id, or None when nothing was new.
+
+    An upload whose rows have not arrived waits for a later run.
+    """
+    uploads = P.uploads_with_prefix(plan_files).select("file_id", "path").join(sheet_rows.select("file_id"), "file_id", "left_semi")
     fresh = uploads.join(landed_files(spark, out).select("file_id"), "file_id", "left_anti").checkpoint()
     if fresh.limit(1).count() == 0:
         return None
     batch = uuid.uuid4().hex
     pp = P.PlanPipeline(sheet_rows, fresh, materialize=True)
-    outputs = {
-        "tasks": pp.tasks,
-        "rejects": pp.rejects,
-        "lines": pp.lines,
-        "cells": pp.cells(["file_id", "row_idx", "member_pos", "employee", "project_code"]),
-    }
-    for name, df in outputs.items():
+    for name, df in outputs_of(pp).items():
         df.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             os.path.join(out, "tables", name)
         )
@@ -73,12 +80,8 @@ def landing_report(spark: SparkSession, plan_files: DataFrame, sheet_rows: DataF
     rows = sheet_rows.join(uploads.select("file_id"), "file_id", "left_semi").select("file_id", "row_idx").distinct()
     report = uploads.join(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows")), "file_id", "left")
     for name, col in (("tasks", "n_tasks"), ("rejects", "n_rejected"), ("lines", "n_lines")):
-        table = landed_table(spark, out, name)
-        if table is None:
-            report = report.withColumn(col, F.lit(0).cast("long"))
-        else:
-            counts = table.groupBy("file_id").agg(F.count(F.lit(1)).alias(col))
-            report = report.join(counts, "file_id", "left")
+        counts = landed_table(spark, out, name).groupBy("file_id").agg(F.count(F.lit(1)).alias(col))
+        report = report.join(counts, "file_id", "left")
     report = report.fillna(0, ["n_rows", "n_tasks", "n_rejected", "n_lines"])
     state = (
         F.when(F.col("n_rows") == 0, "empty").when(F.col("n_tasks") == 0, "no_tasks")

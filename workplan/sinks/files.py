@@ -26,6 +26,5 @@ def write_atomically(folder: str, name: str, data: bytes) -> str:
     tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(tmp) as out:
         out.write(data)
-    final = f"{base}/{name}"
-    fs.move(tmp, final)
-    return final
+    fs.move(tmp, f"{base}/{name}")
+    return f"{folder.rstrip('/')}/{name}"

@@ -9,7 +9,8 @@ one group always fits a worker.
 
 from __future__ import annotations
 
-import re
+import hashlib
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -63,7 +64,12 @@ def sheet_lines(timesheet: DataFrame, calendar: DataFrame, daily_load: DataFrame
 
 
 def _safe(name: str) -> str:
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", name)[:120]
+    """The id with special characters percent-encoded: different ids never share a name.
+
+    File systems allow 255 bytes, so a longer one is cut and ends in a digest of the whole.
+    """
+    encoded = quote(name, safe="")
+    return encoded if len(encoded) <= 180 else f"{encoded[:110]}-{hashlib.sha256(name.encode()).hexdigest()}"
 
 
 def workbook_name(request_id: str, received_at) -> str:

@@ -30,7 +30,7 @@ SHEET_SCHEMA = "file_id long, row_idx int, cells array<struct<kind:string,text:s
 LINE_SCHEMA = ("file_id long, row_idx int, member_pos int, employee string, project_code string, description string, "
                "start_date date, end_date date, daily_hours double, location string")
 REJECT_SCHEMA = "file_id long, row_idx int, project_code string, description string, reason string, message string"
-DAILY_SCHEMA = ("employee string, work_date date, total_hours decimal(18,2), exact_total decimal(28,6), "
+DAILY_SCHEMA = ("employee string, work_date date, total_hours decimal(28,2), exact_total decimal(38,6), "
                 "n_cells long, _deleted boolean")
 
 
@@ -79,12 +79,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files:
     )
     moved = delta.join(old_daily, ["employee", "work_date"], "left").select(
         "employee", "work_date",
-        (F.coalesce("exact_total", F.lit(0)) + F.coalesce("d_hours", F.lit(0))).cast("decimal(28,6)").alias("exact_total"),
+        (F.coalesce("exact_total", F.lit(0)) + F.coalesce("d_hours", F.lit(0))).cast("decimal(38,6)").alias("exact_total"),
         (F.coalesce("n_cells", F.lit(0)) + F.col("d_cells")).cast("long").alias("n_cells"),
         F.col("total_hours").alias("old_total"),
     ).checkpoint()
     update = moved.select(
-        "employee", "work_date", F.col("exact_total").cast("decimal(18,2)").alias("total_hours"), "exact_total", "n_cells",
+        "employee", "work_date", F.col("exact_total").cast("decimal(28,2)").alias("total_hours"), "exact_total", "n_cells",
         (F.col("n_cells") <= 0).alias("_deleted"),
     )
     write_version(update, table_dir(out, DAILY), epoch)
@@ -95,7 +95,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files:
     flips = moved.where(is_over != was_over).select(
         "employee", "work_date",
         F.when(is_over, "raise").otherwise("withdraw").alias("event"),
-        F.when(is_over, F.col("exact_total").cast("decimal(18,2)")).otherwise(F.col("old_total")).alias("total_hours"),
+        F.when(is_over, F.col("exact_total").cast("decimal(28,2)")).otherwise(F.col("old_total")).alias("total_hours"),
     )
     write_version(flips, table_dir(out, ALERTS), epoch)
 
@@ -132,13 +132,13 @@ def current_daily_load(spark: SparkSession, out: str) -> DataFrame:
 
 def alert_events(spark: SparkSession, out: str) -> DataFrame:
     """Every raise and withdrawal, with the epoch that emitted it."""
-    return read_all(spark, table_dir(out, ALERTS), "employee string, work_date date, event string, total_hours decimal(18,2)")
+    return read_all(spark, table_dir(out, ALERTS), "employee string, work_date date, event string, total_hours decimal(28,2)")
 
 
 def open_alerts(spark: SparkSession, out: str) -> DataFrame:
     """Person-days whose latest alert event is a raise, with their current total."""
     events = read_latest(spark, table_dir(out, ALERTS), ["employee", "work_date"],
-                         "employee string, work_date date, event string, total_hours decimal(18,2)")
+                         "employee string, work_date date, event string, total_hours decimal(28,2)")
     raised = events.where(F.col("event") == "raise").select("employee", "work_date")
     return raised.join(current_daily_load(spark, out), ["employee", "work_date"]).select(
         "employee", "work_date", "total_hours"
