@@ -48,7 +48,7 @@ def test_manifest(written):
     assert len(manifest) == 1
     m = manifest[0]
     assert m.n_rows == 8 and m.n_day_columns == 9
-    assert "r_1_x_" in os.path.basename(m.path) and os.path.exists(m.path)
+    assert "r%2F1%20%5Bx%5D" in os.path.basename(m.path) and os.path.exists(m.path)
 
 
 def test_styles_and_merges(written):
