@@ -223,10 +223,12 @@ def distinct_texts(docs: DataFrame, id_col: str, text_col: str, trie_bytes: int
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``text_key``."""
     groups = distinct_texts(docs, id_col, text_col)
-    joined = with_digests(docs, id_col, text_col).join(groups, "text_sha256")
     # Rows that repeat an id within one group: the longest is the document, and one row of it stays.
+    # They are numbered before the join, so that a group of very many copies can be split there.
     repeats = Window.partitionBy("text_sha256", "id").orderBy(F.desc("chars"), "text_key")
-    kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeats) == 1)
+    numbered = with_digests(docs, id_col, text_col).withColumn("repeat", F.row_number().over(repeats))
+    joined = numbered.join(groups, "text_sha256")
+    kept = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
     return joined.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "text_sha256", "text_key")
 
 
