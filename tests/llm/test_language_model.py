@@ -61,3 +61,9 @@ def test_nothing_to_learn_from_and_empty(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert all(r.n_known == 0 and r.score == 0 for r in lm.score_texts(docs, F.lit(False)).collect())
     assert lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_more_documents_than_a_block_can_number(spark):
+    docs = spark.range(70_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 7).alias("text"))
+    found = lm.score_texts(docs, F.lit(True)).agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"), F.min("n_known").alias("known")).first()
+    assert (found.n, found.tokens, found.known) == (70_000, 140_000, 2)

@@ -200,7 +200,7 @@ def score_classes(totals: np.ndarray):
         word = np.concatenate([np.searchsorted(words, own)[place] for own, place in zip(read("words", np.uint64), read("word", np.uint32))])
         keys = [np.concatenate(read(k, np.int64)) for k in ("key1", "key2", "learn")]
         firsts = np.cumsum([0, *(len(r["key1"]) // 8 for r in rows)])
-        doc = np.concatenate([d + first for d, first in zip(read("doc", np.uint16), firsts.tolist())])
+        doc = np.concatenate([d.astype(np.int64) + first for d, first in zip(read("doc", np.uint16), firsts.tolist())])
         times = np.concatenate(read("times", np.uint32)).astype(np.int64)
         where = np.concatenate(read("context", np.uint16)).astype(np.int64)
         for r in rows:
