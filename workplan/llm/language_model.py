@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from workplan.session import checkpoint_dir
 
 CONTEXTS = 1024
-CLASS_TOKENS = 3_000_000
+CLASS_TOKENS = 1_500_000
 TABLES = 8  # most tables that serve one word in one restaurant
 SWEEPS, SAMPLES = 4, 2  # Gibbs sweeps, of which the last ones are averaged
 MOVES = 4  # customers of a word that a sweep seats anew, at most
