@@ -66,7 +66,7 @@ class Restaurants:
         self.number = int(restaurant.max(initial=0)) + 1
         self.seated = np.bincount(restaurant, customers, self.number)
         self.several = np.flatnonzero(customers > 1)  # the others have one table whatever happens
-        self.sizes = np.zeros((len(self.several), TABLES), np.int64)
+        self.sizes = np.zeros((len(self.several), TABLES), np.int32)
         self.sizes[:, 0] = customers[self.several]
 
     def tables(self) -> np.ndarray:
@@ -81,19 +81,23 @@ class Restaurants:
             rows = np.flatnonzero(self.customers[self.several] > move + 1)
             if not len(rows):
                 return
-            pairs, sizes = self.several[rows], self.sizes[rows]
             opened = np.bincount(self.restaurant, self.tables(), self.number)
-            at = np.arange(len(rows))
-            leaves = (np.cumsum(sizes, axis=1) > (self.rng.random(len(rows)) * self.customers[pairs])[:, None]).argmax(1)
-            sizes[at, leaves] -= 1
-            weights = np.where(sizes > 0, sizes - self.discount, 0.0)
-            free = (sizes == 0).argmax(1)
-            new = (STRENGTH + self.discount * opened[self.restaurant[pairs]]) * base[pairs]
-            weights[at, free] += np.where(sizes[at, free] == 0, new, 0.0)
-            total = np.cumsum(weights, axis=1)
-            chosen = (total > (self.rng.random(len(rows)) * total[:, -1])[:, None]).argmax(1)
-            sizes[at, chosen] += 1
-            self.sizes[rows] = sizes
+            for k in range(0, len(rows), 50_000):  # bounds the memory of a move
+                self.move(rows[k:k + 50_000], opened, base)
+
+    def move(self, rows: np.ndarray, opened: np.ndarray, base: np.ndarray) -> None:
+        """One random customer of each of these pairs leaves its table and is seated again."""
+        pairs, sizes, at = self.several[rows], self.sizes[rows], np.arange(len(rows))
+        leaves = (np.cumsum(sizes, axis=1) > (self.rng.random(len(rows)) * self.customers[pairs])[:, None]).argmax(1)
+        sizes[at, leaves] -= 1
+        weights = np.where(sizes > 0, sizes - self.discount, 0.0)
+        free = (sizes == 0).argmax(1)
+        new = (STRENGTH + self.discount * opened[self.restaurant[pairs]]) * base[pairs]
+        weights[at, free] += np.where(sizes[at, free] == 0, new, 0.0)
+        total = np.cumsum(weights, axis=1)
+        chosen = (total > (self.rng.random(len(rows)) * total[:, -1])[:, None]).argmax(1)
+        sizes[at, chosen] += 1
+        self.sizes[rows] = sizes
 
     def predict(self, base: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's own share, and by restaurant what is left for the base."""
@@ -161,16 +165,18 @@ def deal(classes: int):
                 order = np.argsort(of, kind="stable")
                 packed, times = packed[order], times[order]
                 ends = np.searchsorted(of[order], np.arange(classes + 1))
-                keys = [np.asarray(part.column(c)).tobytes() for c in range(3)]
-                for c in range(classes):
-                    if ends[c] < ends[c + 1]:
-                        yield row(c, keys, word, packed[ends[c]:ends[c + 1]], times[ends[c]:ends[c + 1]])
-
-    def row(c: int, keys: list[bytes], word: np.ndarray, packed: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+                keys = [np.asarray(part.column(c)) for c in range(3)]
+                found = [row(c, keys, word, packed[ends[c]:ends[c + 1]], times[ends[c]:ends[c + 1]])
+                         for c in np.flatnonzero(np.diff(ends)).tolist()]
+                types = [pa.int64()] + [pa.binary()] * (len(DEALT) - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names=DEALT)
+
+    def row(c: int, keys: list[np.ndarray], word: np.ndarray, packed: np.ndarray, times: np.ndarray) -> tuple:
+        """The tokens of one class, with only those words and documents that have some."""
         number, place = np.unique(packed // (1000 * CONTEXTS), return_inverse=True)
-        columns = [*keys, word[number].tobytes(), place.astype(np.uint32).tobytes(), (packed // 1000 % CONTEXTS).astype(np.uint16).tobytes(),
-                   (packed % 1000).astype(np.uint16).tobytes(), times.astype(np.uint32).tobytes()]
-        return pa.RecordBatch.from_arrays([pa.array([c])] + [pa.array([x], pa.binary()) for x in columns], names=DEALT)
+        docs, doc = np.unique(packed % 1000, return_inverse=True)
+        return (c, *(k[docs].tobytes() for k in keys), word[number].tobytes(), place.astype(np.uint32).tobytes(),
+                (packed // 1000 % CONTEXTS).astype(np.uint16).tobytes(), doc.astype(np.uint16).tobytes(), times.astype(np.uint32).tobytes())
 
     return run
 
@@ -185,7 +191,8 @@ def score_classes(totals: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
         for batch in batches:
-            for r in batch.to_pylist():
+            for k in range(batch.num_rows):
+                r = batch.slice(k, 1).to_pylist()[0]
                 if held and r["class"] != now:
                     yield from score(now, held)
                     held = []
@@ -197,30 +204,32 @@ def score_classes(totals: np.ndarray):
     def score(number: int, rows: list[dict]) -> Iterator[pa.RecordBatch]:
         read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
         words = np.unique(np.concatenate(read("words", np.uint64)))
-        word = np.concatenate([np.searchsorted(words, own)[place] for own, place in zip(read("words", np.uint64), read("word", np.uint32))])
+        # Each entry is a (word, context) pair in a document. Arrays of entries set the memory of the task.
+        codes = np.concatenate([
+            np.searchsorted(words, own)[place] * CONTEXTS + where
+            for own, place, where in zip(read("words", np.uint64), read("word", np.uint32), read("context", np.uint16))])
+        pairs, pair = np.unique(codes, return_inverse=True)
+        del codes
         keys = [np.concatenate(read(k, np.int64)) for k in ("key1", "key2", "learn")]
         firsts = np.cumsum([0, *(len(r["key1"]) // 8 for r in rows)])
         doc = np.concatenate([d.astype(np.int64) + first for d, first in zip(read("doc", np.uint16), firsts.tolist())])
-        times = np.concatenate(read("times", np.uint32)).astype(np.int64)
-        where = np.concatenate(read("context", np.uint16)).astype(np.int64)
+        times = np.concatenate(read("times", np.uint32))
         for r in rows:
             r.clear()
-        pairs, pair = np.unique(word * CONTEXTS + where, return_inverse=True)
-        learnt = times * keys[2][doc]
-        seen = np.bincount(pair, learnt, len(pairs)).astype(np.int64)
-        count = np.bincount(word, learnt, len(words))
-        in_class = np.bincount(pairs % CONTEXTS, seen, CONTEXTS)
+        word, where = pairs // CONTEXTS, pairs % CONTEXTS
+        seen = np.bincount(pair, times * keys[2][doc], len(pairs)).astype(np.int64)
+        count = np.bincount(word, seen, len(words))
+        in_class = np.bincount(where, seen, CONTEXTS)
         # P(class | context): the context's own share, smoothed by the share of the class.
         share = (in_class.sum() + 1) / (totals.sum() + 1)
         of_class = (in_class + STRENGTH * share) / (totals + STRENGTH)
-        chance = class_probabilities(pairs // CONTEXTS, pairs % CONTEXTS, seen, len(words), number)
-        log_chance = np.log10(chance * of_class[pairs % CONTEXTS])
+        log_chance = np.log10(class_probabilities(word, where, seen, len(words), number) * of_class[where])
         n = len(keys[0])
-        sums = [np.bincount(doc, times * x, n) for x in (1, count[word] > 0, words[word] == np.uint64(END), np.log10(count + 1)[word], log_chance[pair])]
-        here = np.flatnonzero(sums[0])
-        columns = [keys[0][here], keys[1][here], *(s[here].astype(np.int64) for s in sums[:3]), sums[3][here], sums[4][here]]
+        of_pair = (np.ones(len(pairs)), count[word] > 0, words[word] == np.uint64(END), np.log10(count + 1)[word], log_chance)
+        sums = [np.bincount(doc, times * x[pair], n) for x in of_pair]
+        columns = [keys[0], keys[1], *(s.astype(np.int64) for s in sums[:3]), *sums[3:]]
         names = [x.split()[0] for x in SCORED.split(", ")]
-        for k in range(0, len(here), 100_000):
+        for k in range(0, n, 100_000):
             part = [pa.array(c[k:k + 100_000]) for c in columns]
             yield pa.RecordBatch.from_arrays([*part, pa.nulls(len(part[0]), pa.int64())], names=names)
         last = [None, None, 0, 0, 0, 0.0, 0.0, int(np.count_nonzero(count))]
