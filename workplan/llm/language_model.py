@@ -31,18 +31,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from workplan.session import checkpoint_dir
 
 CONTEXTS = 1024
 CLASS_TOKENS = 1_500_000
+BLOCK = 4000  # documents that are cut into tokens together
 TABLES = 8  # most tables that serve one word in one restaurant
 SWEEPS, SAMPLES = 4, 2  # Gibbs sweeps, of which the last ones are averaged
 MOVES = 4  # customers of a word that a sweep seats anew, at most
 STRENGTH = 1.0
-END = xxhash.xxh64_intdigest(b"\n")
+END = xxhash.xxh64_intdigest(b"\n")  # no word has a line break
 
 
 def hashes(text: str | None) -> np.ndarray:
@@ -148,96 +151,137 @@ def context_totals(texts: DataFrame) -> np.ndarray:
 
 
 def deal(classes: int):
-    """Cuts documents into tokens and packs those of each class into one row per block of documents."""
+    """Cuts blocks of documents into tokens: one row with the ids of a block, and one for each class that has some.
+
+    The tokens of a class are packed word by word: each word has pairs with
+    contexts, and each pair has entries, the documents in which it stands.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                part = batch.slice(k, 1000)
-                tokens = [hashes(t.as_py()) for t in part.column(3)]
-                token = np.concatenate(tokens)
-                where = np.concatenate([context(t) for t in tokens]).astype(np.int64)
-                doc = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
-                word, number = np.unique(token, return_inverse=True)
-                packed, times = np.unique((number * CONTEXTS + where) * 1000 + doc, return_counts=True)
-                group = (word % np.uint64(classes)).astype(np.int64)
-                of = group[packed // (1000 * CONTEXTS)]
-                order = np.argsort(of, kind="stable")
-                packed, times = packed[order], times[order]
-                ends = np.searchsorted(of[order], np.arange(classes + 1))
-                keys = [np.asarray(part.column(c)) for c in range(3)]
-                found = [row(c, keys, word, packed[ends[c]:ends[c + 1]], times[ends[c]:ends[c + 1]])
-                         for c in np.flatnonzero(np.diff(ends)).tolist()]
-                types = [pa.int64()] + [pa.binary()] * (len(DEALT) - 1)
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), types)], names=DEALT)
-
-    def row(c: int, keys: list[np.ndarray], word: np.ndarray, packed: np.ndarray, times: np.ndarray) -> tuple:
-        """The tokens of one class, with only those words and documents that have some."""
-        number, place = np.unique(packed // (1000 * CONTEXTS), return_inverse=True)
-        docs, doc = np.unique(packed % 1000, return_inverse=True)
-        return (c, *(k[docs].tobytes() for k in keys), word[number].tobytes(), place.astype(np.uint32).tobytes(),
-                (packed // 1000 % CONTEXTS).astype(np.uint16).tobytes(), doc.astype(np.uint16).tobytes(), times.astype(np.uint32).tobytes())
+            for k in range(0, batch.num_rows, BLOCK):
+                yield cut(batch.slice(k, BLOCK), block)
+                block += 1
+
+    def cut(part: pa.RecordBatch, block: int) -> pa.RecordBatch:
+        tokens = [hashes(t.as_py()) for t in part.column(2)]
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        where = np.concatenate([context(t) for t in tokens]).astype(np.int64)
+        # A document is twice its number in the block, and one more if the model learns from it.
+        doc = np.repeat(2 * np.arange(len(tokens)) + part.column(1).to_numpy(zero_copy_only=False), sizes)
+        word, number = np.unique(np.concatenate(tokens), return_inverse=True)
+        group = (word % np.uint64(classes)).astype(np.int64)
+        order = np.argsort(group, kind="stable")  # the words of a class stand together
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        entries, times = np.unique((place[number] * CONTEXTS + where) * (2 * BLOCK) + doc, return_counts=True)
+        starts = np.flatnonzero(np.diff(entries // (2 * BLOCK), prepend=-1))
+        pairs, starts = entries[starts] // (2 * BLOCK), np.append(starts, len(entries))
+        word_ends = np.searchsorted(group[order], np.arange(classes + 1))
+        pair_ends = np.searchsorted(pairs // CONTEXTS, word_ends)
+        rows = [(block % classes, block, part.column(0).to_pylist(), sizes.astype(np.uint32).tobytes(), *[None] * 6)]
+        for c in np.flatnonzero(np.diff(word_ends)).tolist():
+            words, of_class = slice(*word_ends[c:c + 2]), slice(*pair_ends[c:c + 2])
+            here = slice(starts[of_class.start], starts[of_class.stop])
+            per_word = np.bincount(pairs[of_class] // CONTEXTS - words.start)
+            rows.append((c, block, None, None, word[order[words]].tobytes(), per_word.astype(np.uint16).tobytes(),
+                         (pairs[of_class] % CONTEXTS).astype(np.uint16).tobytes(),
+                         np.diff(starts[of_class.start:of_class.stop + 1]).astype(np.uint16).tobytes(),
+                         (entries[here] % (2 * BLOCK)).astype(np.uint16).tobytes(), times[here].astype(np.uint32).tobytes()))
+        types = [pa.int64(), pa.int64(), pa.list_(part.column(0).type), *[pa.binary()] * 7]
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=DEALT)
 
     return run
 
 
-DEALT = ["class", "key1", "key2", "learn", "words", "word", "context", "doc", "times"]
-SCORED = "key1 long, key2 long, tokens long, known long, copies long, log_counts double, score double, distinct_words long"
+DEALT = ["class", "block", "ids", "tokens", "words", "pairs", "context", "entries", "doc", "times"]
+SCORED = ["class", "block", "ids", "tokens", "doc", "unknown", "log_counts", "score", "distinct_words"]
 
 
-def score_classes(totals: np.ndarray):
-    """Learns each class and scores its tokens; a row per document and class, and one for the class."""
+def score_classes(totals: np.ndarray, id_type: pa.DataType):
+    """Learns each class and scores its tokens: a row per block and class with sums by document."""
+    types = [pa.int64(), pa.int64(), pa.list_(id_type), *[pa.binary()] * 5, pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, now = [], None
         for batch in batches:
             for k in range(batch.num_rows):
                 r = batch.slice(k, 1).to_pylist()[0]
+                if r["ids"] is not None:
+                    yield packed([(-1, r["block"], r["ids"], r["tokens"], *[None] * 4, 0)])
+                    continue
                 if held and r["class"] != now:
-                    yield from score(now, held)
+                    yield score(now, held)
                     held = []
                 now = r["class"]
                 held.append(r)
         if held:
-            yield from score(now, held)
+            yield score(now, held)
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=SCORED)
 
-    def score(number: int, rows: list[dict]) -> Iterator[pa.RecordBatch]:
+    def score(number: int, rows: list[dict]) -> pa.RecordBatch:
         read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
-        words = np.unique(np.concatenate(read("words", np.uint64)))
-        # Each entry is a (word, context) pair in a document. Arrays of entries set the memory of the task.
-        codes = np.concatenate([
-            np.searchsorted(words, own)[place] * CONTEXTS + where
-            for own, place, where in zip(read("words", np.uint64), read("word", np.uint32), read("context", np.uint16))])
-        pairs, pair = np.unique(codes, return_inverse=True)
-        del codes
-        keys = [np.concatenate(read(k, np.int64)) for k in ("key1", "key2", "learn")]
-        firsts = np.cumsum([0, *(len(r["key1"]) // 8 for r in rows)])
-        doc = np.concatenate([d.astype(np.int64) + first for d, first in zip(read("doc", np.uint16), firsts.tolist())])
-        times = np.concatenate(read("times", np.uint32))
+        own = read("words", np.uint64)
+        words = np.unique(np.concatenate(own))
+        word = np.concatenate([np.repeat(np.searchsorted(words, w), n) for w, n in zip(own, read("pairs", np.uint16))])
+        pairs, pair = np.unique(word * CONTEXTS + np.concatenate(read("context", np.uint16)), return_inverse=True)
+        # Arrays of entries set the memory of the task.
+        pair = np.repeat(pair.astype(np.int32), np.concatenate(read("entries", np.uint16)))
+        doc, times = np.concatenate(read("doc", np.uint16)), np.concatenate(read("times", np.uint32))
+        blocks = [(r["block"], len(r["doc"]) // 2) for r in rows]
         for r in rows:
             r.clear()
         word, where = pairs // CONTEXTS, pairs % CONTEXTS
-        seen = np.bincount(pair, times * keys[2][doc], len(pairs)).astype(np.int64)
+        seen = np.bincount(pair, times * (doc & 1), len(pairs)).astype(np.int64)
         count = np.bincount(word, seen, len(words))
         in_class = np.bincount(where, seen, CONTEXTS)
         # P(class | context): the context's own share, smoothed by the share of the class.
         share = (in_class.sum() + 1) / (totals.sum() + 1)
         of_class = (in_class + STRENGTH * share) / (totals + STRENGTH)
         log_chance = np.log10(class_probabilities(word, where, seen, len(words), number) * of_class[where])
-        n = len(keys[0])
-        of_pair = (np.ones(len(pairs)), count[word] > 0, words[word] == np.uint64(END), np.log10(count + 1)[word], log_chance)
-        sums = [np.bincount(doc, times * x[pair], n) for x in of_pair]
-        columns = [keys[0], keys[1], *(s.astype(np.int64) for s in sums[:3]), *sums[3:]]
-        names = [x.split()[0] for x in SCORED.split(", ")]
-        for k in range(0, n, 100_000):
-            part = [pa.array(c[k:k + 100_000]) for c in columns]
-            yield pa.RecordBatch.from_arrays([*part, pa.nulls(len(part[0]), pa.int64())], names=names)
-        last = [None, None, 0, 0, 0, 0.0, 0.0, int(np.count_nonzero(count))]
-        yield pa.RecordBatch.from_arrays([pa.array([x], pa.float64() if isinstance(x, float) else pa.int64()) for x in last], names=names)
+        unknown, log_counts = (count == 0)[word], np.log10(count + 1)[word]
+        out, start, distinct = [], 0, int(np.count_nonzero(count))
+        for block, size in blocks:
+            d, t, p = (x[start:start + size] for x in (doc >> 1, times, pair))
+            here = np.flatnonzero(np.bincount(d))
+            sums = [np.bincount(d, t * x[p])[here].astype(kind).tobytes()
+                    for x, kind in ((unknown, np.uint32), (log_counts, np.float64), (log_chance, np.float32))]
+            out.append((number, block, None, None, here.astype(np.uint16).tobytes(), *sums, distinct))
+            start, distinct = start + size, 0  # the first row alone has the words of the class
+        return packed(out)
 
     return run
 
 
+def add_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the classes of each block; a row per document."""
+    ids, sums, distinct = None, [], 0
+
+    def documents() -> pa.RecordBatch:
+        words = np.zeros(len(ids), np.int64)
+        words[0] = distinct
+        return pa.RecordBatch.from_arrays([ids, *map(pa.array, sums), pa.array(words)],
+                                          names=["id", "tokens", "unknown", "log_counts", "score", "distinct_words"])
+
+    for batch in batches:
+        for k in range(batch.num_rows):
+            _, _, names, tokens, doc, *found, words = (c[k] for c in batch.columns)
+            if names.is_valid:
+                if ids is not None:
+                    yield documents()
+                ids, distinct = names.values, 0
+                sums = [np.frombuffer(tokens.as_py(), np.uint32).astype(np.int64), np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros(len(ids))]
+                continue
+            doc, distinct = np.frombuffer(doc.as_py(), np.uint16), distinct + words.as_py()
+            for total, x, kind in zip(sums[1:], found, (np.uint32, np.float64, np.float32)):
+                total[doc] += np.frombuffer(x.as_py(), kind)
+    if ids is not None:
+        yield documents()
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", class_tokens: int = CLASS_TOKENS) -> DataFrame:
     """One row per row: id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
 
@@ -245,21 +289,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     them. ``base_score`` is the score under plain word counts plus one.
     """
     checkpoint_dir(docs.sparkSession)
-    keys = [F.xxhash64(id_col, text_col).alias("key1"), F.xxhash64(text_col, id_col, F.lit(1)).alias("key2")]
-    texts = docs.select(*keys, F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
     totals = context_totals(texts)
     classes = int(totals.sum()) // class_tokens + 1
-    dealt = texts.withColumn("learn", F.col("learn").cast("long")).mapInArrow(
-        deal(classes), "class long, " + ", ".join(f"{c} binary" for c in DEALT[1:]))
-    scored = dealt.repartition(classes, "class").sortWithinPartitions("class").mapInArrow(score_classes(totals), SCORED)
-    sums = scored.groupBy("key1", "key2").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "copies", "log_counts", "score", "distinct_words")]).checkpoint()
-    vocabulary = sums.where("key1 is null").first()
-    below = float(np.log10(int(totals.sum()) + (vocabulary.distinct_words if vocabulary else 0) + 1))
-    found = docs.select(F.col(id_col).alias("id"), *keys).join(sums.where("key1 is not null"), ["key1", "key2"])
-    # Rows that repeat id and text were added up together.
-    n_tokens, score = (F.col("tokens") / F.col("copies")).cast("long"), F.col("score") / F.col("copies")
-    return found.select(
-        F.col("id").alias(id_col), n_tokens.alias("n_tokens"), (F.col("known") / F.col("copies")).cast("long").alias("n_known"),
+    id_field = texts.schema["id"]
+    kinds = f"class long, block long, ids array<{id_field.dataType.simpleString()}>, "
+    dealt = texts.mapInArrow(deal(classes), kinds + ", ".join(f"{c} binary" for c in DEALT[3:]))
+    scored = dealt.repartition(classes, "class").sortWithinPartitions("class").mapInArrow(
+        score_classes(totals, to_arrow_type(id_field.dataType)), kinds + ", ".join(f"{c} binary" for c in SCORED[3:-1]) + ", distinct_words long")
+    sums = scored.repartition("block").sortWithinPartitions("block", "class").mapInArrow(
+        add_classes, f"id {id_field.dataType.simpleString()}, tokens long, unknown long, log_counts double, score double, distinct_words long").checkpoint()
+    vocabulary = sums.agg(F.sum("distinct_words").alias("n")).first().n or 0
+    below = float(np.log10(int(totals.sum()) + vocabulary + 1))
+    return sums.select(
+        F.col("id").alias(id_col), F.col("tokens").alias("n_tokens"), (F.col("tokens") - F.col("unknown")).alias("n_known"),
         F.lit(int(totals.sum())).cast("long").alias("train_tokens"),
-        (F.col("log_counts") / F.col("copies") - n_tokens * F.lit(below)).alias("base_score"), score.alias("score"),
-        F.pow(F.lit(10.0), -score / n_tokens).alias("perplexity"))
+        (F.col("log_counts") - F.col("tokens") * F.lit(below)).alias("base_score"), "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("tokens")).alias("perplexity"))
