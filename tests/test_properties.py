@@ -12,7 +12,7 @@ from workplan.operators import plans as P
 from workplan.operators import requests as R
 from workplan.operators import workload as W
 from workplan.plans import append as AP
-from workplan.sinks.workbooks import sheet_lines, write_workbooks
+from workplan.sinks.workbooks import sheet_heads, sheet_lines, write_workbooks
 from workplan.sources.tables import Tables
 from workplan.sources.workbooks import decode_workbooks
 
@@ -41,7 +41,8 @@ def test_appending_to_a_written_summary_equals_merging(spark):
                               frame(spark, "plan_files", plans), sheet)
     ts = first.timesheet()
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    written = write_workbooks(sheet_lines(ts, first.calendar(), first.daily_load(), R.label_runs(ts)), out).collect()[0]
+    heads = sheet_heads(first.requests, first.calendar(), R.label_runs(ts))
+    written = write_workbooks(sheet_lines(ts, first.calendar(), first.daily_load()), heads, out).collect()[0]
     # Read it back as a stored timesheet upload, then append file 1 to it.
     stored = decode_workbooks(spark.createDataFrame([(9, written.path)], "file_id long, path string")).drop("decode_error")
     later = dt.datetime(2025, 4, 2)

@@ -11,7 +11,7 @@ from tests.sheets import frame, plan_file, plan_rows, request, task, date, text
 from workplan.operators import requests as R
 from workplan.operators import summary as S
 from workplan.sinks import xlsx
-from workplan.sinks.workbooks import sheet_lines, write_workbooks
+from workplan.sinks.workbooks import sheet_heads, sheet_lines, write_workbooks
 from workplan.sources.workbooks import decode_workbooks
 
 
@@ -39,7 +39,8 @@ def written(spark):
     rp = R.RequestPipeline(reqs, plan_files, sheet_rows)
     sheet = rp.timesheet()
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    manifest = write_workbooks(sheet_lines(sheet, rp.calendar(), rp.daily_load(), R.label_runs(sheet)), out).collect()
+    heads = sheet_heads(rp.requests, rp.calendar(), R.label_runs(sheet))
+    manifest = write_workbooks(sheet_lines(sheet, rp.calendar(), rp.daily_load()), heads, out).collect()
     return rp, manifest
 
 

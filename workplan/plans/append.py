@@ -19,7 +19,7 @@ from workplan.operators import requests as R
 from workplan.operators import summary as S
 from workplan.operators.plans import expand_days
 from workplan.plans.merge import run_dir
-from workplan.sinks.workbooks import write_workbooks
+from workplan.sinks.workbooks import CLASS_OF_DAY_SQL, LINE_COLUMNS, day_columns, sheet_heads, write_workbooks
 from workplan.sources.tables import Tables
 
 REQUEST = R.REQUEST
@@ -75,7 +75,7 @@ def summary_calendar(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
                          (F.weekday("work_date") >= 5).alias("is_weekend"))
 
 
-def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
+def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, cal: DataFrame, daily: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
     """Lines of the combined timesheet: the summary's rows in their order, then the new lines in sheet order.
 
     Day values of summary rows are taken by date; when a date heads two
@@ -83,9 +83,6 @@ def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, daily: DataFrame,
     totals the job reports. New lines are laid on the calendar like a fresh
     merge.
     """
-    from workplan.sinks.workbooks import CLASS_OF_DAY_SQL
-
-    cal = summary_calendar(rp, ok)
     summaries = rp.resolved.where((F.col("file_idx") == -1) & F.col("found")).join(ok, REQUEST, "left_semi").select(
         *REQUEST, "file_id"
     )
@@ -119,10 +116,6 @@ def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, daily: DataFrame,
     both = old.unionByName(new).withColumn(
         "row_no", F.row_number().over(Window.partitionBy(*REQUEST).orderBy("part", "pos")).cast("int")
     )
-    days = cal.groupBy(*REQUEST).agg(
-        F.expr("transform(array_sort(collect_list(struct(column_no, work_date, is_weekend))), c -> c.work_date)").alias("days"),
-        F.expr("transform(array_sort(collect_list(struct(column_no, work_date, is_weekend))), c -> c.is_weekend)").alias("weekend"),
-    )
     totals = daily.groupBy(*REQUEST, "employee").agg(
         F.map_from_entries(F.collect_list(F.struct("work_date", "total_hours"))).alias("totals")
     )
@@ -130,30 +123,26 @@ def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, daily: DataFrame,
         "CASE WHEN part = 0 THEN transform(days, d -> element_at(vals, d)) ELSE transform(days, d -> "
         "CASE WHEN d >= d0 AND d <= d1 THEN CASE WHEN weekday(d) < 5 THEN daily_hours ELSE CAST(0 AS DOUBLE) END END) END"
     )
-    lines = both.join(days, REQUEST).withColumn("hours", F.expr(hours)).join(totals, [*REQUEST, "employee"], "left").withColumn(
+    lines = both.join(day_columns(cal), REQUEST).withColumn("hours", F.expr(hours)).join(totals, [*REQUEST, "employee"], "left").withColumn(
         "classes", F.expr(CLASS_OF_DAY_SQL.format(limit=limit))
     )
-    runs = R.label_runs(lines.select(*REQUEST, "row_no", "employee_no", "employee", "project_code"))
-    merges = runs.groupBy(*REQUEST).agg(F.collect_list(F.struct("column", "first_row", "last_row")).alias("merges"))
-    return lines.join(merges, REQUEST, "left").select(
-        *REQUEST, "row_no", "employee_no", "employee", "project_code", "description", "start_date", "end_date",
-        "hours", "classes", F.expr("transform(days, d -> date_format(d, 'yyyy-MM-dd'))").alias("days"), "weekend", "merges",
-    )
+    return lines.select(*LINE_COLUMNS)
 
 
-def append_summary_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def append_summary_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            requests: DataFrame | None = None) -> DataFrame:
     """Per request with a summary: person-day totals over summary plus new files, flagged when over."""
     t = Tables(spark, data_dir)
-    rp = R.RequestPipeline(t.merge_requests, t.plan_files, t.sheet_rows)
+    rp = R.RequestPipeline(t.merge_requests if requests is None else requests, t.plan_files, t.sheet_rows)
     ok = append_requests(rp).checkpoint()
     result = append_daily_load(append_cells(rp, ok)).checkpoint()
     out = out_dir or run_dir(spark, data_dir, "append_summary_requests")
     result.write.mode("overwrite").parquet(os.path.join(out, "daily_load"))
-    report = R.overwork_report(
-        result.where("overwork").select(*REQUEST, "employee", "work_date", "total_hours"), summary_calendar(rp, ok)
-    )
+    calendar = summary_calendar(rp, ok)
+    report = R.overwork_report(result.where("overwork").select(*REQUEST, "employee", "work_date", "total_hours"), calendar)
     report.write.mode("overwrite").parquet(os.path.join(out, "overwork_report"))
-    write_workbooks(combined_sheet_lines(rp, ok, result), os.path.join(out, "workbooks")).write.mode(
-        "overwrite"
-    ).parquet(os.path.join(out, "workbook_manifest"))
+    lines = combined_sheet_lines(rp, ok, calendar, result).checkpoint()
+    heads = sheet_heads(ok, calendar, R.label_runs(lines))
+    write_workbooks(lines, heads, os.path.join(out, "workbooks")).write.mode("overwrite").parquet(
+        os.path.join(out, "workbook_manifest"))
     return result

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from workplan.operators import requests as R
 from workplan.session import output_dir
-from workplan.sinks.workbooks import sheet_lines, write_workbooks
+from workplan.sinks.workbooks import sheet_heads, sheet_lines, write_workbooks
 from workplan.sources.tables import Tables
 
 REQUEST = R.REQUEST
@@ -57,9 +57,11 @@ def report_documents(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
     return ok.join(docs, REQUEST, "left").select(*REQUEST, F.coalesce("report", F.lit("[]")).alias("report"))
 
 
-def workbook_lines(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
+def write_request_workbooks(rp: R.RequestPipeline, ok: DataFrame, out_dir: str) -> DataFrame:
+    """A workbook for every request in ``ok``, also for those without lines."""
     sheet = rp.timesheet().join(ok, REQUEST, "left_semi")
-    return sheet_lines(sheet, rp.calendar(), rp.daily_load(), R.label_runs(sheet))
+    lines = sheet_lines(sheet, rp.calendar(), rp.daily_load())
+    return write_workbooks(lines, sheet_heads(ok, rp.calendar(), R.label_runs(sheet)), out_dir)
 
 
 def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -68,10 +70,11 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return output_dir(spark, job, digest)
 
 
-def merge_plan_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every merge request without a summary file and write its outputs."""
+def merge_plan_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        requests: DataFrame | None = None) -> DataFrame:
+    """Run every merge request without a summary file, of ``requests`` if given, and write its outputs."""
     t = Tables(spark, data_dir)
-    rp = R.RequestPipeline(t.merge_requests, t.plan_files, t.sheet_rows)
+    rp = R.RequestPipeline(t.merge_requests if requests is None else requests, t.plan_files, t.sheet_rows)
     out = out_dir or run_dir(spark, data_dir, "merge_plan_requests")
     result = outcomes(rp).checkpoint()
     ok = result.where(F.col("status") == "ok").select(*REQUEST)
@@ -80,7 +83,7 @@ def merge_plan_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     rp.cells().join(ok, REQUEST, "left_semi").write.mode("overwrite").parquet(os.path.join(out, "cells"))
     report_documents(rp, ok).write.mode("overwrite").json(os.path.join(out, "reports"))
     rp.errors().join(failed, REQUEST, "left_semi").write.mode("overwrite").parquet(os.path.join(out, "errors"))
-    write_workbooks(workbook_lines(rp, ok), os.path.join(out, "workbooks")).write.mode("overwrite").parquet(
+    write_request_workbooks(rp, ok, os.path.join(out, "workbooks")).write.mode("overwrite").parquet(
         os.path.join(out, "workbook_manifest")
     )
     return result
@@ -103,4 +106,4 @@ def write_timesheet_workbooks(spark: SparkSession, data_dir: str, out_dir: str |
     rp = R.RequestPipeline(t.merge_requests, t.plan_files, t.sheet_rows)
     ok = outcomes(rp).where(F.col("status") == "ok").select(*REQUEST)
     out = out_dir or run_dir(spark, data_dir, "write_timesheet_workbooks")
-    return write_workbooks(workbook_lines(rp, ok), out).checkpoint()
+    return write_request_workbooks(rp, ok, out).checkpoint()

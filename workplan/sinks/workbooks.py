@@ -1,10 +1,10 @@
 """Colour-coded timesheet workbooks, one per merge request.
 
 Lines are laid against the request's calendar with array expressions (hours
-and load class per day column), merged label ranges come from the label runs,
-and each request's rows are rendered by one Python task with
-``applyInPandas``. A request's sheet is bounded by the sheet size limit, so
-one group always fits a worker.
+and load class per day column). The calendar and the merged label ranges are
+sent once per workbook, beside its lines. A request without lines gets a
+workbook with the header row only. One with more lines than a sheet can hold
+gets several workbooks, so that one group always fits a worker.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from workplan.operators.summary import HEADER_TEXTS
 from workplan.sinks import xlsx
 from workplan.sinks.files import write_atomically
 
+LINES_PER_SHEET = 1_048_575  # below the header row
 RUN_LETTERS = {"employee_no": "A", "employee": "B", "project_code": "C"}
 
 MANIFEST = T.StructType([
@@ -32,6 +33,9 @@ MANIFEST = T.StructType([
     T.StructField("n_day_columns", T.IntegerType()),
 ])
 
+LINE_COLUMNS = [*REQUEST, "row_no", "employee_no", "employee", "project_code", "description", "start_date", "end_date",
+                "hours", "classes"]
+
 CLASS_OF_DAY_SQL = (
     "transform(hours, (h, i) -> CASE WHEN h IS NULL THEN NULL WHEN h > {limit} THEN 'over' "
     "WHEN coalesce(element_at(totals, days[i]) > {limit}, false) THEN 'warning' "
@@ -39,28 +43,32 @@ CLASS_OF_DAY_SQL = (
 )
 
 
-def sheet_lines(timesheet: DataFrame, calendar: DataFrame, daily_load: DataFrame, runs: DataFrame,
-                limit: float = DAILY_LIMIT) -> DataFrame:
-    """Per line: labels, hours and class per day column, plus the request's calendar and merges."""
+def day_columns(calendar: DataFrame) -> DataFrame:
+    """Per request: its days in column order, and which of them are weekend days."""
+    ordered = "transform(array_sort(collect_list(struct(column_no, work_date, is_weekend))), c -> c.{})"
+    return calendar.groupBy(*REQUEST).agg(
+        F.expr(ordered.format("work_date")).alias("days"), F.expr(ordered.format("is_weekend")).alias("weekend"))
+
+
+def sheet_heads(requests: DataFrame, calendar: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per request: day columns and merged label ranges, null where it has none."""
+    merges = runs.groupBy(*REQUEST).agg(F.collect_list(F.struct("column", "first_row", "last_row")).alias("merges"))
+    return requests.select(*REQUEST).join(day_columns(calendar), REQUEST, "left").join(merges, REQUEST, "left").select(
+        *REQUEST, F.expr("transform(days, d -> date_format(d, 'yyyy-MM-dd'))").alias("days"), "weekend", "merges")
+
+
+def sheet_lines(timesheet: DataFrame, calendar: DataFrame, daily_load: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
+    """Per line: labels, and hours and class per day column."""
     pivot = pivot_rows(timesheet, calendar)
-    cal = calendar.groupBy(*REQUEST).agg(
-        F.expr("transform(array_sort(collect_list(struct(column_no, work_date, is_weekend))), c -> c.work_date)").alias("days"),
-        F.expr("transform(array_sort(collect_list(struct(column_no, work_date, is_weekend))), c -> c.is_weekend)").alias("weekend"),
-    )
     totals = daily_load.groupBy(*REQUEST, "employee").agg(
         F.map_from_entries(F.collect_list(F.struct("work_date", "total_hours"))).alias("totals")
     )
-    merges = runs.groupBy(*REQUEST).agg(F.collect_list(F.struct("column", "first_row", "last_row")).alias("merges"))
     lines = (
-        pivot.join(cal, REQUEST)
+        pivot.join(day_columns(calendar), REQUEST)
         .join(totals, [*REQUEST, "employee"], "left")
         .withColumn("classes", F.expr(CLASS_OF_DAY_SQL.format(limit=limit)))
-        .join(merges, REQUEST, "left")
-    )
-    return lines.select(
-        *REQUEST, "row_no", "employee_no", "employee", "project_code", "description", "start_date", "end_date",
-        "hours", "classes", F.expr("transform(days, d -> date_format(d, 'yyyy-MM-dd'))").alias("days"), "weekend", "merges",
     )
+    return lines.select(*LINE_COLUMNS)
 
 
 def _safe(name: str) -> str:
@@ -72,10 +80,10 @@ def _safe(name: str) -> str:
     return encoded if len(encoded) <= 180 else f"{encoded[:110]}-{hashlib.sha256(name.encode()).hexdigest()}"
 
 
-def workbook_name(request_id: str, received_at) -> str:
-    """Deterministic per request, so a rerun replaces the same file."""
+def workbook_name(request_id: str, received_at, part: int = 0) -> str:
+    """Deterministic per request, so a rerun replaces the same file; further parts are numbered from 2."""
     stamp = pd.Timestamp(received_at).strftime("%Y%m%d_%H%M%S_%f")
-    return f"timesheet_{_safe(request_id)}_{stamp}.xlsx"
+    return f"timesheet_{_safe(request_id)}_{stamp}{f'_{part + 1}' if part else ''}.xlsx"
 
 
 def _ordinal(v):
@@ -88,27 +96,24 @@ def _ordinal(v):
         return v
 
 
-def render(pdf: pd.DataFrame) -> bytes:
-    """One request's sheet: header row, then lines in ``row_no`` order."""
-    pdf = pdf.sort_values("row_no")
-    first = pdf.iloc[0]
-    days = list(first["days"])
-    weekend = list(first["weekend"])
+def render(lines: pd.DataFrame, head: pd.Series, skipped: int = 0) -> bytes:
+    """One sheet: header row, then lines in ``row_no`` order; ``skipped`` lines stand in earlier workbooks."""
+    lines = lines.sort_values("row_no")
+    days, weekend, runs = ([] if head[c] is None else list(head[c]) for c in ("days", "weekend", "merges"))
     header = list(HEADER_TEXTS) + days
     header_styles = [xlsx.STYLE_HEADER] * len(HEADER_TEXTS) + [
         xlsx.STYLE_WEEKEND_HEADER if w else xlsx.STYLE_HEADER for w in weekend
     ]
     hidden = set()
     merges = []
-    runs = first["merges"]
-    if runs is not None:
-        for run in runs:
-            letter = RUN_LETTERS[run["column"]]
-            merges.append(f"{letter}{run['first_row']}:{letter}{run['last_row']}")
-            col = "ABC".index(letter)
-            hidden.update((r, col) for r in range(run["first_row"] + 1, run["last_row"] + 1))
+    for run in runs:
+        letter = RUN_LETTERS[run["column"]]
+        top, bottom = max(run["first_row"] - skipped, 2), min(run["last_row"] - skipped, len(lines) + 1)
+        if top < bottom:
+            merges.append(f"{letter}{top}:{letter}{bottom}")
+            hidden.update((r, "ABC".index(letter)) for r in range(top + 1, bottom + 1))
     rows, styles = [header], [header_styles]
-    for sheet_row, line in enumerate(pdf.itertuples(index=False), start=2):
+    for sheet_row, line in enumerate(lines.itertuples(index=False), start=2):
         labels = [
             _ordinal(line.employee_no), line.employee, line.project_code,
             line.description, line.start_date, line.end_date,
@@ -121,16 +126,22 @@ def render(pdf: pd.DataFrame) -> bytes:
     return xlsx.write_sheet(rows, styles, merges)
 
 
-def write_workbooks(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write one workbook per request into ``out_dir``; returns where each went."""
+def write_workbooks(lines: DataFrame, heads: DataFrame, out_dir: str, lines_per_sheet: int = LINES_PER_SHEET) -> DataFrame:
+    """Write the workbooks of every request in ``heads`` into ``out_dir``; returns where each went."""
+    parted = lines.withColumn("part", F.floor((F.col("row_no") - 1) / lines_per_sheet).cast("int"))
+    last = parted.groupBy(*REQUEST).agg(F.max("part").alias("last"))
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))).alias("part")
+    heads = heads.join(last, REQUEST, "left").select(*heads.columns, parts)
 
-    def one_request(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        name = workbook_name(first["request_id"], first["received_at"])
-        path = write_atomically(out_dir, name, render(pdf))
+    def one_workbook(lines: pd.DataFrame, heads: pd.DataFrame) -> pd.DataFrame:
+        head = heads.iloc[0]
+        part = int(head["part"])
+        name = workbook_name(head["request_id"], head["received_at"], part)
+        path = write_atomically(out_dir, name, render(lines, head, part * lines_per_sheet))
         return pd.DataFrame({
-            "request_id": [first["request_id"]], "received_at": [first["received_at"]], "path": [path],
-            "n_rows": [len(pdf) + 1], "n_day_columns": [len(first["days"])],
+            "request_id": [head["request_id"]], "received_at": [head["received_at"]], "path": [path],
+            "n_rows": [len(lines) + 1], "n_day_columns": [0 if head["days"] is None else len(head["days"])],
         })
 
-    return lines.groupBy(*REQUEST).applyInPandas(one_request, MANIFEST)
+    keys = [*REQUEST, "part"]
+    return parted.groupBy(*keys).cogroup(heads.groupBy(*keys)).applyInPandas(one_workbook, MANIFEST)

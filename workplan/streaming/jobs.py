@@ -29,7 +29,7 @@ def stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | No
 
 # Version of the on-disk state layout; a new layout starts from a new folder
 # instead of resuming state written in an older one.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def _dirs(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -40,7 +40,7 @@ def _dirs(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
 def run_plan_stream(spark: SparkSession, data_dir: str, job: str, sheet_stream: DataFrame | None = None) -> str:
     out, ckpt = _dirs(spark, data_dir, job)
     stream = sheet_stream if sheet_stream is not None else stream_of(spark, data_dir, "sheet_rows")
-    plans.start(spark, stream, Tables(spark, data_dir).plan_files, out, ckpt).awaitTermination()
+    plans.start(spark, stream, lambda: Tables(spark, data_dir).plan_files, out, ckpt).awaitTermination()
     return out
 
 

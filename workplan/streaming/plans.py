@@ -1,17 +1,21 @@
 """Plan rows streaming in: lines, rejects, daily load and overwork alerts kept current.
 
-Sheet rows arrive in any order and split across micro-batches, so a file's
-project code (M2) and footer are only known once all its rows are in. Each
-micro-batch stages its rows, then rebuilds the lines of every file it
-touched from all staged rows of that file and writes them as the file's new
-version. Daily totals move by the exact decimal difference between a
-touched file's new and previous cells (current upload of each path only),
-with a cell count per person-day so a day left without cells disappears;
-alerts are raised or withdrawn where a person-day crosses the limit.
+Sheet rows arrive in any order and split across micro-batches, also before
+their upload is listed, so each micro-batch stages all its rows. The list of
+uploads is read anew in each batch. Lines are rebuilt, from all staged rows,
+for files that the batch touches and for files listed since the last one. A
+small table remembers which files count towards daily load: a file counts
+while it is the current upload of its path, and a replaced one is taken back.
+Daily totals move by the exact decimal difference between the new and
+previous cells of these files, with a cell count per person-day so a day left
+without cells disappears; alerts are raised or withdrawn where a person-day
+crosses the limit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +27,7 @@ DAILY_LIMIT = 8
 # Staged rows are partitioned by a hash bucket of file_id so that a batch
 # reads back only the buckets of the files it touched.
 FILE_BUCKETS = 256
-STAGED = "staged_rows"
+STAGED, FILES = "staged_rows", "counted_files"
 LINES, REJECTS, DAILY, ALERTS = "lines", "rejects", "daily_load", "alert_events"
 
 SHEET_SCHEMA = "file_id long, row_idx int, cells array<struct<kind:string,text:string,number:double,ts:timestamp_ntz>>"
@@ -34,22 +38,22 @@ DAILY_SCHEMA = ("employee string, work_date date, total_hours decimal(28,2), exa
                 "n_cells long, _deleted boolean")
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files: DataFrame, out: str,
+def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files: DataFrame | Callable[[], DataFrame], out: str,
                   limit: float = DAILY_LIMIT) -> None:
-    uploads = P.uploads_with_prefix(plan_files).select("file_id", "path")
-    rows = batch.join(uploads.select("file_id"), "file_id", "left_semi")
+    plan_files = plan_files() if callable(plan_files) else plan_files
     bucket = F.pmod(F.xxhash64("file_id"), F.lit(FILE_BUCKETS)).cast("int")
-    write_version(rows.select("file_id", "row_idx", "cells").withColumn("_fb", bucket), table_dir(out, STAGED), epoch,
+    write_version(batch.select("file_id", "row_idx", "cells").withColumn("_fb", bucket), table_dir(out, STAGED), epoch,
                   buckets=["_fb"])
-    touched = rows.select("file_id").distinct().checkpoint()
+    uploads = P.uploads_with_prefix(plan_files).select("file_id", "path")
+    moved = _moved_files(spark, batch, epoch, plan_files, out).checkpoint()
     # At most FILE_BUCKETS small integers reach the driver: a bounded list for partition pruning.
-    hit = [r[0] for r in touched.select(bucket.alias("b")).distinct().collect()]
+    hit = [r[0] for r in moved.select(bucket.alias("b")).distinct().collect()]
     if not hit:
         return
-    current = P.current_uploads(plan_files).select("file_id")
+    touched = moved.where("rebuild").select("file_id")
 
-    # The touched files' lines as of the previous epoch, fixed before anything is written.
-    before = _lines_before(spark, out, epoch).join(touched, "file_id", "left_semi").checkpoint()
+    # These files' lines as of the previous epoch, fixed before anything is written.
+    before = _lines_before(spark, out, epoch, hit).join(moved, "file_id").checkpoint()
 
     # Lines of touched files, rebuilt from every staged row of those files.
     staged = read_all(spark, table_dir(out, STAGED), SHEET_SCHEMA + ", _fb int").where(F.col("_fb").isin(hit)).drop(
@@ -62,16 +66,20 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files:
         "file_id", *[F.lit(None).cast(t).alias(c) for c, t in
                      (x.strip().split(" ", 1) for x in LINE_SCHEMA.split(",")[1:])]
     ).withColumn("_deleted", F.lit(True))
-    write_version(lines.withColumn("_deleted", F.lit(False)).unionByName(tomb), table_dir(out, LINES), epoch)
+    write_version(lines.withColumn("_deleted", F.lit(False)).unionByName(tomb).withColumn("_fb", bucket),
+                  table_dir(out, LINES), epoch, buckets=["_fb"])
     write_version(pp.rejects.join(touched, "file_id", "left_semi"), table_dir(out, REJECTS), epoch)
+    write_version(moved.select("file_id", F.col("counts").alias("counted")), table_dir(out, FILES), epoch)
 
-    # Daily totals move by the exact difference between the touched files' new
-    # and old cells (current uploads only), so a batch costs what it touches.
+    # Daily totals move by the exact difference between these files' new and old
+    # cells (current uploads only), so a batch costs what it touches.
     def signed(df: DataFrame, sign: int) -> DataFrame:
-        cells = P.expand_days(df.join(current, "file_id", "left_semi"))
+        cells = P.expand_days(df)
         return cells.select("employee", "work_date", F.expr(exact_hours_sql("hours")).alias("h"), F.lit(sign).alias("s"))
 
-    delta = signed(lines, 1).unionByName(signed(before, -1)).groupBy("employee", "work_date").agg(
+    added = lines.join(moved.where("counts"), "file_id", "left_semi")
+    again = before.where("counts AND NOT rebuild")
+    delta = signed(added, 1).unionByName(signed(again, 1)).unionByName(signed(before.where("counted"), -1)).groupBy("employee", "work_date").agg(
         F.sum(F.col("h") * F.col("s")).alias("d_hours"), F.sum("s").alias("d_cells")
     )
     old_daily = read_latest(spark, table_dir(out, DAILY), ["employee", "work_date"], DAILY_SCHEMA, before_epoch=epoch).join(
@@ -100,16 +108,31 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, plan_files:
     write_version(flips, table_dir(out, ALERTS), epoch)
 
 
-def _lines_before(spark: SparkSession, out: str, epoch: int) -> DataFrame:
+def _moved_files(spark: SparkSession, batch: DataFrame, epoch: int, plan_files: DataFrame, out: str) -> DataFrame:
+    """Files that this batch changes: whether each counted before, counts now, and needs its lines rebuilt."""
+    listed = P.uploads_with_prefix(plan_files).select("file_id", F.lit(True).alias("listed")).distinct()
+    current = P.current_uploads(plan_files).select("file_id", F.lit(True).alias("current")).distinct()
+    earlier = read_latest(spark, table_dir(out, FILES), ["file_id"], "file_id long, counted boolean", before_epoch=epoch)
+    arrived = batch.select("file_id", F.lit(True).alias("arrived")).distinct()
+    files = listed.join(current, "file_id", "left").join(earlier, "file_id", "full").join(arrived, "file_id", "left")
+    yes = lambda name: F.coalesce(F.col(name), F.lit(False))
+    return files.select(
+        "file_id", yes("counted").alias("counted"), yes("current").alias("counts"),
+        (yes("listed") & (yes("arrived") | F.col("counted").isNull())).alias("rebuild"),
+    ).where("rebuild OR counted <> counts")
+
+
+def _lines_before(spark: SparkSession, out: str, epoch: int, buckets: list[int]) -> DataFrame:
     """Current lines as written by epochs before ``epoch`` (a replayed epoch ignores its own output)."""
-    rows = read_all(spark, table_dir(out, LINES), LINE_SCHEMA + ", _deleted boolean").where(F.col("_epoch") < epoch)
+    rows = read_all(spark, table_dir(out, LINES), LINE_SCHEMA + ", _deleted boolean, _fb int").where(
+        F.col("_fb").isin(buckets) & (F.col("_epoch") < epoch))
     newest = rows.groupBy("file_id").agg(F.max("_epoch").alias("_epoch"))
-    return rows.join(newest, ["file_id", "_epoch"], "left_semi").where(~F.col("_deleted")).drop("_epoch", "_deleted")
+    return rows.join(newest, ["file_id", "_epoch"], "left_semi").where(~F.col("_deleted")).drop("_epoch", "_deleted", "_fb")
 
 
-def start(spark: SparkSession, sheet_stream: DataFrame, plan_files: DataFrame, out: str, checkpoint: str,
+def start(spark: SparkSession, sheet_stream: DataFrame, plan_files: DataFrame | Callable[[], DataFrame], out: str, checkpoint: str,
           available_now: bool = True):
-    """Start the landing stream; ``plan_files`` is a static lookup."""
+    """Start the landing stream; ``plan_files`` is a table, or a function that reads it anew for each batch."""
     writer = sheet_stream.writeStream.foreachBatch(
         lambda batch, epoch: process_batch(spark, batch, epoch, plan_files, out)
     ).option("checkpointLocation", checkpoint)
@@ -119,7 +142,7 @@ def start(spark: SparkSession, sheet_stream: DataFrame, plan_files: DataFrame, o
 
 
 def current_lines(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, table_dir(out, LINES), ["file_id"], LINE_SCHEMA + ", _deleted boolean").select(
+    return read_latest(spark, table_dir(out, LINES), ["file_id"], LINE_SCHEMA + ", _deleted boolean, _fb int").select(
         *P.LINE_COLUMNS
     )
 
