@@ -17,6 +17,9 @@ each holds about ``CLASS_TOKENS`` tokens at any size. Before tokens are dealt to
 classes, repeats within a document are added up. A word that alone makes up a
 large share of the corpus still gathers in its class.
 
+Documents are told apart by their place in the input, so the table must give its
+rows in the same order when a lost part is read again, as stored tables do.
+
 Tokens are words (runs of characters other than space, tab and line breaks;
 A-Z count as a-z) and one end per text. Null texts count as empty and have only
 the end. Repeated rows count as often as they occur and get equal scores. With
