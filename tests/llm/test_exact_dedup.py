@@ -53,3 +53,13 @@ def test_trie_spills_subtrees_and_stays_exact():
     assert trie.spilled
     found = list(trie.items())
     assert len(found) == len(plain) and dict(found) == plain
+
+
+def test_trie_spills_texts_with_a_long_common_start():
+    rng = random.Random(2)
+    texts = [b"common start " * 400 + rng.randbytes(500) for _ in range(200)] + [b"common start " * 400, b"common"]
+    trie = PatriciaTrie(limit=10_000)
+    for i, t in enumerate(texts):
+        trie.insert(t, (len(t), i, 1))
+    assert trie.spilled
+    assert dict(trie.items()) == {t: (len(t), i, 1) for i, t in enumerate(texts)}

@@ -65,13 +65,14 @@ class PatriciaTrie:
 
     Beyond ``limit`` the largest subtree below the root goes to a file, and so
     do later texts that start with its byte. ``items`` reads each spilled
-    subtree back into a trie of its own, one byte further down.
+    subtree back into a trie of its own, which starts where its texts part.
     """
 
     def __init__(self, limit: int = TRIE_BYTES, depth: int = 0) -> None:
         self.root, self.limit, self.depth = Node(b""), limit, depth
         self.sizes: dict[int, int] = {}
         self.spilled: dict[int, tempfile.SpooledTemporaryFile] = {}
+        self.shared: dict[int, bytes] = {}  # how all texts of a spilled subtree start
 
     @property
     def size(self) -> int:
@@ -80,7 +81,7 @@ class PatriciaTrie:
     def insert(self, text: bytes, best: tuple) -> None:
         first = text[self.depth] if len(text) > self.depth else -1
         if first in self.spilled:
-            pickle.dump((text, best), self.spilled[first])
+            self.write(first, text, best)
             return
         self.sizes[first] = self.sizes.get(first, 0) + self.add(text, best)
         if self.size > self.limit and len(self.sizes) > 1 or self.sizes[first] > 2 * self.limit:
@@ -106,12 +107,19 @@ class PatriciaTrie:
 
     def spill(self, first: int) -> None:
         """Move one subtree to a file of this task."""
-        file = self.spilled[first] = tempfile.TemporaryFile()
+        self.spilled[first] = tempfile.TemporaryFile()
         below = self.root.children.pop(first)
-        for item in self.walk(below, self.prefix):
-            pickle.dump(item, file)
+        self.shared[first] = self.prefix + below.label
+        for text, best in self.walk(below, self.prefix):
+            self.write(first, text, best)
         del self.sizes[first]
 
+    def write(self, first: int, text: bytes, best: tuple) -> None:
+        shared = self.shared[first]
+        if not text.startswith(shared):
+            self.shared[first] = shared[:shared_prefix(shared, text, 0)]
+        pickle.dump((text, best), self.spilled[first])
+
     prefix = b""
 
     @staticmethod
@@ -130,8 +138,8 @@ class PatriciaTrie:
         self.root = Node(b"")
         for first, file in self.spilled.items():
             file.seek(0)
-            below = PatriciaTrie(self.limit, self.depth + 1)
-            below.prefix = self.prefix + bytes([first])
+            below = PatriciaTrie(self.limit, len(self.shared[first]))
+            below.prefix = self.shared[first]
             while True:
                 try:
                     text, best = pickle.load(file)
