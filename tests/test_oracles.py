@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import diff, duck_connect, duck_rows, spark_rows
 from workplan import jobs
-from workplan.operators import access_sql, plans_sql, requests_sql, summary_sql, workload_sql
+from workplan.operators import access_sql, audits_sql, capacity_sql, plans_sql, requests_sql, summary_sql, workload_sql
 from workplan.plans import merge_sql
 
 CASES = {
@@ -48,6 +48,13 @@ CASES = {
     "request_file_usage": workload_sql.REQUEST_FILE_USAGE_SQL,
     "monthly_utilization": workload_sql.MONTHLY_UTILIZATION_SQL,
     "overwork_by_project": workload_sql.OVERWORK_BY_PROJECT_SQL,
+    "employee_overwork_calendar": capacity_sql.EMPLOYEE_OVERWORK_CALENDAR_SQL,
+    "department_weekly_load": capacity_sql.DEPARTMENT_WEEKLY_LOAD_SQL,
+    "project_capacity_balance": capacity_sql.PROJECT_CAPACITY_BALANCE_SQL,
+    "plan_revision_changes": audits_sql.PLAN_REVISION_CHANGES_SQL,
+    "summary_vs_plan_drift": audits_sql.SUMMARY_VS_PLAN_DRIFT_SQL,
+    "request_merge_latency": audits_sql.REQUEST_MERGE_LATENCY_SQL,
+    "audit_merge_callers": audits_sql.AUDIT_MERGE_CALLERS_SQL,
     "first_user_per_username": access_sql.FIRST_USER_PER_USERNAME_SQL,
     "attach_user_profile": access_sql.ATTACH_USER_PROFILE_SQL,
     "login_session_fields": access_sql.LOGIN_SESSION_FIELDS_SQL,

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from workplan.operators import access as A
 from workplan.operators import assignments as AS
+from workplan.operators import audits as AU
+from workplan.operators import capacity as C
 from workplan.operators import plans as P
 from workplan.operators import requests as R
 from workplan.operators import summary as S
@@ -310,6 +312,50 @@ def approx_frequent_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.frequent_assignees(_current(Tables(spark, data_dir)).lines)
 
 
+def employee_overwork_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned hours of every person on every weekday of the plan span, flagged above the limit."""
+    pp = _current(Tables(spark, data_dir), materialize=True)
+    return C.overwork_calendar(pp.lines, W.employee_daily_load(pp.cells()))
+
+
+def department_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned hours per department and week beside its active headcount."""
+    return C.department_weekly_load(employee_daily_load(spark, data_dir), Tables(spark, data_dir).users)
+
+
+def project_capacity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and week, its people's overload against their free hours."""
+    cells = _current(Tables(spark, data_dir), materialize=True).cells(CELL_KEYS)
+    return C.capacity_balance(cells, W.employee_daily_load(cells))
+
+
+def plan_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each re-upload of a plan changed against the upload it replaced."""
+    t = Tables(spark, data_dir)
+    replaced = AU.replaced_uploads(P.uploads_with_prefix(t.plan_files))
+    compared = replaced.select("file_id").unionAll(replaced.select("prev_file_id"))
+    pp = P.PlanPipeline(t.sheet_rows, compared, materialize=True)
+    return AU.revision_changes(replaced, pp.tasks, pp.cells())
+
+
+def summary_vs_plan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored timesheet cells beside the hours that current plans give for the person and day."""
+    t = Tables(spark, data_dir)
+    stored = S.day_cells(S.filled_labels(t.sheet_rows, _timesheet_files(t)))
+    return AU.stored_against_planned(stored, employee_daily_load(spark, data_dir))
+
+
+def request_merge_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each merge request took to arrive, and which came hours late."""
+    return AU.merge_latency(Tables(spark, data_dir).merge_requests)
+
+
+def audit_merge_callers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge requests sent under another user's name."""
+    t = Tables(spark, data_dir)
+    return AU.merge_callers(t.merge_requests, t.auth_events)
+
+
 def coassignment_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """People grouped into teams connected through shared tasks."""
     return TM.connected_people(_current(Tables(spark, data_dir)).lines)

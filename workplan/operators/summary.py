@@ -75,23 +75,28 @@ DAY_VALUE_SQL = (
 )
 
 
-def unpivot_days(filled: DataFrame) -> DataFrame:
-    """One row per data row and day column that holds a value.
+def day_cells(filled: DataFrame) -> DataFrame:
+    """One row per data row and day column whose cell isn't blank; ``hours`` is null if it holds no number.
 
     Day columns are positions after the six labels whose header is an exact
     ``yyyy-MM-dd`` text naming a real date. A number gives itself, text
-    holding a plain decimal gives that number; anything else gives no row.
+    holding a plain decimal gives that number.
     """
     exploded = filled.select(
         "file_id", "row_idx", "employee", "header_cells", F.posexplode("cells").alias("pos", "c")
-    ).where(F.col("pos") >= N_LABELS)
+    ).where((F.col("pos") >= N_LABELS) & F.expr(f"NOT {blank_sql('c')}"))
     head = "get(header_cells, pos)"
     with_day = exploded.select(
         "file_id", "row_idx", (F.col("pos") + 1).cast("int").alias("col_no"), "employee",
         F.expr(f"CASE WHEN {head}.kind = 'text' THEN {parse_iso_date_sql(head + '.text')} END").alias("work_date"),
         F.expr(DAY_VALUE_SQL).alias("hours"),
     )
-    return with_day.where(F.col("work_date").isNotNull() & F.col("hours").isNotNull())
+    return with_day.where(F.col("work_date").isNotNull())
+
+
+def unpivot_days(filled: DataFrame) -> DataFrame:
+    """The day cells that hold a number."""
+    return day_cells(filled).where(F.col("hours").isNotNull())
 
 
 def header_days(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
