@@ -3,7 +3,7 @@
 import random
 import re
 
-from workplan.llm.personal_data import find_personal_data, find_plain, personal_data
+from workplan.llm.personal_data import DISGUISES, TO_LATIN, find_personal_data, find_plain, may_disguise, personal_data
 
 
 def by_pattern(text):
@@ -38,6 +38,10 @@ def test_disguises():
         "ring plus one five five five two three six eight one nine!": ("phone", "plus one five five five two three six eight one nine"),
         "card ４１１１ １１１１ １１１１ １１１１ ok": ("card", "４１１１ １１１１ １１１１ １１１１"),
         "host one nine two dot one six eight dot one dot two.": ("ip", "one nine two dot one six eight dot one dot two"),
+        "call plus 49 170 1234567": ("phone", "plus 49 170 1234567"),
+        "jane ( at ) example.com": ("email", "jane ( at ) example.com"),
+        "jane@example [ . ] com": ("email", "jane@example [ . ] com"),
+        "ring +49 ſeven nıne 170 12345": ("phone", "+49 ſeven nıne 170 12345"),
         "a\u200bb@ex\u200bample.com": ("email", "a\u200bb@ex\u200bample.com"),
     }
     for text, (kind, source) in cases.items():
@@ -46,6 +50,14 @@ def test_disguises():
         assert find_personal_data(text) == []
 
 
+def test_no_disguise_is_passed_over():
+    rng = random.Random(12)
+    parts = ["at", "AT", "@", ".", "dot", "Dot", "plus", "PLUS", "(", "[", "{", ")", "]", "}", " ", "  ", "\t", "\u00a0", "\n", "7", "Seven", "ſix", "nİne", "a", "com", "-", "\u200b"]
+    for _ in range(50_000):
+        latin = "".join(rng.choices(parts, k=rng.randint(1, 9))).translate(TO_LATIN)
+        assert may_disguise(latin) or not DISGUISES.search(latin), latin
+
+
 def test_plain_finds_stay_and_long_texts_end():
     text = "b@c.de or c (at) d.ef, three 10.0.0.1 " + "9" * 200_000 + " " * 100_000 + "a" * 100_000 + "@"
     found = find_personal_data(text)

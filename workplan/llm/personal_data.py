@@ -33,8 +33,8 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NO_DIGIT = re.compile(r"[^0-9]+")
 
-# Cyrillic and Greek letters that look like Latin ones.
-LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo"))
+# Cyrillic and Greek letters that look like Latin ones, and Latin variants that count as i or s when case is ignored.
+LOOK_ALIKES = dict(zip("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧοıİſ", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXoiIs"))
 # Full-width forms of the printable ASCII characters, and the mathematical digits.
 LOOK_ALIKES |= {chr(0xFEE0 + c): chr(c) for c in range(33, 127)} | {chr(0x1D7CE + k): str(k % 10) for k in range(50)}
 LOOKS_ALIKE = re.compile("[" + "".join(map(re.escape, LOOK_ALIKES)) + "]")
@@ -53,8 +53,9 @@ DISGUISES = re.compile(
     rf"|(?P<hidden>[{HIDDEN}])", re.IGNORECASE)
 OUTPUT = {"at": "@", "dot": ".", "plus": "+", "hidden": ""}
 SPELLED_ALONE = re.compile(rf"\b{SPELLED}")
-# Every other disguise holds one of these, so most texts need no rewriting.
-MARKS = ("dot", "at)", "at]", "at}", "@)", "@]", "@}", "@ ", ".)", ".]", ".}", *HIDDEN)
+# Every other disguise holds one of these or a sign in brackets, so most texts need no rewriting.
+MARKS = ("dot", "plus", *HIDDEN)
+BRACKETED = re.compile(r"[\[({]\s*+(?:at|@|\.)\s*+[\])}]")
 
 
 def luhn(digits: str) -> bool:
@@ -117,15 +118,19 @@ class Rewritten:
         return a[0] + (start - self.at[first]) * a[2], b[0] + end - self.at[last] if b[2] else b[1]
 
 
+def may_disguise(latin: str) -> bool:
+    """Whether ``DISGUISES`` may match; true for every text in which it does."""
+    lower = latin.lower()
+    return any(m in lower for m in MARKS) or bool(BRACKETED.search(lower) or SPELLED_ALONE.search(lower))
+
+
 def find_personal_data(text: str | None) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, plain) by kind, then start; positions count characters, the end excluded."""
     text = text or ""
     plain = find_plain(text)
     latin = text if text.isascii() or not LOOKS_ALIKE.search(text) else text.translate(TO_LATIN)
-    lower = latin.lower()
-    marked = any(m in lower for m in MARKS) or SPELLED_ALONE.search(lower)
     found = [(*x, True) for x in plain]
-    if marked or latin is not text:
+    if latin is not text or may_disguise(latin):
         rewritten = Rewritten(latin)
         taken = {k: [x[1:] for x in plain if x[0] == k] for k in KINDS}
         for kind, start, end in find_plain(rewritten.text):
