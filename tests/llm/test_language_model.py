@@ -67,3 +67,12 @@ def test_more_documents_than_a_block_can_number(spark):
     docs = spark.range(70_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 7).alias("text"))
     found = lm.score_texts(docs, F.lit(True)).agg(F.count("*").alias("n"), F.sum("n_tokens").alias("tokens"), F.min("n_known").alias("known")).first()
     assert (found.n, found.tokens, found.known) == (70_000, 140_000, 2)
+
+
+def test_each_previous_word_is_its_own_context(spark):
+    # Invented texts: 3000 words, each always followed by one of its own.
+    texts = [(i, " ".join(f"a{i} b{i}" for _ in range(5))) for i in range(3000)]
+    docs = spark.createDataFrame([*texts, (3000, "a1 b2 a1 b2 a1 b2 a1 b2 a1 b2")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") < 3000, class_tokens=10_000).collect()}
+    assert sum(score[i] for i in range(3000)) / 3000 > -9, "a word seen only before one other predicts it"
+    assert score[3000] < score[1] - 10

@@ -1,7 +1,7 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor model of the corpus.
 
-The model predicts each word from the one before it. Words fall into classes by
-their hash, and previous words into ``CONTEXTS`` contexts by theirs:
+The model predicts each word from the one before it, its context. Words fall
+into classes by their hash:
 
     P(word | context) = P(class | context) * P(word | context, class)
 
@@ -11,8 +11,10 @@ their parent, whose base is uniform over the words seen and one unseen word.
 Seating is sampled by Gibbs moves, which take customers up and seat them again,
 and the predictive probabilities of several samples are averaged.
 
-A class needs only its own words and the totals of the contexts, so classes
-are sampled and scored side by side. Their number follows the corpus, so that
+A class needs only its own words, so classes are sampled and scored side by
+side. P(class | context) also has the total of the context below the line. As
+the first word of a text follows its end, each token is the context of one
+token, and these totals are the counts of the text's own words. Their number follows the corpus, so that
 each holds about ``CLASS_TOKENS`` tokens at any size. Before tokens are dealt to
 classes, repeats within a document are added up. A word that alone makes up a
 large share of the corpus still gathers in its class.
@@ -41,7 +43,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from workplan.session import checkpoint_dir
 
-CONTEXTS = 1024
 CLASS_TOKENS = 1_500_000
 BLOCK = 4000  # documents that are cut into tokens together
 TABLES = 8  # most tables that serve one word in one restaurant
@@ -57,11 +58,6 @@ def hashes(text: str | None) -> np.ndarray:
     return np.fromiter((*map(xxhash.xxh64_intdigest, words), END), np.uint64, len(words) + 1)
 
 
-def context(tokens: np.ndarray) -> np.ndarray:
-    """The context in which each token stands; the first follows an end."""
-    return (np.concatenate([tokens[-1:], tokens[:-1]]) >> np.uint64(20)) % np.uint64(CONTEXTS)
-
-
 class Restaurants:
     """Customers and tables of (restaurant, word) pairs, all pairs moved at once."""
 
@@ -136,21 +132,14 @@ def class_probabilities(word: np.ndarray, where: np.ndarray, count: np.ndarray,
     return total / SAMPLES
 
 
-def context_totals(texts: DataFrame) -> np.ndarray:
-    """How many learnt tokens stand in each context."""
+def count_tokens(texts: DataFrame) -> int:
+    """How many tokens the model learns from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                total += np.bincount(context(hashes(text.as_py())).astype(np.int64), minlength=CONTEXTS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS)), pa.array(total)], names=["context", "n"])
+        total = sum(len((text.as_py() or "").encode().split()) + 1 for batch in batches for text in batch.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array([total])], names=["n"])
 
-    found = texts.where("learn").select("text").mapInArrow(run, "context long, n long").groupBy("context").agg(F.sum("n").alias("n"))
-    out = np.zeros(CONTEXTS, np.int64)
-    for r in found.collect():
-        out[r.context] = r.n
-    return out
+    return texts.where("learn").select("text").mapInArrow(run, "n long").agg(F.sum("n").alias("n")).first().n or 0
 
 
 def deal(classes: int):
@@ -170,26 +159,27 @@ def deal(classes: int):
     def cut(part: pa.RecordBatch, block: int) -> pa.RecordBatch:
         tokens = [hashes(t.as_py()) for t in part.column(2)]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        where = np.concatenate([context(t) for t in tokens]).astype(np.int64)
         # A document is twice its number in the block, and one more if the model learns from it.
         doc = np.repeat(2 * np.arange(len(tokens)) + part.column(1).to_numpy(zero_copy_only=False), sizes)
         word, number = np.unique(np.concatenate(tokens), return_inverse=True)
+        before, ends = np.roll(number, 1), np.cumsum(sizes)
+        before[ends - sizes] = number[ends - 1]  # the first token follows an end
         group = (word % np.uint64(classes)).astype(np.int64)
         order = np.argsort(group, kind="stable")  # the words of a class stand together
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        entries, times = np.unique((place[number] * CONTEXTS + where) * (2 * BLOCK) + doc, return_counts=True)
+        entries, times = np.unique((place[number] * len(word) + before) * (2 * BLOCK) + doc, return_counts=True)
         starts = np.flatnonzero(np.diff(entries // (2 * BLOCK), prepend=-1))
         pairs, starts = entries[starts] // (2 * BLOCK), np.append(starts, len(entries))
         word_ends = np.searchsorted(group[order], np.arange(classes + 1))
-        pair_ends = np.searchsorted(pairs // CONTEXTS, word_ends)
+        pair_ends = np.searchsorted(pairs // len(word), word_ends)
         rows = [(block % classes, block, part.column(0).to_pylist(), sizes.astype(np.uint32).tobytes(), *[None] * 6)]
         for c in np.flatnonzero(np.diff(word_ends)).tolist():
             words, of_class = slice(*word_ends[c:c + 2]), slice(*pair_ends[c:c + 2])
             here = slice(starts[of_class.start], starts[of_class.stop])
-            per_word = np.bincount(pairs[of_class] // CONTEXTS - words.start)
-            rows.append((c, block, None, None, word[order[words]].tobytes(), per_word.astype(np.uint16).tobytes(),
-                         (pairs[of_class] % CONTEXTS).astype(np.uint16).tobytes(),
+            per_word = np.bincount(pairs[of_class] // len(word) - words.start)
+            rows.append((c, block, None, None, word[order[words]].tobytes(), per_word.astype(np.uint32).tobytes(),
+                         word[pairs[of_class] % len(word)].tobytes(),
                          np.diff(starts[of_class.start:of_class.stop + 1]).astype(np.uint16).tobytes(),
                          (entries[here] % (2 * BLOCK)).astype(np.uint16).tobytes(), times[here].astype(np.uint32).tobytes()))
         types = [pa.int64(), pa.int64(), pa.list_(part.column(0).type), *[pa.binary()] * 7]
@@ -202,7 +192,7 @@ DEALT = ["class", "block", "ids", "tokens", "words", "pairs", "context", "entrie
 SCORED = ["class", "block", "ids", "tokens", "doc", "unknown", "log_counts", "score", "distinct_words"]
 
 
-def score_classes(totals: np.ndarray, id_type: pa.DataType):
+def score_classes(learnt: int, id_type: pa.DataType):
     """Learns each class and scores its tokens: a row per block and class with sums by document."""
     types = [pa.int64(), pa.int64(), pa.list_(id_type), *[pa.binary()] * 5, pa.int64()]
 
@@ -229,22 +219,23 @@ def score_classes(totals: np.ndarray, id_type: pa.DataType):
         read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
         own = read("words", np.uint64)
         words = np.unique(np.concatenate(own))
-        word = np.concatenate([np.repeat(np.searchsorted(words, w), n) for w, n in zip(own, read("pairs", np.uint16))])
-        pairs, pair = np.unique(word * CONTEXTS + np.concatenate(read("context", np.uint16)), return_inverse=True)
+        word = np.concatenate([np.repeat(np.searchsorted(words, w), n) for w, n in zip(own, read("pairs", np.uint32))])
+        contexts, where = np.unique(np.concatenate(read("context", np.uint64)), return_inverse=True)
+        pairs, pair = np.unique(word * len(contexts) + where, return_inverse=True)
         # Arrays of entries set the memory of the task.
         pair = np.repeat(pair.astype(np.int32), np.concatenate(read("entries", np.uint16)))
         doc, times = np.concatenate(read("doc", np.uint16)), np.concatenate(read("times", np.uint32))
         blocks = [(r["block"], len(r["doc"]) // 2) for r in rows]
         for r in rows:
             r.clear()
-        word, where = pairs // CONTEXTS, pairs % CONTEXTS
+        word, where = pairs // len(contexts), pairs % len(contexts)
         seen = np.bincount(pair, times * (doc & 1), len(pairs)).astype(np.int64)
         count = np.bincount(word, seen, len(words))
-        in_class = np.bincount(where, seen, CONTEXTS)
-        # P(class | context): the context's own share, smoothed by the share of the class.
-        share = (in_class.sum() + 1) / (totals.sum() + 1)
-        of_class = (in_class + STRENGTH * share) / (totals + STRENGTH)
-        log_chance = np.log10(class_probabilities(word, where, seen, len(words), number) * of_class[where])
+        in_class = np.bincount(where, seen, len(contexts))
+        # P(class | context) is (in_class + share) / (count of the context + 1), smoothed by the share of the class.
+        # The lower part is taken off per document, in score_texts.
+        share = (in_class.sum() + 1) / (learnt + 1)
+        log_chance = np.log10(class_probabilities(word, where, seen, len(words), number) * (in_class + share)[where])
         unknown, log_counts = (count == 0)[word], np.log10(count + 1)[word]
         out, start, distinct = [], 0, int(np.count_nonzero(count))
         for block, size in blocks:
@@ -293,19 +284,20 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text_col).alias("text"))
-    totals = context_totals(texts)
-    classes = int(totals.sum()) // class_tokens + 1
+    learnt = count_tokens(texts)
+    classes = learnt // class_tokens + 1
     id_field = texts.schema["id"]
     kinds = f"class long, block long, ids array<{id_field.dataType.simpleString()}>, "
     dealt = texts.mapInArrow(deal(classes), kinds + ", ".join(f"{c} binary" for c in DEALT[3:]))
     scored = dealt.repartition(classes, "class").sortWithinPartitions("class").mapInArrow(
-        score_classes(totals, to_arrow_type(id_field.dataType)), kinds + ", ".join(f"{c} binary" for c in SCORED[3:-1]) + ", distinct_words long")
+        score_classes(learnt, to_arrow_type(id_field.dataType)), kinds + ", ".join(f"{c} binary" for c in SCORED[3:-1]) + ", distinct_words long")
     sums = scored.repartition("block").sortWithinPartitions("block", "class").mapInArrow(
         add_classes, f"id {id_field.dataType.simpleString()}, tokens long, unknown long, log_counts double, score double, distinct_words long").checkpoint()
     vocabulary = sums.agg(F.sum("distinct_words").alias("n")).first().n or 0
-    below = float(np.log10(int(totals.sum()) + vocabulary + 1))
+    below = float(np.log10(learnt + vocabulary + 1))
+    score = F.col("score") - F.col("log_counts")  # the contexts of a text are its tokens
     return sums.select(
         F.col("id").alias(id_col), F.col("tokens").alias("n_tokens"), (F.col("tokens") - F.col("unknown")).alias("n_known"),
-        F.lit(int(totals.sum())).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("tokens") * F.lit(below)).alias("base_score"), "score",
-        F.pow(F.lit(10.0), -F.col("score") / F.col("tokens")).alias("perplexity"))
+        F.lit(learnt).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("tokens") * F.lit(below)).alias("base_score"), score.alias("score"),
+        F.pow(F.lit(10.0), -score / F.col("tokens")).alias("perplexity"))
