@@ -76,3 +76,21 @@ def test_each_previous_word_is_its_own_context(spark):
     score = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") < 3000, class_tokens=10_000).collect()}
     assert sum(score[i] for i in range(3000)) / 3000 > -9, "a word seen only before one other predicts it"
     assert score[3000] < score[1] - 10
+
+
+def test_documents_of_a_frequent_word_do_not_gather(spark):
+    docs = spark.range(0, 3000, 1, 1).select("id", F.lit(True).alias("learn"), F.lit("the the").alias("text"))
+    dealt = docs.mapInArrow(lm.deal(1), "class long, block long, ids array<long>, " + ", ".join(f"{c} binary" for c in lm.DEALT[3:]))
+    size = sum((F.coalesce(F.length(c), F.lit(0)) for c in lm.DEALT[3:]), F.lit(0))
+    assert dealt.where("ids is null").agg(F.sum(size)).first()[0] < 200
+
+
+def test_blocks_beyond_memory_add_up(monkeypatch):
+    monkeypatch.setattr(lm, "HELD_PAIRS", 5)
+    monkeypatch.setattr(lm, "HELD_BYTES", 10)
+    held, a = lm.PairCounts(), np.arange(1, 9, dtype=np.uint64)
+    for block in range(20):
+        held.add(block, a.tobytes(), np.ones(8, np.uint32).tobytes(), a[::-1].astype(np.uint32).tobytes(), np.full(8, block, np.uint32).tobytes())
+    keys, word, context, learnt = held.total()
+    assert sorted(word) == sorted(context) == list(a) and set(learnt) == {190} and all(word + context == 9)
+    assert [(b, sorted(k) == list(keys)) for b, _, k in held.read_blocks()] == [(b, True) for b in range(20)]

@@ -15,9 +15,10 @@ A class needs only its own words, so classes are sampled and scored side by
 side. P(class | context) also has the total of the context below the line. As
 the first word of a text follows its end, each token is the context of one
 token, and these totals are the counts of the text's own words. Their number follows the corpus, so that
-each holds about ``CLASS_TOKENS`` tokens at any size. Before tokens are dealt to
-classes, repeats within a document are added up. A word that alone makes up a
-large share of the corpus still gathers in its class.
+each holds about ``CLASS_TOKENS`` tokens at any size. A class is sent sums by
+word and context for each block of documents, and returns their probabilities.
+The documents stay with their block and are scored there, so those of a
+frequent word never meet in one task.
 
 Documents are told apart by their place in the input, so the table must give its
 rows in the same order when a lost part is read again, as stored tables do.
@@ -31,7 +32,9 @@ empty result; other columns are not read and may have any name.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from tempfile import SpooledTemporaryFile
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,8 @@ from workplan.session import checkpoint_dir
 
 CLASS_TOKENS = 1_500_000
 BLOCK = 4000  # documents that are cut into tokens together
+HELD_PAIRS = 4_000_000  # pairs that a class holds before it adds them up
+HELD_BYTES = 1 << 26  # what a class keeps of its blocks in memory; the rest waits in a temporary file
 TABLES = 8  # most tables that serve one word in one restaurant
 SWEEPS, SAMPLES = 4, 2  # Gibbs sweeps, of which the last ones are averaged
 MOVES = 4  # customers of a word that a sweep seats anew, at most
@@ -142,11 +147,16 @@ def count_tokens(texts: DataFrame) -> int:
     return texts.where("learn").select("text").mapInArrow(run, "n long").agg(F.sum("n").alias("n")).first().n or 0
 
 
+DEALT = ["class", "block", "ids", "tokens", "pairs", "entries", "doc", "times", "words", "context", "learnt"]
+SCORED = [*DEALT[:8], "counts", "chance", "distinct_words"]
+
+
 def deal(classes: int):
-    """Cuts blocks of documents into tokens: one row with the ids of a block, and one for each class that has some.
+    """Cuts blocks of documents into tokens: one row with the documents of a block, and one for each class that has some.
 
-    The tokens of a class are packed word by word: each word has pairs with
-    contexts, and each pair has entries, the documents in which it stands.
+    Tokens are packed word by word, the words of a class together: each word has
+    pairs with contexts, and each pair has entries, the documents in which it
+    stands. Only the row of the block has entries; a class has the sum of each pair.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +169,6 @@ def deal(classes: int):
     def cut(part: pa.RecordBatch, block: int) -> pa.RecordBatch:
         tokens = [hashes(t.as_py()) for t in part.column(2)]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        # A document is twice its number in the block, and one more if the model learns from it.
-        doc = np.repeat(2 * np.arange(len(tokens)) + part.column(1).to_numpy(zero_copy_only=False), sizes)
         word, number = np.unique(np.concatenate(tokens), return_inverse=True)
         before, ends = np.roll(number, 1), np.cumsum(sizes)
         before[ends - sizes] = number[ends - 1]  # the first token follows an end
@@ -168,110 +176,138 @@ def deal(classes: int):
         order = np.argsort(group, kind="stable")  # the words of a class stand together
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        entries, times = np.unique((place[number] * len(word) + before) * (2 * BLOCK) + doc, return_counts=True)
-        starts = np.flatnonzero(np.diff(entries // (2 * BLOCK), prepend=-1))
-        pairs, starts = entries[starts] // (2 * BLOCK), np.append(starts, len(entries))
+        entries, times = np.unique((place[number] * len(word) + before) * BLOCK + np.repeat(np.arange(len(tokens)), sizes), return_counts=True)
+        pairs, doc = entries // BLOCK, entries % BLOCK
+        starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+        learnt = np.add.reduceat(times * part.column(1).to_numpy(zero_copy_only=False)[doc], starts).astype(np.uint32)
+        per_pair = np.diff(starts, append=len(entries)).astype(np.uint16)
+        pairs = pairs[starts]
+        per_word = np.bincount(pairs // len(word)).astype(np.uint32)
+        context = (word >> np.uint64(32)).astype(np.uint32)[pairs % len(word)]  # half a hash tells the contexts of one class apart
         word_ends = np.searchsorted(group[order], np.arange(classes + 1))
         pair_ends = np.searchsorted(pairs // len(word), word_ends)
-        rows = [(block % classes, block, part.column(0).to_pylist(), sizes.astype(np.uint32).tobytes(), *[None] * 6)]
+        packed = (x.tobytes() for x in (sizes.astype(np.uint32), per_word, per_pair, doc.astype(np.uint16), times.astype(np.uint32)))
+        rows = [(block % classes, block, part.column(0).to_pylist(), *packed, *[None] * 3)]
         for c in np.flatnonzero(np.diff(word_ends)).tolist():
             words, of_class = slice(*word_ends[c:c + 2]), slice(*pair_ends[c:c + 2])
-            here = slice(starts[of_class.start], starts[of_class.stop])
-            per_word = np.bincount(pairs[of_class] // len(word) - words.start)
-            rows.append((c, block, None, None, word[order[words]].tobytes(), per_word.astype(np.uint32).tobytes(),
-                         word[pairs[of_class] % len(word)].tobytes(),
-                         np.diff(starts[of_class.start:of_class.stop + 1]).astype(np.uint16).tobytes(),
-                         (entries[here] % (2 * BLOCK)).astype(np.uint16).tobytes(), times[here].astype(np.uint32).tobytes()))
-        types = [pa.int64(), pa.int64(), pa.list_(part.column(0).type), *[pa.binary()] * 7]
+            rows.append((c, block, None, None, per_word[words].tobytes(), *[None] * 3,
+                         word[order[words]].tobytes(), context[of_class].tobytes(), learnt[of_class].tobytes()))
+        types = [pa.int64(), pa.int64(), pa.list_(part.column(0).type), *[pa.binary()] * 8]
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=DEALT)
 
     return run
 
 
-DEALT = ["class", "block", "ids", "tokens", "words", "pairs", "context", "entries", "doc", "times"]
-SCORED = ["class", "block", "ids", "tokens", "doc", "unknown", "log_counts", "score", "distinct_words"]
+class PairCounts:
+    """Sums by (word, context) pair over the blocks of a class, and the blocks' own pairs for the way back."""
+
+    def __init__(self) -> None:
+        self.blocks, self.held, self.size = SpooledTemporaryFile(HELD_BYTES), [], 0
+
+    @staticmethod
+    def keys(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """One 64-bit number for each pair of hashes."""
+        return word * np.uint64(0x9E3779B97F4A7C15) + context
+
+    def add(self, block: int, words: bytes, pairs: bytes, context: bytes, learnt: bytes) -> None:
+        own, context = np.frombuffer(words, np.uint64), np.frombuffer(context, np.uint32)
+        word = np.repeat(own, np.frombuffer(pairs, np.uint32))
+        keys = self.keys(word, context)
+        pickle.dump((block, own, keys), self.blocks, pickle.HIGHEST_PROTOCOL)
+        self.held.append((keys, word, context, np.frombuffer(learnt, np.uint32).astype(np.int64)))
+        self.size += len(keys)
+        if self.size > max(HELD_PAIRS, 2 * len(self.held[0][0])):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Key, word, context and count of each pair, by key."""
+        keys, word, context, learnt = map(np.concatenate, zip(*self.held))
+        keys, first, pair = np.unique(keys, return_index=True, return_inverse=True)
+        self.held = [(keys, word[first], context[first], np.bincount(pair, learnt, len(keys)).astype(np.int64))]
+        self.size = len(keys)
+        return self.held[0]
+
+    def read_blocks(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Number, words and pair keys of each block, in the order in which they came."""
+        end = self.blocks.tell()
+        self.blocks.seek(0)
+        while self.blocks.tell() < end:
+            yield pickle.load(self.blocks)
+        self.blocks.close()
 
 
 def score_classes(learnt: int, id_type: pa.DataType):
-    """Learns each class and scores its tokens: a row per block and class with sums by document."""
-    types = [pa.int64(), pa.int64(), pa.list_(id_type), *[pa.binary()] * 5, pa.int64()]
+    """Learns each class: a row per block and class with the counts of its words and the log-probabilities of its pairs."""
+    types = [pa.int64(), pa.int64(), pa.list_(id_type), *[pa.binary()] * 7, pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
+        held, now = None, None
         for batch in batches:
             for k in range(batch.num_rows):
-                r = batch.slice(k, 1).to_pylist()[0]
-                if r["ids"] is not None:
-                    yield packed([(-1, r["block"], r["ids"], r["tokens"], *[None] * 4, 0)])
+                number, block, ids, _, pairs, _, _, _, *own = (c[k] for c in batch.columns)
+                if ids.is_valid:  # the documents of a block pass through, to stand before its classes
+                    kept = [c.slice(k, 1) for c in batch.columns[1:8]]
+                    yield pa.RecordBatch.from_arrays([pa.array([-1]), *kept, *[pa.nulls(1, pa.binary())] * 2, pa.array([0])], names=SCORED)
                     continue
-                if held and r["class"] != now:
-                    yield score(now, held)
-                    held = []
-                now = r["class"]
-                held.append(r)
+                if held and number.as_py() != now:
+                    yield from score(now, held)
+                    held = None
+                now, held = number.as_py(), held or PairCounts()
+                words, context, counts = (x.as_py() for x in own)
+                held.add(block.as_py(), words, pairs.as_py(), context, counts)
         if held:
-            yield score(now, held)
-
-    def packed(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=SCORED)
-
-    def score(number: int, rows: list[dict]) -> pa.RecordBatch:
-        read = lambda name, kind: [np.frombuffer(r[name], kind) for r in rows]
-        own = read("words", np.uint64)
-        words = np.unique(np.concatenate(own))
-        word = np.concatenate([np.repeat(np.searchsorted(words, w), n) for w, n in zip(own, read("pairs", np.uint32))])
-        contexts, where = np.unique(np.concatenate(read("context", np.uint64)), return_inverse=True)
-        pairs, pair = np.unique(word * len(contexts) + where, return_inverse=True)
-        # Arrays of entries set the memory of the task.
-        pair = np.repeat(pair.astype(np.int32), np.concatenate(read("entries", np.uint16)))
-        doc, times = np.concatenate(read("doc", np.uint16)), np.concatenate(read("times", np.uint32))
-        blocks = [(r["block"], len(r["doc"]) // 2) for r in rows]
-        for r in rows:
-            r.clear()
-        word, where = pairs // len(contexts), pairs % len(contexts)
-        seen = np.bincount(pair, times * (doc & 1), len(pairs)).astype(np.int64)
-        count = np.bincount(word, seen, len(words))
-        in_class = np.bincount(where, seen, len(contexts))
+            yield from score(now, held)
+
+    def score(number: int, held: PairCounts) -> Iterator[pa.RecordBatch]:
+        keys, word, context, seen = held.total()
+        words, word = np.unique(word, return_inverse=True)
+        where = np.unique(context, return_inverse=True)[1]
+        count = np.bincount(word, seen, len(words)).astype(np.int64)
+        in_class = np.bincount(where, seen)
         # P(class | context) is (in_class + share) / (count of the context + 1), smoothed by the share of the class.
         # The lower part is taken off per document, in score_texts.
         share = (in_class.sum() + 1) / (learnt + 1)
-        log_chance = np.log10(class_probabilities(word, where, seen, len(words), number) * (in_class + share)[where])
-        unknown, log_counts = (count == 0)[word], np.log10(count + 1)[word]
-        out, start, distinct = [], 0, int(np.count_nonzero(count))
-        for block, size in blocks:
-            d, t, p = (x[start:start + size] for x in (doc >> 1, times, pair))
-            here = np.flatnonzero(np.bincount(d))
-            sums = [np.bincount(d, t * x[p])[here].astype(kind).tobytes()
-                    for x, kind in ((unknown, np.uint32), (log_counts, np.float64), (log_chance, np.float32))]
-            out.append((number, block, None, None, here.astype(np.uint16).tobytes(), *sums, distinct))
-            start, distinct = start + size, 0  # the first row alone has the words of the class
-        return packed(out)
+        chance = np.log10(class_probabilities(word, where, seen, len(words), number) * (in_class + share)[where]).astype(np.float32)
+        out, distinct = [], int(np.count_nonzero(count))
+        for block, own, pairs in held.read_blocks():
+            out.append((number, block, *[None] * 6, count[np.searchsorted(words, own)].tobytes(), chance[np.searchsorted(keys, pairs)].tobytes(), distinct))
+            distinct = 0  # the first row alone has the words of the class
+            if len(out) == 100:
+                yield packed(out)
+                out = []
+        if out:
+            yield packed(out)
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=SCORED)
 
     return run
 
 
 def add_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up the classes of each block; a row per document."""
-    ids, sums, distinct = None, [], 0
+    """Scores the documents of each block by what its classes returned; a row per document."""
+    ids, own, counts, chances, distinct = None, [], [], [], 0
 
     def documents() -> pa.RecordBatch:
+        tokens, per_word, per_pair, doc, times = (np.frombuffer(x.as_py(), t) for x, t in zip(own, (np.uint32, np.uint32, np.uint16, np.uint16, np.uint32)))
+        count, chance = np.repeat(np.concatenate(counts), per_word), np.concatenate(chances)
+        sums = [np.bincount(doc, times * np.repeat(x, per_pair), len(ids)) for x in (count == 0, np.log10(count + 1), chance.astype(np.float64))]
         words = np.zeros(len(ids), np.int64)
         words[0] = distinct
-        return pa.RecordBatch.from_arrays([ids, *map(pa.array, sums), pa.array(words)],
+        return pa.RecordBatch.from_arrays([ids, *map(pa.array, (tokens.astype(np.int64), sums[0].astype(np.int64), *sums[1:], words))],
                                           names=["id", "tokens", "unknown", "log_counts", "score", "distinct_words"])
 
     for batch in batches:
         for k in range(batch.num_rows):
-            _, _, names, tokens, doc, *found, words = (c[k] for c in batch.columns)
+            _, _, names, *packed, count, chance, words = (c[k] for c in batch.columns)
             if names.is_valid:
                 if ids is not None:
                     yield documents()
-                ids, distinct = names.values, 0
-                sums = [np.frombuffer(tokens.as_py(), np.uint32).astype(np.int64), np.zeros(len(ids), np.int64), np.zeros(len(ids)), np.zeros(len(ids))]
+                ids, own, counts, chances, distinct = names.values, packed, [], [], 0
                 continue
-            doc, distinct = np.frombuffer(doc.as_py(), np.uint16), distinct + words.as_py()
-            for total, x, kind in zip(sums[1:], found, (np.uint32, np.float64, np.float32)):
-                total[doc] += np.frombuffer(x.as_py(), kind)
+            counts.append(np.frombuffer(count.as_py(), np.int64))
+            chances.append(np.frombuffer(chance.as_py(), np.float32))
+            distinct += words.as_py()
     if ids is not None:
         yield documents()
 
