@@ -1,11 +1,11 @@
-"""Documents that contain benchmark items, by MinHash containment search.
+"""Documents that contain benchmark items, by containment search with an exact prefix filter.
 
 Texts are compared by their shingles of five words (runs of letters and digits,
 in lower case). A document contains an item if it has at least ``min_share`` of
 the item's distinct shingles, wherever they stand and however long the
 document is.
 
-Items are partitioned by size. An item of n shingles of which m may be missing
+Signatures follow the size of the item. An item of n shingles of which m may be missing
 is searched by its m + 1 smallest shingle hashes: a document that lacks at most
 m shingles has at least one of those, so no containing document is missed.
 These short signatures meet the shingle hashes of all documents in one equality
