@@ -29,6 +29,15 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(300))
 
 
+def test_copies_of_a_text_count_once(spark):
+    rng = random.Random(5)
+    few = [(sentence(rng, "aa", 30), "aa") for _ in range(20)]
+    docs = spark.createDataFrame(few * 100 + [(sentence(rng, "bb", 30), "bb") for _ in range(20)], "text string, lang string")
+    model, once = (language.train(d, sample_docs=20) for d in (docs, docs.distinct()))
+    assert all(model.predict(text)[0] == "aa" for text, _ in few)
+    assert all((a == b).all() for a, b in zip(model.planes, once.planes))
+
+
 def test_long_text_counts_whole(monkeypatch):
     text = sentence(random.Random(1), "aa", 3000)
     whole = sum(len(g) for g in language.grams(text))

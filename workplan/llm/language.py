@@ -10,8 +10,8 @@ and is the score.
 
 Texts that are null or hold no letter are ``und`` with score 0, as is every
 text when nothing was learnt. Ties go to the first language in order of name.
-Rows without text or language teach nothing. Repeated rows count as often as
-they occur, an empty table gives an empty result, and other columns are not
+Rows without text or language teach nothing. Copies of a text teach once per
+language and are all identified, an empty table gives an empty result, and other columns are not
 read and may have any name. Long texts are read in slices, all of them.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-SAMPLE_DOCS = 5000  # labelled documents per language that a model learns from
+SAMPLE_DOCS = 5000  # distinct labelled texts per language that a model learns from
 GRAMS = 20_000  # n-grams kept per language
 SHARE = 0.4  # of an n-gram's highest rate that a language must reach to contain it
 CELL_BITS = 20  # the filter has two to this power cells
@@ -86,16 +86,16 @@ class LanguageFilter:
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS,
           max_grams: int = GRAMS) -> LanguageFilter:
-    """Learn from about ``sample_docs`` documents per language, chosen by a hash of their text.
+    """Learn from about ``sample_docs`` distinct texts per language, chosen by their hash.
 
     The driver receives at most ``max_grams`` n-grams per language.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return LanguageFilter.build({})
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, sample_docs / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
