@@ -89,7 +89,7 @@ def with_proofs(rows: DataFrame, group_col: str, order_col: str, leaf_col: str,
     """
     kept = rows.select(
         F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit("")).alias("tree"),  # null sorts first
-        F.col(order_col).alias("key"), F.col(leaf_col).alias("digest"), F.struct("*").alias("row"))
+        F.col(order_col).alias("key"), F.col(leaf_col).alias("digest"), F.struct("*").alias("row")).checkpoint()  # the rows are read once, though sorting looks at them twice
     leaves = number_rows(kept, ["tree"], ["key", "digest"], "at", "n").withColumn("at", F.col("at") - 1)
     return prove(leaves, fanout).select("row.*", "subroot", "root", "proof")
 
