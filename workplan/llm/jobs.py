@@ -12,6 +12,7 @@ from workplan.llm import (
     language,
     language_model,
     personal_data,
+    repeated_text,
     simhash,
     token_counts,
     warc,
@@ -85,3 +86,11 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     return simhash.near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without text that stands earlier in the corpus."""
+    found = repeated_text.remove_repeated(read(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
