@@ -7,7 +7,7 @@ the string at a position goes if its longest previous factor has ``length`` byte
 One suffix array over a large corpus would need many times its size, so only texts that
 can match are sorted together:
 
-1. Each string of ``length`` bytes has an anchor, the piece of ``ANCHOR`` bytes in it with the smallest hash.
+1. Each string of ``length`` bytes has an anchor, the piece in it with the smallest hash, of ``ANCHOR`` times its length.
    Equal strings have equal anchors. Neighbouring strings mostly share one, so a run of them
    is sent as two hashes, of its anchor and of its whole text.
 2. Runs with an anchor of their own match nothing. Of runs with equal texts all but the first go.
@@ -33,17 +33,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from workplan.llm.rows import text_key
-from workplan.session import checkpoint_dir
+from workplan.session import checkpoint_dir, fresh_dir
 
 LENGTH = 100
-ANCHOR = 0.4  # share of the length
+ANCHOR = 0.3  # share of the length
 SEGMENT = 1 << 18  # strings that are hashed together
 HOT = 20_000  # runs with one anchor that are still sorted together
 SORTED_BYTES = 4_000_000  # text that is sorted at once, if no single anchor has more
 
 BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64, endpoint=True)  # a number for each byte value
 BASE = 0x9E3779B97F4A7C15
-SIGN = np.uint64(1 << 63)
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -107,12 +106,27 @@ def anchored_runs(text: np.ndarray, ends: np.ndarray, length: int, hasher: Hashe
         yield start + a, n, hashes[anchor[start]], hasher.strings(start, start + n + length - 1)
 
 
+def all_strings(text: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the string at each position that has ``length`` bytes after it."""
+    hasher, out = Hasher(SEGMENT + length), []
+    for a in range(0, len(text) - length + 1, SEGMENT):
+        part = text[a:a + SEGMENT + length - 1]
+        hasher.load(part)
+        out.append(hasher.strings(slice(0, len(part) - length + 1), slice(length, None)))
+    return np.concatenate(out)
+
+
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     """Rank of each position by its first ``length`` bytes; equal strings have equal ranks. Doubles the compared part."""
-    rank, have = text.astype(np.int64), 1
+    have = min(8, length)
+    padded = np.append(text, np.zeros(8, np.uint8))
+    word = np.zeros(len(text), np.uint64)
+    for k in range(have):  # the first bytes as one number
+        word = word << np.uint64(8) | padded[k:k + len(text)]
+    rank = np.unique(word, return_inverse=True)[1]
     while have < length:
         step = min(have, length - have)
-        pair = rank * (len(text) + 256)
+        pair = rank * (len(text) + 1)
         pair[:len(text) - step] += rank[step:] + 1
         rank, have = np.unique(pair, return_inverse=True)[1], have + step
     return rank
@@ -230,7 +244,15 @@ def compare_pieces(length: int, sorted_bytes: int):
         n = table.column(3).to_numpy().astype(np.int64)
         row = np.repeat(np.arange(len(n)), n)
         place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)  # of a string in its run
-        gone = stands_before(text, np.append(0, ends[:-1])[row] + place, length)
+        begin = np.append(0, ends[:-1])
+        # A string whose hash is unique stands nowhere else; only runs with other ones need an order.
+        hashes = all_strings(text, length)[begin[row] + place]
+        _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        sort = np.zeros(len(n), bool)
+        sort[row[times[number] > 1]] = True
+        part, size = sort[row], (ends - begin) * sort
+        gone = np.zeros(len(row), bool)
+        gone[part] = stands_before(text[np.repeat(sort, ends - begin)], (np.cumsum(size) - size)[row[part]] + place[part], length)
         new = gone.copy()
         new[1:] &= ~gone[:-1] | (row[1:] != row[:-1])
         at = np.flatnonzero(new)
@@ -267,6 +289,13 @@ def remove_runs(length: int, id_type: pa.DataType):
     return run
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as written to the shared folder, where Parquet takes far less room than a checkpoint."""
+    folder = fresh_dir(rows.sparkSession, "repeated_text", name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
                     hot: int = HOT, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
     """One row per row: id, ``removed`` (spans of bytes, end exclusive) and ``kept``, the bytes that are left.
@@ -278,7 +307,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = texts.schema["id"].dataType
     key = f"id {kind.simpleString()}, text_key long, start long, n int"
     runs = texts.mapInArrow(find_runs(length), f"{key}, anchor long, piece long, copy boolean")
-    settled = settle_runs(runs).checkpoint()
+    settled = stored(settle_runs(runs), "runs")
 
     def same(runs: DataFrame):
         return texts["id"].eqNullSafe(runs["i"]) & (texts["text_key"] == runs["k"])
@@ -288,7 +317,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     unclear = per_document(settled.where("not copy"), "start", "n", "anchor", "rivals")
     pieces = texts.join(unclear, same(unclear)).select("id", "text_key", "text", "runs").mapInArrow(
-        cut_pieces(length, hot), f"{key}, anchor long, piece long, bytes binary").checkpoint()
+        cut_pieces(length, hot), f"{key}, anchor long, piece long, bytes binary")
+    pieces = stored(pieces, "pieces")
     order = ["anchor", "id", "text_key", "start"]
     compared = pieces.where("bytes is not null").repartition("anchor").dropDuplicates(order).sortWithinPartitions(*order).select(
         "id", "text_key", "start", "n", "anchor", "bytes").mapInArrow(compare_pieces(length, sorted_bytes), key)
