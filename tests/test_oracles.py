@@ -69,6 +69,8 @@ CASES = {
     "dormant_accounts": access_sql.DORMANT_ACCOUNTS_SQL,
     "merge_plan_requests": merge_sql.MERGE_PLAN_REQUESTS_SQL,
     "append_summary_requests": merge_sql.APPEND_SUMMARY_REQUESTS_SQL,
+    "serve_merge_requests": merge_sql.SERVE_MERGE_REQUESTS_SQL,
+    "refresh_stale_merges": merge_sql.REFRESH_STALE_MERGES_SQL,
     "ingest_plan_workbooks": plans_sql.INGEST_PLAN_WORKBOOKS_SQL,
     "flatten_plan_headers": plans_sql.FLATTEN_PLAN_HEADERS_SQL,
     "load_users": access_sql.LOAD_USERS_SQL,

@@ -20,8 +20,10 @@ from workplan.operators import summary as S
 from workplan.operators import teams as TM
 from workplan.operators import workload as W
 from workplan.plans import append as AP
+from workplan.plans import dispatch
 from workplan.plans import ingest as IN
 from workplan.plans import merge as M
+from workplan.plans import refresh
 from workplan.sources import users as U
 from workplan.streaming import jobs as ST
 from workplan.sources.tables import Tables
@@ -406,18 +408,9 @@ def gate_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gate_merge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each merge request had a live session when received.
-
-    The requests that pass are written as the approved queue that merging reads.
-    """
+    """Whether each merge request had a live session when received; ``serve_merge_requests`` runs those that had."""
     t = Tables(spark, data_dir)
-    requests = R.distinct_requests(t.merge_requests)
-    path = M.run_dir(spark, data_dir, "gate_merge_requests")
-    A.gate_merge_requests(requests, _events(t)).write.mode("overwrite").parquet(path + "/verdicts")
-    verdicts = spark.read.parquet(path + "/verdicts")
-    approved = requests.join(verdicts.where("valid").select(*R.REQUEST), R.REQUEST, "left_semi")
-    approved.write.mode("overwrite").parquet(path + "/approved")
-    return verdicts
+    return A.gate_merge_requests(R.distinct_requests(t.merge_requests), _events(t))
 
 
 def session_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,6 +479,16 @@ def write_timesheet_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.write_timesheet_workbooks(spark, data_dir)
 
 
+def serve_merge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every merge request served: refused without a session, else merged or appended, with how it ended."""
+    return dispatch.serve_merge_requests(spark, data_dir)
+
+
+def refresh_stale_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge requests whose files were replaced or arrived since, merged again, with the number of changed person-days."""
+    return refresh.refresh_stale_merges(spark, data_dir)
+
+
 def append_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge requests naming an earlier timesheet: summary plus new files re-checked."""
     return AP.append_summary_requests(spark, data_dir)

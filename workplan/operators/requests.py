@@ -64,23 +64,41 @@ def resolve_files(merge_requests: DataFrame, plan_files: DataFrame, bucket_hours
     )
 
 
+BROADCAST_FILES = 2_000_000  # upload ids that may be sent to every executor
+
+
+def rows_of_files(sheet_rows: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Sheet rows of the given uploads (distinct ``file_id``), dropped where they are scanned.
+
+    The range of the ids goes down to the files' statistics, and the ids themselves
+    are looked up in the scanning task, so rows of other uploads are never shuffled.
+    """
+    n, first, last = file_ids.agg(F.count(F.lit(1)), F.min("file_id"), F.max("file_id")).first()
+    near = sheet_rows.where(F.col("file_id").between(first, last))
+    return near.join(F.broadcast(file_ids) if n <= BROADCAST_FILES else file_ids, "file_id", "left_semi")
+
+
 class RequestPipeline:
     """Lines, cells and load of every request's listed plan files.
 
-    Only uploads some request lists are read, which at scale is a small
-    fraction of all plan uploads: the file list is pushed into the plan
-    pipeline as a semi join before any cell is decoded.
+    Only uploads that some request lists are read, which at scale is a small
+    fraction of all plan uploads. ``resolved`` replaces the uploads that were current when the requests
+    arrived, and ``plans`` takes over files that are decoded already.
     """
 
-    def __init__(self, merge_requests: DataFrame, plan_files: DataFrame, sheet_rows: DataFrame):
+    def __init__(self, merge_requests: DataFrame, plan_files: DataFrame, sheet_rows: DataFrame,
+                 resolved: DataFrame | None = None, plans: P.PlanPipeline | None = None):
         checkpoint_dir(merge_requests.sparkSession)
         # Listings are few (requests x listed paths) and feed every branch.
         self.requests = distinct_requests(merge_requests)
+        self.resolved = resolve_files(merge_requests, plan_files).checkpoint() if resolved is None else resolved
         self.sheet_rows = sheet_rows
-        self.resolved = resolve_files(merge_requests, plan_files).checkpoint()
-        used = self.resolved.where(F.col("found")).select("file_id").distinct()
-        files = P.uploads_with_prefix(plan_files).join(used, "file_id", "left_semi")
-        self.plans = P.PlanPipeline(sheet_rows, files, materialize=True)
+        if plans is None:
+            used = self.resolved.where("found").select("file_id").distinct()
+            self.sheet_rows = rows_of_files(sheet_rows, used)
+            files = P.uploads_with_prefix(plan_files).join(used, "file_id", "left_semi")
+            plans = P.PlanPipeline(self.sheet_rows, files, materialize=True)
+        self.plans = plans
         self.rejects = self.plans.rejects
         self.lines = self.plans.lines
 

@@ -26,12 +26,13 @@ REQUEST = R.REQUEST
 DAILY_LIMIT = 8
 
 
-def append_requests(rp: R.RequestPipeline) -> DataFrame:
-    """Requests naming a summary file that can go ahead: summary found, listed files found without rejects."""
+def append_outcomes(rp: R.RequestPipeline) -> DataFrame:
+    """Requests naming a summary file, with the ``error_kind`` of their first failure: the summary is read first."""
     reqs = rp.requests.where(F.col("summary_file").isNotNull()).select(*REQUEST)
-    summary_missing = rp.resolved.where((F.col("file_idx") == -1) & ~F.col("found")).select(*REQUEST)
-    listed_fail = rp.listing_checks().where("fails").select(*REQUEST)
-    return reqs.join(summary_missing.unionByName(listed_fail), REQUEST, "left_anti")
+    lost = rp.resolved.where((F.col("file_idx") == -1) & ~F.col("found")).select(*REQUEST, "file_idx", F.lit("missing_file").alias("kind"))
+    listed = rp.first_failure().select(*REQUEST, "file_idx", F.when(F.col("found"), "rejected_task").otherwise("missing_file").alias("kind"))
+    first = lost.unionByName(listed).groupBy(*REQUEST).agg(F.min_by("kind", "file_idx").alias("error_kind"))
+    return reqs.join(first, REQUEST, "left")
 
 
 def append_cells(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
@@ -129,20 +130,26 @@ def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, cal: DataFrame, d
     return lines.select(*LINE_COLUMNS)
 
 
-def append_summary_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            requests: DataFrame | None = None) -> DataFrame:
-    """Per request with a summary: person-day totals over summary plus new files, flagged when over."""
-    t = Tables(spark, data_dir)
-    rp = R.RequestPipeline(t.merge_requests if requests is None else requests, t.plan_files, t.sheet_rows)
-    ok = append_requests(rp).checkpoint()
+def write_appends(rp: R.RequestPipeline, out: str) -> tuple[DataFrame, DataFrame]:
+    """Append for every request with a summary file; returns their outcomes and the person-day totals of those that succeed."""
+    outcomes = append_outcomes(rp).checkpoint()
+    ok = outcomes.where("error_kind is null").select(*REQUEST)
     result = append_daily_load(append_cells(rp, ok)).checkpoint()
-    out = out_dir or run_dir(spark, data_dir, "append_summary_requests")
     result.write.mode("overwrite").parquet(os.path.join(out, "daily_load"))
     calendar = summary_calendar(rp, ok)
     report = R.overwork_report(result.where("overwork").select(*REQUEST, "employee", "work_date", "total_hours"), calendar)
     report.write.mode("overwrite").parquet(os.path.join(out, "overwork_report"))
+    rejected = outcomes.where("error_kind = 'rejected_task'").select(*REQUEST)
+    rp.errors().join(rejected, REQUEST, "left_semi").write.mode("overwrite").parquet(os.path.join(out, "errors"))
     lines = combined_sheet_lines(rp, ok, calendar, result).checkpoint()
     heads = sheet_heads(ok, calendar, R.label_runs(lines))
     write_workbooks(lines, heads, os.path.join(out, "workbooks")).write.mode("overwrite").parquet(
         os.path.join(out, "workbook_manifest"))
-    return result
+    return outcomes, result
+
+
+def append_summary_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per request with a summary: person-day totals over summary plus new files, flagged when over."""
+    t = Tables(spark, data_dir)
+    rp = R.RequestPipeline(t.merge_requests.where("summary_file is not null"), t.plan_files, t.sheet_rows)
+    return write_appends(rp, out_dir or run_dir(spark, data_dir, "append_summary_requests"))[1]

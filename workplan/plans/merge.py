@@ -70,12 +70,8 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     return output_dir(spark, job, digest)
 
 
-def merge_plan_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        requests: DataFrame | None = None) -> DataFrame:
-    """Run every merge request without a summary file, of ``requests`` if given, and write its outputs."""
-    t = Tables(spark, data_dir)
-    rp = R.RequestPipeline(t.merge_requests if requests is None else requests, t.plan_files, t.sheet_rows)
-    out = out_dir or run_dir(spark, data_dir, "merge_plan_requests")
+def write_merges(rp: R.RequestPipeline, out: str) -> DataFrame:
+    """Merge for every request without a summary file; returns their outcomes."""
     result = outcomes(rp).checkpoint()
     ok = result.where(F.col("status") == "ok").select(*REQUEST)
     failed = result.where(F.col("status") == "error").select(*REQUEST)
@@ -89,6 +85,13 @@ def merge_plan_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return result
 
 
+def merge_plan_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every merge request without a summary file and write its outputs."""
+    t = Tables(spark, data_dir)
+    rp = R.RequestPipeline(t.merge_requests.where("summary_file is null"), t.plan_files, t.sheet_rows)
+    return write_merges(rp, out_dir or run_dir(spark, data_dir, "merge_plan_requests"))
+
+
 def export_overwork_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each successful request's overwork report as one JSON document (also written as JSON lines)."""
     t = Tables(spark, data_dir)

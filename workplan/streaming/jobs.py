@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from workplan.plans.dispatch import run_requests
 from workplan.plans.merge import run_dir
 from workplan.sources.tables import SCHEMAS, Tables, table_path
 from workplan.streaming import intake, plans, sessions
@@ -29,7 +30,7 @@ def stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | No
 
 # Version of the on-disk state layout; a new layout starts from a new folder
 # instead of resuming state written in an older one.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def _dirs(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
@@ -70,5 +71,10 @@ def stream_request_gating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_request_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, data_dir, "stream_merge_request_intake")
-    intake.start_intake(stream_of(spark, data_dir, "merge_requests"), out, ckpt).awaitTermination()
+
+    def serve(new: DataFrame, epoch: int) -> None:
+        folder = os.path.join(out, "served", str(epoch))
+        run_requests(spark, data_dir, new, folder).write.mode("overwrite").parquet(os.path.join(folder, "outcomes"))
+
+    intake.start_intake(stream_of(spark, data_dir, "merge_requests"), out, ckpt, hand_on=serve).awaitTermination()
     return intake.queued(spark, out)
