@@ -1,14 +1,17 @@
 """Long chains, clashing names, late and clean uploads, clock changes and very large hours."""
 
 import datetime as dt
+import json
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.sheets import frame, plan_file, plan_rows, task
+from tests.sheets import date, frame, plan_file, plan_rows, task, text
 from workplan.functions.dates import span_days_sql
 from workplan.operators import access as A
 from workplan.operators.requests import daily_totals
+from workplan.operators.summary import workbook_records
 from workplan.operators.teams import connected_people
 from workplan.plans.ingest import land, landing_report
 from workplan.sinks.workbooks import workbook_name
@@ -82,3 +85,22 @@ def test_log_filters_reach_the_scan(spark, sf001):
     events = A.distinct_events(spark.read.parquet(f"{sf001}/auth_events.parquet"))
     plan = A.login_session_fields(events)._jdf.queryExecution().toString()
     assert "EqualTo(action,login)" in plan and "SortAggregate" not in plan
+
+
+def test_an_upload_that_arrives_in_two_halves_is_landed_whole(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = frame(spark, "plan_files", [plan_file(1, "plans/a.xlsx")])
+    day = date(2025, 3, 3)
+    rows = plan_rows(1, "P-A", [*[task(k, "Design", "An", day, day, "Site", k) for k in (1, 2, 3)], task("Total", None, None, None, None, None, 0)])
+    for part, tasks in ((rows[:6], 1), (rows, 3)):
+        sheet = frame(spark, "sheet_rows", part)
+        assert land(spark, files, sheet, out)
+        found = landing_report(spark, files, sheet, out).first()
+        assert (found.n_rows, found.n_tasks, found.n_lines, found.state) == (len(part), tasks, tasks, "ok")
+    assert land(spark, files, frame(spark, "sheet_rows", rows), out) is None
+
+
+def test_every_record_key_is_given_once(spark):
+    rows = [(1, 1, [text(h) for h in ("a", "a", "a.1", "a", "b")]), (1, 2, [text(str(i)) for i in range(5)])]
+    found = workbook_records(frame(spark, "sheet_rows", rows), frame(spark, "plan_files", [plan_file(1, "outputs/t.xlsx")])).first()
+    assert json.loads(found.record) == {"a": "0", "a.2": "1", "a.1": "2", "a.3": "3", "b": "4"}

@@ -6,10 +6,9 @@ A request is a distinct ``merge_requests`` row, identified by
 the listed paths in order (``file_idx`` 0, 1, ...); an earlier timesheet to
 append to, when named, is ``file_idx = -1``.
 
-Scale: per-request work (row order, calendar, report) is bounded by what one
-timesheet sheet can hold (1,048,576 rows). Everything that grows with the
-data (lines, day cells, daily totals) is keyed by request *and* employee and
-day, and aggregated with partial aggregation before the shuffle.
+Scale: rows are numbered and label runs found in parts, so no task needs a
+whole request. Loads are swept over time per person, from one row for each day on which
+something changes, and become days only at the end.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from workplan.functions.dates import iso_date_sql
 from workplan.functions.text import exact_hours_sql, object_key
 from workplan.operators import plans as P
 from workplan.operators.asof import AT_OR_BEFORE, asof_latest
+from workplan.operators.numbering import number_rows
 from workplan.session import checkpoint_dir
 
 REQUEST = ["request_id", "received_at"]
@@ -101,6 +101,7 @@ class RequestPipeline:
         self.plans = plans
         self.rejects = self.plans.rejects
         self.lines = self.plans.lines
+        self._timesheet: DataFrame | None = None
 
     def numbered_lines(self) -> DataFrame:
         """Lines with each person's number in their file."""
@@ -115,19 +116,15 @@ class RequestPipeline:
         ).select(*REQUEST, "file_idx", "file_id")
 
     def timesheet(self) -> DataFrame:
-        """Each merge request's lines in sheet order (``row_no`` 1..n)."""
-        rows = self.merge_listings().join(self.numbered_lines(), "file_id")
-        order = Window.partitionBy(*REQUEST).orderBy(
-            F.col("employee_no").asc_nulls_last(), F.col("employee").asc_nulls_last(),
-            F.col("project_code").asc_nulls_last(), F.col("start_date").asc_nulls_last(),
-            "file_idx", "row_idx", "member_pos",
-        )
-        return rows.select(
-            *REQUEST,
-            F.row_number().over(order).cast("int").alias("row_no"),
-            "file_idx", "row_idx", "member_pos", "employee_no", "employee", "project_code", "description",
-            "start_date", "end_date", "daily_hours",
-        )
+        """Each merge request's lines in sheet order (``row_no`` 1..n), numbered once for all that read them."""
+        if self._timesheet is None:
+            rows = self.merge_listings().join(self.numbered_lines(), "file_id").select(
+                *REQUEST, "file_idx", "row_idx", "member_pos", "employee_no", "employee", "project_code", "description",
+                "start_date", "end_date", "daily_hours")
+            order = [F.col(c).asc_nulls_last() for c in ("employee_no", "employee", "project_code", "start_date")]
+            numbered = number_rows(rows, REQUEST, [*order, "file_idx", "row_idx", "member_pos"])
+            self._timesheet = numbered.select(*REQUEST, F.col("row_no").cast("int").alias("row_no"), *rows.columns[2:])
+        return self._timesheet
 
     def calendar(self) -> DataFrame:
         """Each merge request's day columns, file by file, first position kept."""
@@ -150,11 +147,15 @@ class RequestPipeline:
         rows = self.merge_listings().join(self.lines, "file_id")
         return P.expand_days(rows, keep=[*REQUEST, "file_idx", "row_idx", "member_pos", "employee"])
 
+    def load_spans(self) -> DataFrame:
+        return load_spans(self.merge_listings().join(self.lines, "file_id"), [*REQUEST, "employee"])
+
     def daily_load(self) -> DataFrame:
-        return daily_totals(self.cells(), [*REQUEST, "employee", "work_date"])
+        """Exact total of each person and day with a cell; weekends are 0."""
+        return span_days(self.load_spans())
 
     def overwork(self, limit: float = DAILY_LIMIT) -> DataFrame:
-        return self.daily_load().where(F.col("total_hours") > F.lit(limit))
+        return span_days(self.load_spans().where(F.col("total_hours") > F.lit(limit))).where(F.col("total_hours") > F.lit(limit))
 
     # ------------------------------------------------------------ outcome
 
@@ -203,6 +204,33 @@ def daily_totals(cells: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def load_spans(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Spans of days over which the weekday load of ``keys`` stays the same: ``first_day``, ``last_day``, ``total_hours``.
+
+    A sweep over time: a line's hours come in on its first day and go out after
+    its last, so a line of ten years is two rows like any other. The changes of a day are
+    added up before they meet, and the running sum is the load until the next change.
+    """
+    hours = F.coalesce(F.expr(exact_hours_sql("daily_hours")), F.lit(0))
+    edges = lines.select(*keys, F.explode(F.array(
+        F.struct(F.col("start_date").alias("first_day"), hours.alias("hours"), F.lit(1).alias("lines")),
+        F.struct(F.date_add("end_date", 1).alias("first_day"), (-hours).alias("hours"), F.lit(-1).alias("lines")))).alias("e")).select(*keys, "e.*")
+    steps = edges.groupBy(*keys, "first_day").agg(F.sum("hours").alias("hours"), F.sum("lines").alias("lines"))
+    order = Window.partitionBy(*keys).orderBy("first_day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select(
+        *keys, "first_day", F.date_sub(F.lead("first_day").over(order), 1).alias("last_day"),
+        F.sum("hours").over(so_far).cast("decimal(28,2)").alias("total_hours"), F.sum("lines").over(so_far).alias("lines"),
+    ).where("lines > 0").drop("lines")
+
+
+def span_days(spans: DataFrame) -> DataFrame:
+    """The days of load spans, each with its total; nobody works on weekends."""
+    days = spans.withColumn("work_date", F.explode(F.sequence("first_day", "last_day"))).drop("first_day", "last_day")
+    total = F.when(F.weekday("work_date") < 5, F.col("total_hours")).otherwise(0).cast("decimal(28,2)")
+    return days.select(*[c for c in days.columns if c != "total_hours"], total.alias("total_hours"))
+
+
 def overwork_report(overwork: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per request and overworked person: days in column order, rank by name."""
     days = overwork.join(calendar.select(*REQUEST, "work_date", "column_no"), [*REQUEST, "work_date"])
@@ -252,27 +280,36 @@ def classify_cells(cells: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
 RUN_COLUMNS = ("employee_no", "employee", "project_code")
 
 
-def label_runs(timesheet: DataFrame) -> DataFrame:
+RUN_ROWS = 10_000  # rows in which runs are found together
+
+
+def join_neighbours(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """``pieces`` (``first``, ``last``, ``value``) of ``keys``, with those joined that follow one another and have equal values."""
+    order = Window.partitionBy(*keys).orderBy("first")
+    goes_on = (F.lag("last").over(order) + 1).eqNullSafe(F.col("first")) & F.lag("value").over(order).eqNullSafe(F.col("value"))
+    runs = pieces.withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn(
+        "run", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*keys, "run").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.first("value").alias("value")).drop("run")
+
+
+def label_runs(timesheet: DataFrame, block: int = RUN_ROWS) -> DataFrame:
     """Runs of two or more equal neighbouring labels (the merged cells).
 
-    Each label column is independent; two nulls are equal. Gaps and islands:
-    a run starts where a value differs from the row above.
+    Each label column is independent; two nulls are equal. Runs are found in blocks of
+    ``block`` rows, and those that touch the edge of a block are stitched to their neighbours, so
+    no task needs a whole timesheet.
     """
     stacked = timesheet.select(
-        *REQUEST, "row_no",
+        *REQUEST, F.col("row_no").alias("first"), F.col("row_no").alias("last"), F.expr(f"(row_no - 1) div {block}").alias("block"),
         F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in RUN_COLUMNS
         ])).alias("l"),
-    ).select(*REQUEST, "row_no", "l.column", "l.value")
-    order = Window.partitionBy(*REQUEST, "column").orderBy("row_no")
-    starts = stacked.withColumn(
-        "new_run", F.when(F.lag("row_no").over(order).isNull(), 1).when(
-            F.lag("value").over(order).eqNullSafe(F.col("value")), 0).otherwise(1)
-    ).withColumn("run", F.sum("new_run").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = starts.groupBy(*REQUEST, "column", "run").agg(
-        F.min("row_no").alias("first"), F.max("row_no").alias("last"), F.count(F.lit(1)).alias("n")
-    )
-    return runs.where("n >= 2").select(
+    ).select("*", "l.column", "l.value").drop("l")
+    pieces = join_neighbours(stacked, [*REQUEST, "column", "block"])
+    # Runs inside a block are done: each is a group of its own.
+    inside = F.when(((F.col("first") - 1) % block != 0) & (F.col("last") % block != 0), F.col("first"))
+    runs = join_neighbours(pieces.withColumn("inside", inside), [*REQUEST, "column", "inside"])
+    return runs.where(F.col("last") > F.col("first")).select(
         *REQUEST, "column", (F.col("first") + 1).cast("int").alias("first_row"), (F.col("last") + 1).cast("int").alias("last_row")
     )
 

@@ -27,8 +27,11 @@ HEADER_TEXTS = ("STT", "Tên nhân sự", "Mã dự án", "Mô tả công việc
 
 
 def sheet_with_header(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct sheet rows of ``files`` with the file's row-1 cells as ``header_cells``."""
-    rows = sheet_rows.join(files.select("file_id").distinct(), "file_id", "left_semi").distinct()
+    """Distinct sheet rows of ``files`` with the file's row-1 cells as ``header_cells``.
+
+    Rows are dealt out by file once; dropping copies and the window both work on that.
+    """
+    rows = sheet_rows.join(files.select("file_id").distinct(), "file_id", "left_semi").repartition("file_id").distinct()
     per_file = Window.partitionBy("file_id")
     return rows.withColumn(
         "header_cells", F.first(F.when(F.col("row_idx") == 1, F.col("cells")), ignorenulls=True).over(per_file)
@@ -142,7 +145,7 @@ def workbook_records(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     """Each data row as one JSON object keyed by the header row.
 
     Keys: header text, ``Unnamed: i`` when blank, ``.1``, ``.2`` appended to
-    repeats. Rows from 2 to the file's last non-empty row; an absent row gives
+    repeats, leaving out numbers that would give a key twice. Rows from 2 to the file's last non-empty row; an absent row gives
     all nulls. Text stays text, numbers are JSON numbers, dates ISO
     date-times; blanks, NaN and infinities are null; every key is present.
     """
@@ -162,9 +165,9 @@ def workbook_records(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     ).withColumn(
         "keys",
         F.expr(
-            "transform(names, (n, i) -> CASE WHEN i = 0 THEN n ELSE "
-            "CASE WHEN size(filter(slice(names, 1, i), x -> x = n)) = 0 THEN n "
-            "ELSE concat(n, '.', size(filter(slice(names, 1, i), x -> x = n))) END END)"
+            "aggregate(names, cast(array() AS array<string>), (keys, n) -> concat(keys, array(CASE WHEN array_contains(keys, n) THEN "
+            "concat(n, '.', filter(sequence(1, size(names)), k -> NOT array_contains(names, concat(n, '.', k)) "
+            "AND NOT array_contains(keys, concat(n, '.', k)))[0]) ELSE n END)))"
         ),
     )
     grid = names.where(F.col("last_row") >= 2).select(

@@ -6,6 +6,9 @@ batch folder, and only then appends the batch's file list to the ``landed``
 table. That append is the commit: readers see only committed batches, so a
 run that stops half way leaves nothing visible and the next run lands those
 files again; files already committed are skipped.
+
+The list keeps each file's number of sheet rows. When more rows of a file have
+arrived since, the file is landed anew, and readers see its fullest batch only.
 """
 
 from __future__ import annotations
@@ -30,10 +33,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def landed_files(spark: SparkSession, out: str) -> DataFrame:
-    path = os.path.join(out, "landed")
-    if _exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], "file_id long, batch string")
+    """The batch that holds each landed file, and the number of its sheet rows."""
+    path, schema = os.path.join(out, "landed"), "file_id long, batch string, n_rows long"
+    landed = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return landed.groupBy("file_id").agg(F.max(F.struct("n_rows", "batch")).alias("last")).select("file_id", "last.batch", "last.n_rows")
+
+
+def sheet_sizes(sheet_rows: DataFrame) -> DataFrame:
+    """Number of sheet rows of each upload, copies not counted."""
+    return sheet_rows.select("file_id", "row_idx").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def outputs_of(pp: P.PlanPipeline) -> dict[str, DataFrame]:
@@ -51,17 +59,16 @@ def landed_table(spark: SparkSession, out: str, name: str, columns: str = "file_
     path, schema = os.path.join(out, "tables", name), f"{columns}, batch string"
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    committed = landed_files(spark, out).select("batch").distinct()
-    return spark.read.schema(schema).parquet(path).join(committed, "batch", "left_semi")
+    return spark.read.schema(schema).parquet(path).join(landed_files(spark, out), ["file_id", "batch"], "left_semi")
 
 
 def land(spark: SparkSession, plan_files: DataFrame, sheet_rows: DataFrame, out: str) -> str | None:
-    """Land the plan uploads not landed yet; returns the batch id, or None when nothing was new.
+    """Land the plan uploads with rows not landed yet; returns the batch id, or None when nothing was new.
 
     An upload whose rows have not arrived waits for a later run.
     """
-    uploads = P.uploads_with_prefix(plan_files).select("file_id", "path").join(sheet_rows.select("file_id"), "file_id", "left_semi")
-    fresh = uploads.join(landed_files(spark, out).select("file_id"), "file_id", "left_anti").checkpoint()
+    uploads = P.uploads_with_prefix(plan_files).select("file_id", "path").join(sheet_sizes(sheet_rows), "file_id")
+    fresh = uploads.join(landed_files(spark, out).select("file_id", "n_rows"), ["file_id", "n_rows"], "left_anti").checkpoint()
     if fresh.limit(1).count() == 0:
         return None
     batch = uuid.uuid4().hex
@@ -70,15 +77,14 @@ def land(spark: SparkSession, plan_files: DataFrame, sheet_rows: DataFrame, out:
         df.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("batch").parquet(
             os.path.join(out, "tables", name)
         )
-    fresh.select("file_id", F.lit(batch).alias("batch")).write.mode("append").parquet(os.path.join(out, "landed"))
+    fresh.select("file_id", F.lit(batch).alias("batch"), "n_rows").write.mode("append").parquet(os.path.join(out, "landed"))
     return batch
 
 
 def landing_report(spark: SparkSession, plan_files: DataFrame, sheet_rows: DataFrame, out: str) -> DataFrame:
     """Per plan upload: sheet rows, landed tasks, rejects and lines, and a state."""
     uploads = P.uploads_with_prefix(plan_files).select("file_id", "path")
-    rows = sheet_rows.join(uploads.select("file_id"), "file_id", "left_semi").select("file_id", "row_idx").distinct()
-    report = uploads.join(rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows")), "file_id", "left")
+    report = uploads.join(sheet_sizes(sheet_rows), "file_id", "left")
     for name, col in (("tasks", "n_tasks"), ("rejects", "n_rejected"), ("lines", "n_lines")):
         counts = landed_table(spark, out, name).groupBy("file_id").agg(F.count(F.lit(1)).alias(col))
         report = report.join(counts, "file_id", "left")
