@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from workplan.llm import language_model as lm
@@ -94,3 +95,22 @@ def test_blocks_beyond_memory_add_up(monkeypatch):
     keys, word, context, learnt = held.total()
     assert sorted(word) == sorted(context) == list(a) and set(learnt) == {190} and all(word + context == 9)
     assert [(b, sorted(k) == list(keys)) for b, _, k in held.read_blocks()] == [(b, True) for b in range(20)]
+
+
+@pytest.mark.parametrize("customers, base, others", [(50, 0.02, 700), (500, 0.02, 700), (3000, 0.2, 700), (5, 0.3, 3), (40, 0.5, 2), (300, 0.001, 20_000)])
+def test_tables_follow_the_seating_distribution(customers, base, others):
+    """One word in a restaurant with others, each at a table of its own, against summing over all seatings."""
+    discount, copies = 0.75, 100
+    chance, tables = np.zeros(customers + 2), np.arange(customers + 2)
+    chance[1] = 1
+    for k in range(1, customers):  # the next customer sits at an old table or opens one
+        opens = chance * (lm.STRENGTH + discount * (others + tables)) * base
+        chance = chance * np.maximum(k - discount * tables, 0) + np.append(0, opens[:-1])
+        chance /= chance.sum()
+    seated = np.tile(np.append([customers], np.ones(others, int)), copies)
+    room = lm.Restaurants(seated, np.repeat(np.arange(copies), others + 1), np.random.default_rng(1))
+    room.discount, found = discount, []
+    for _ in range(30):
+        room.sweep(np.full(len(seated), base))
+        found.append(room.tables[room.several].mean())
+    assert math.isclose(np.mean(found[5:]), (chance * tables).sum(), rel_tol=0.1)

@@ -8,7 +8,7 @@ into classes by their hash:
 The second factor is a hierarchy of Chinese restaurants: every context has one
 for the words of a class, and all of them share the class's own restaurant as
 their parent, whose base is uniform over the words seen and one unseen word.
-Seating is sampled by Gibbs moves, which take customers up and seat them again,
+Seating is sampled by Gibbs moves, which take the customers of a word up and seat them again,
 and the predictive probabilities of several samples are averaged.
 
 A class needs only its own words, so classes are sampled and scored side by
@@ -50,9 +50,7 @@ CLASS_TOKENS = 1_500_000
 BLOCK = 4000  # documents that are cut into tokens together
 HELD_PAIRS = 4_000_000  # pairs that a class holds before it adds them up
 HELD_BYTES = 1 << 26  # what a class keeps of its blocks in memory; the rest waits in a temporary file
-TABLES = 8  # most tables that serve one word in one restaurant
 SWEEPS, SAMPLES = 4, 2  # Gibbs sweeps, of which the last ones are averaged
-MOVES = 4  # customers of a word that a sweep seats anew, at most
 STRENGTH = 1.0
 END = xxhash.xxh64_intdigest(b"\n")  # no word has a line break
 
@@ -63,8 +61,37 @@ def hashes(text: str | None) -> np.ndarray:
     return np.fromiter((*map(xxhash.xxh64_intdigest, words), END), np.uint64, len(words) + 1)
 
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for positive numbers, by Stirling's series eight further on."""
+    product, y = x.copy(), x + 8
+    for k in range(1, 8):
+        product *= x + k
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + (1 - 1 / (30 * y * y)) / (12 * y) - np.log(product)
+
+
+def draw_tables(customers: np.ndarray, strength: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Tables in a Chinese restaurant after so many customers, with one step for each table instead of each customer.
+
+    How many customers join old tables before the next one opens is geometric, with a beta-distributed chance.
+    """
+    tables = np.ones(len(customers), np.int64)
+    rows, seated = np.arange(len(customers)), np.ones(len(customers))
+    while len(rows):
+        stay = rng.beta(seated - discount * tables[rows], strength[rows] + discount * tables[rows])
+        with np.errstate(divide="ignore"):
+            seated = seated + 1 + np.floor(np.abs(np.log(rng.random(len(rows)))) / np.abs(np.log(stay)))
+        more = seated <= customers[rows]
+        rows, seated = rows[more], seated[more]
+        tables[rows] += 1
+    return tables
+
+
 class Restaurants:
-    """Customers and tables of (restaurant, word) pairs, all pairs moved at once."""
+    """Customers and tables of (restaurant, word) pairs.
+
+    Predictions need only the number of a pair's tables, not who sits where, so
+    this number is what a Gibbs sweep draws anew, for all customers of a pair at once.
+    """
 
     def __init__(self, customers: np.ndarray, restaurant: np.ndarray, rng: np.random.Generator) -> None:
         self.customers, self.restaurant, self.rng = customers, restaurant, rng
@@ -73,38 +100,62 @@ class Restaurants:
         self.number = int(restaurant.max(initial=0)) + 1
         self.seated = np.bincount(restaurant, customers, self.number)
         self.several = np.flatnonzero(customers > 1)  # the others have one table whatever happens
-        self.sizes = np.zeros((len(self.several), TABLES), np.int32)
-        self.sizes[:, 0] = customers[self.several]
-
-    def tables(self) -> np.ndarray:
-        """Tables of each pair."""
-        out = (self.customers > 0).astype(np.int64)
-        out[self.several] = np.count_nonzero(self.sizes, axis=1)
-        return out
+        self.tables = (customers > 0).astype(np.int64)
 
     def sweep(self, base: np.ndarray) -> None:
-        """Gibbs moves: one random customer of each pair leaves and is seated again, ``MOVES`` times at most."""
-        for move in range(MOVES):
-            rows = np.flatnonzero(self.customers[self.several] > move + 1)
-            if not len(rows):
-                return
-            opened = np.bincount(self.restaurant, self.tables(), self.number)
-            for k in range(0, len(rows), 50_000):  # bounds the memory of a move
-                self.move(rows[k:k + 50_000], opened, base)
-
-    def move(self, rows: np.ndarray, opened: np.ndarray, base: np.ndarray) -> None:
-        """One random customer of each of these pairs leaves its table and is seated again."""
-        pairs, sizes, at = self.several[rows], self.sizes[rows], np.arange(len(rows))
-        leaves = (np.cumsum(sizes, axis=1) > (self.rng.random(len(rows)) * self.customers[pairs])[:, None]).argmax(1)
-        sizes[at, leaves] -= 1
-        weights = np.where(sizes > 0, sizes - self.discount, 0.0)
-        free = (sizes == 0).argmax(1)
-        new = (STRENGTH + self.discount * opened[self.restaurant[pairs]]) * base[pairs]
-        weights[at, free] += np.where(sizes[at, free] == 0, new, 0.0)
-        total = np.cumsum(weights, axis=1)
-        chosen = (total > (self.rng.random(len(rows)) * total[:, -1])[:, None]).argmax(1)
-        sizes[at, chosen] += 1
-        self.sizes[rows] = sizes
+        """All customers of each pair leave and are seated again, half of the pairs at a time."""
+        half = self.rng.random(len(self.several)) < 0.5
+        for rows in (self.several[half], self.several[~half]):
+            opened = np.bincount(self.restaurant, self.tables, self.number)
+            for k in range(0, len(rows), 200_000):  # bounds the memory of a move
+                self.reseat(rows[k:k + 200_000], opened, base)
+
+    def reseat(self, rows: np.ndarray, opened: np.ndarray, base: np.ndarray) -> None:
+        """Draws the tables of these pairs given those of all others.
+
+        In their restaurant, t tables weigh as much as in one of their own whose strength is ``room``,
+        times ``base`` for each table. Large numbers that vary little are spread normally, with their mean
+        about one above the likeliest. Others are proposed from a restaurant without ``base``, whose strength makes up for it, and
+        accepted by Metropolis and Hastings' rule, in which the seatings cancel out.
+        """
+        d, customers, now, share = self.discount, self.customers[rows], self.tables[rows], base[rows]
+        room = STRENGTH + d * (opened[self.restaurant[rows]] - now)
+        likely, spread = np.ones(len(rows)), np.ones(len(rows))
+        several = np.flatnonzero(share * room > 0.01)  # the others have one table nearly always
+        likely[several], spread[several] = self.likeliest(customers[several], share[several], room[several])
+        many = (likely >= 6) & (spread ** 2 <= 2 * likely)
+        new = np.clip(np.rint(self.rng.normal(likely + 1, spread)), 1, customers).astype(np.int64)
+
+        few = np.flatnonzero(~many)
+        customers, now, share, room = customers[few], now[few], share[few], room[few]
+        own = np.maximum(share * room - d * (1 - share) * likely[few], -0.9 * d)
+        drawn = draw_tables(customers, own, d, self.rng)
+
+        def fit(tables: np.ndarray) -> np.ndarray:
+            return tables * np.log(share) + log_gamma(room / d + tables) - log_gamma(own / d + tables)
+
+        # The strength depends on the others only, so a proposal doesn't depend on the state it may replace.
+        new[few] = np.where(np.log(self.rng.random(len(few))) < fit(drawn) - fit(now), drawn, now)
+        self.tables[rows] = new
+
+    def likeliest(self, customers: np.ndarray, share: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest number of tables and its standard deviation.
+
+        The ways to seat customers at t tables are the coefficients of a power series, which
+        a saddle point z approximates; the likeliest t is found along z by halving.
+        """
+        d = self.discount
+        low, high = np.full(len(customers), -60.0), np.full(len(customers), -1e-9)  # bounds of log(1 - z)
+        for _ in range(30):
+            middle = (low + high) / 2
+            rest = np.exp(middle)
+            part = -np.expm1(d * middle) / d
+            slope = (1 - rest) * np.exp((d - 1) * middle) / part
+            tables = customers / slope
+            more = part * share * (room + d * tables) > tables
+            low, high = np.where(more, middle, low), np.where(more, high, middle)
+        narrow = slope / (1 + (1 - d) * (1 - rest) / rest - slope)
+        return np.clip(tables, 1, customers), np.sqrt(tables / np.maximum(1 + narrow - d * tables / (room + d * tables), 0.1))
 
     def predict(self, base: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's own share, and by restaurant what is left for the base."""
@@ -126,12 +177,12 @@ def class_probabilities(word: np.ndarray, where: np.ndarray, count: np.ndarray,
     total, base = np.zeros(len(word)), np.full(words, uniform)
     for sweep in range(SWEEPS):
         children.sweep(base[word])
-        tables = children.tables()
+        tables = children.tables
         # Every table of a context sends one customer to the shared parent.
         parent = Restaurants(np.bincount(word, tables, words).astype(np.int64), np.zeros(words, np.int64), rng)
         for _ in range(2):
             parent.sweep(np.full(words, uniform))
-        base, _ = parent.predict(np.full(words, uniform), parent.tables())
+        base, _ = parent.predict(np.full(words, uniform), parent.tables)
         if sweep >= SWEEPS - SAMPLES:
             total += children.predict(base[word], tables)[0]
     return total / SAMPLES
