@@ -7,9 +7,13 @@ from workplan.llm import decontaminate as d
 from workplan.llm import rows as table_rows
 
 
-def shingles(text):
-    words = [w for w in re.split(r"[^\w]+|_", (text or "").lower()) if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+def words(text):
+    return re.findall(r"[\u4e00-\u9fff]|[^\W_\u4e00-\u9fff]+", (text or "").lower())
+
+
+def shingles(text, width=5):
+    found = words(text)
+    return {tuple(found[i:i + width]) for i in range(len(found) - width + 1)} if width else set()
 
 
 def tables(spark):
@@ -26,7 +30,10 @@ def tables(spark):
             at = rng.randint(0, len(words))
             words[at:at] = part
         docs.append((n, ", ".join(words).title(), "x"))
-    items += [(90, None), (91, "too short here"), (0, items[0][1]), (None, items[1][1])]
+    # A short item and one in a script without spaces, each inside a long document.
+    short, unspaced = "Too short, here", "若一个三角形的两边长为三和四那么第三边的长是多少"
+    items += [(90, None), (91, short), (0, items[0][1]), (None, items[1][1]), (92, unspaced), (93, "?!")]
+    docs += [(700, f"{docs[7][1]} {short.lower()} {docs[8][1]}", "x"), (701, f"中文{docs[9][1]}问题{unspaced}。答案", "x"), (702, unspaced[:12], "x")]
     docs += [(900, None, "x"), (901, "", "x"), docs[0], (None, docs[1][1], None), (3, "a clean text with the id of another", "x")]
     return (docs, items, spark.createDataFrame(docs, "doc_id long, text string, item_id string"),
             spark.createDataFrame(items, "item_id long, text string"))
@@ -36,12 +43,12 @@ def test_matches_brute_force(spark, monkeypatch):
     docs, items, doc_table, item_table = tables(spark)
     expected = set()
     for i, text, _ in docs:
-        own = shingles(text)
         for k, item in items:
-            wanted = shingles(item)
+            width = min(5, len(words(item)))
+            own, wanted = shingles(text, width), shingles(item, width)
             if wanted and 10 * len(own & wanted) >= 8 * len(wanted):
                 expected.add((i, k, round(len(own & wanted) / len(wanted), 6)))
-    assert len(expected) > 50
+    assert len(expected) > 50 and {(700, 91, 1.0), (701, 92, 1.0)} <= expected
     for limit in (table_rows.BROADCAST_ROWS, 0):
         monkeypatch.setattr(table_rows, "BROADCAST_ROWS", limit)
         got = [(r.doc_id, r.item_id, round(r.containment, 6)) for r in d.contained_items(doc_table, item_table).collect()]
