@@ -36,7 +36,8 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 
 def words(text: Column) -> Column:
     """Runs of letters and digits in lower case, and single characters of scripts that don't part words."""
-    parted = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    # All of these scripts lie above U+0E00; looking for one range first spares most texts the long pattern.
+    parted = F.when(text.rlike(r"[\x{0E00}-\x{10FFFF}]"), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
     return F.array_remove(F.split(F.lower(parted), r"[^\p{L}\p{N}]+"), "")
 
 
