@@ -65,6 +65,8 @@ CASES = {
     "session_table_anomalies": access_sql.SESSION_TABLE_ANOMALIES_SQL,
     "expired_sessions": access_sql.EXPIRED_SESSIONS_SQL,
     "session_durations": access_sql.SESSION_DURATIONS_SQL,
+    "peak_live_sessions": access_sql.PEAK_LIVE_SESSIONS_SQL,
+    "notify_overwork_planners": plans_sql.NOTIFY_OVERWORK_PLANNERS_SQL,
     "daily_access_activity": access_sql.DAILY_ACCESS_ACTIVITY_SQL,
     "dormant_accounts": access_sql.DORMANT_ACCOUNTS_SQL,
     "merge_plan_requests": merge_sql.MERGE_PLAN_REQUESTS_SQL,

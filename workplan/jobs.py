@@ -234,6 +234,16 @@ def employee_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.employee_daily_load(_current(Tables(spark, data_dir)).cells())
 
 
+def notify_overwork_planners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload that pushed each person-day above eight hours, written as one notice per planner."""
+    t = Tables(spark, data_dir)
+    uploads = P.current_uploads(t.plan_files).join(t.plan_files.select("file_id", "uploaded_by", "uploaded_at"), "file_id")
+    causes = W.overwork_causes(_current(t).lines, uploads).checkpoint()
+    notices = causes.withColumn("planner", F.col("uploaded_by")).repartition("planner")
+    notices.write.mode("overwrite").partitionBy("planner").json(M.run_dir(spark, data_dir, "notify_overwork_planners"))
+    return causes
+
+
 def employee_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly hours per person with the number of overloaded days."""
     return W.employee_weekly_load(employee_daily_load(spark, data_dir))
@@ -430,6 +440,11 @@ def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.session_durations(_events(Tables(spark, data_dir)))
 
 
+def peak_live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest number of sessions live at one moment of each day, and when."""
+    return A.peak_live_sessions(_events(Tables(spark, data_dir)))
+
+
 def daily_access_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins, logouts, requests and users per day."""
     t = Tables(spark, data_dir)

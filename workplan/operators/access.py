@@ -13,7 +13,7 @@ the time-bucketed as-of lookup, never with a window over a whole user.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workplan.functions.dates import seconds_between_sql
@@ -126,53 +126,62 @@ def gate_merge_requests(requests: DataFrame, events: DataFrame, bucket_hours: in
 def session_durations(events: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """How long each login's session lasted, how it ended, and its requests.
 
-    The next login/logout after a login is an as-of lookup on reversed time;
-    each request is assigned to the login/logout that governs it (latest at or
-    before its ``ts``) and counted for that login when before the session end.
+    One as-of pass gives every event the login or logout before it. Read from the
+    other side, that is each login's next such event and the requests that it governs.
     """
     state = events.where(F.col("action").isin(*STATE_ACTIONS))
-    logins = state.where(F.col("action") == "login")
-    # Next event: on negated time the "latest before" is the earliest after.
-    left = logins.select("event_id", "username", "ts", F.expr("timestamp_ntz'9999-01-01' - (ts - timestamp_ntz'0001-01-01')").alias("_t"),
-                         (-F.col("event_id")).alias("_seq"))
-    right = state.select("username", F.expr("timestamp_ntz'9999-01-01' - (ts - timestamp_ntz'0001-01-01')").alias("_t"),
-                         (-F.col("event_id")).alias("_seq"),
-                         F.struct(F.col("ts").alias("ts"), F.col("action").alias("action")).alias("nxt"))
-    nexts = asof_latest(left, right, ["username"], "nxt", bucket_hours=bucket_hours, out="nxt")
-    expiry = F.col("ts") + F.expr(SESSION_TTL)
-    ended = nexts.select(
-        "event_id", "username", "ts",
-        F.when(F.col("nxt").isNotNull() & (F.col("nxt.ts") < expiry), F.col("nxt.ts")).otherwise(expiry).alias("ended_at"),
-        F.when(F.col("nxt").isNotNull() & (F.col("nxt.ts") < expiry),
-               F.when(F.col("nxt.action") == "logout", "logout").otherwise("relogin")).otherwise("expired").alias("end_reason"),
-    )
-    reqs = events.where(F.col("action") == "request").select(
-        "username", "ts", F.col("ts").alias("_t"), F.lit(AT_OR_BEFORE).alias("_seq")
-    )
-    gov_right = state.select("username", F.col("ts").alias("_t"), F.col("event_id").alias("_seq"),
-                             F.struct("event_id", F.col("ts").alias("login_ts"), "action").alias("gov"))
-    governed = asof_latest(reqs, gov_right, ["username"], "gov", bucket_hours=bucket_hours, out="gov").where(
-        (F.col("gov.action") == "login") & (F.col("ts") < F.col("gov.login_ts") + F.expr(SESSION_TTL))
-    )
-    counts = governed.groupBy(F.col("gov.event_id").alias("event_id")).agg(F.count(F.lit(1)).alias("n_requests"))
-    return ended.join(counts, "event_id", "left").select(
-        "event_id", "username", "ended_at", "end_reason",
-        F.expr(seconds_between_sql("ts", "ended_at")).alias("duration_s"),
-        F.coalesce("n_requests", F.lit(0)).alias("n_requests"),
-    ).select("event_id", "username", "ended_at", "end_reason", "duration_s", "n_requests")
+    order = F.when(F.col("action") == "request", F.lit(AT_OR_BEFORE)).otherwise(F.col("event_id"))
+    after = events.where(F.col("action").isin("request", *STATE_ACTIONS)).select(
+        "username", "ts", "action", F.col("ts").alias("_t"), order.alias("_seq"))
+    before = state.select("username", F.col("ts").alias("_t"), F.col("event_id").alias("_seq"), F.struct("event_id", "ts", "action").alias("state"))
+    placed = asof_latest(after, before, ["username"], "state", bucket_hours=bucket_hours, out="state").where("state.action = 'login'")
+    in_time = F.col("ts") < F.col("state.ts") + F.expr(SESSION_TTL)
+    followed = placed.where(in_time).groupBy(F.col("state.event_id").alias("event_id")).agg(
+        F.max(F.when(F.col("action") != "request", F.struct("ts", "action"))).alias("next"),
+        F.count(F.when(F.col("action") == "request", 1)).alias("n_requests"))
+    ended = state.where(F.col("action") == "login").select("event_id", "username", "ts").join(followed, "event_id", "left").withColumn(
+        "ended_at", F.coalesce("next.ts", F.col("ts") + F.expr(SESSION_TTL)))
+    reason = F.when(F.col("next").isNull(), "expired").when(F.col("next.action") == "logout", "logout").otherwise("relogin")
+    return ended.select(
+        "event_id", "username", "ended_at", reason.alias("end_reason"), F.expr(seconds_between_sql("ts", "ended_at")).alias("duration_s"),
+        F.coalesce("n_requests", F.lit(0)).alias("n_requests"))
+
+
+def peak_live_sessions(events: DataFrame) -> DataFrame:
+    """Per day, the largest number of sessions live at one moment, and the first such moment.
+
+    Sessions are cut at midnight. Starts and ends of a minute are counted together with what the minutes before it left
+    live, so no task needs a whole day of the log.
+    """
+    logins = events.where(F.col("action") == "login").select("event_id", "ts")
+    live = session_durations(events).join(logins, "event_id").where(F.col("ts") < F.col("ended_at")).select("ts", "ended_at")
+    day = live.select("*", F.explode(F.expr("sequence(to_date(ts), to_date(ended_at))")).alias("day")).select(
+        "day", F.greatest("ts", F.col("day").cast("timestamp_ntz")).alias("ts"), "ended_at").where(F.col("ts") < F.col("ended_at"))
+    changes = day.select("day", F.explode(F.array(
+        F.struct("ts", F.lit(1).alias("change")), F.struct(F.col("ended_at").alias("ts"), F.lit(-1).alias("change")))).alias("c")).select("day", "c.*")
+    moments = changes.where(F.to_date("ts") == F.col("day")).groupBy("day", "ts").agg(F.sum("change").alias("change")).withColumn(
+        "minute", F.expr("hour(ts) * 60 + minute(ts)"))
+    earlier = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    left = moments.groupBy("day", "minute").agg(F.sum("change").alias("n")).select(
+        "day", "minute", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("left"))
+    so_far = Window.partitionBy("day", "minute").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    counted = moments.join(left, ["day", "minute"]).select("day", "ts", (F.col("left") + F.sum("change").over(so_far)).alias("live"))
+    per_count = counted.groupBy("day", "live").agg(F.min("ts").alias("ts"))
+    return per_count.groupBy("day").agg(F.max("live").alias("peak"), F.max_by("ts", "live").alias("peak_at")).where("peak > 0")
 
 
 def daily_access_activity(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Per day: logins, logouts, requests, distinct users, distinct unknown users."""
+    """Per day: logins, logouts, requests, distinct users, distinct unknown users.
+
+    The log is summed up by day and user before it meets the staff accounts.
+    """
     known = users.where(F.col("username").isNotNull()).select("username").distinct().withColumn("known", F.lit(True))
-    e = events.join(known, "username", "left")
-    return e.groupBy(F.to_date("ts").alias("day")).agg(
-        F.count(F.when(F.col("action") == "login", 1)).alias("n_login"),
-        F.count(F.when(F.col("action") == "logout", 1)).alias("n_logout"),
-        F.count(F.when(F.col("action") == "request", 1)).alias("n_request"),
-        F.count_distinct("username").alias("n_users"),
-        F.count_distinct(F.when(F.col("known").isNull(), F.col("username"))).alias("n_unknown_users"),
-    )
+    actions = {"n_login": "login", "n_logout": "logout", "n_request": "request"}
+    per_user = events.groupBy(F.to_date("ts").alias("day"), "username").agg(
+        *[F.count(F.when(F.col("action") == a, 1)).alias(n) for n, a in actions.items()])
+    return per_user.join(known, "username", "left").groupBy("day").agg(
+        *[F.sum(n).alias(n) for n in actions], F.count("username").alias("n_users"),
+        F.count(F.when(F.col("known").isNull(), F.col("username"))).alias("n_unknown_users"))
 
 
 def approx_daily_active_users(events: DataFrame, lg_k: int = 12) -> DataFrame:

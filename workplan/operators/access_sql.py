@@ -96,3 +96,15 @@ LOAD_USERS_SQL = "SELECT * EXCLUDE (password) FROM users"
 STREAM_SESSION_STATE_SQL = CURRENT_SESSIONS_SQL
 STREAM_REQUEST_GATING_SQL = GATE_ACCESS_REQUESTS_SQL
 STREAM_MERGE_REQUEST_INTAKE_SQL = "SELECT DISTINCT * FROM merge_requests"
+
+PEAK_LIVE_SESSIONS_SQL = f"""
+WITH live AS (
+  SELECT l.ts, d.ended_at FROM ({SESSION_DURATIONS_SQL}) d JOIN (SELECT DISTINCT event_id, ts FROM auth_events) l USING (event_id)
+  WHERE l.ts < d.ended_at
+),
+moments AS (
+  SELECT ts FROM live UNION SELECT CAST(CAST(ended_at AS DATE) AS TIMESTAMP) FROM live WHERE CAST(ended_at AS DATE) > CAST(ts AS DATE)
+),
+counted AS (SELECT m.ts, (SELECT count(*) FROM live l WHERE l.ts <= m.ts AND m.ts < l.ended_at) AS n FROM moments m)
+SELECT CAST(ts AS DATE) AS day, max(n) AS peak, arg_max(ts, (n, -epoch_us(ts))) AS peak_at
+FROM counted WHERE n > 0 GROUP BY CAST(ts AS DATE)"""

@@ -198,3 +198,23 @@ SELECT file_id, col_no, CASE WHEN s <> '' THEN top_label || ' - ' || s ELSE top_
 STREAM_PLAN_INGEST_SQL = EXPLODE_TASK_MEMBERS_SQL
 STREAM_DAILY_LOAD_SQL = EMPLOYEE_DAILY_LOAD_SQL
 STREAM_OVERWORK_ALERTS_SQL = f"SELECT * FROM ({EMPLOYEE_DAILY_LOAD_SQL}) WHERE total_hours > 8"
+
+NOTIFY_OVERWORK_PLANNERS_SQL = _CURRENT + """,
+per_file AS (
+  SELECT employee, work_date, file_id, coalesce(sum(CAST(hours AS DECIMAL(18,6))), 0) AS h FROM cells GROUP BY ALL
+),
+summed AS (
+  SELECT f.*, p.uploaded_by, p.path, p.uploaded_at, sum(h) OVER w AS after_h, sum(h) OVER (PARTITION BY employee, work_date) AS total
+  FROM per_file f JOIN plan_files p USING (file_id)
+  WINDOW w AS (PARTITION BY employee, work_date ORDER BY p.uploaded_at, file_id ROWS UNBOUNDED PRECEDING)
+),
+-- The upload after which the sum never falls to 8 again.
+stays AS (
+  SELECT *, min(after_h) OVER (PARTITION BY employee, work_date ORDER BY uploaded_at, file_id
+    ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS lowest
+  FROM summed WHERE total > 8
+)
+SELECT employee, work_date, arg_min(file_id, (uploaded_at, file_id)) AS file_id, arg_min(uploaded_by, (uploaded_at, file_id)) AS uploaded_by,
+  arg_min(path, (uploaded_at, file_id)) AS path, CAST(arg_min(after_h - h, (uploaded_at, file_id)) AS DECIMAL(18,2)) AS hours_before,
+  CAST(any_value(total) AS DECIMAL(18,2)) AS total_hours
+FROM stays WHERE lowest > 8 GROUP BY employee, work_date"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from workplan.functions.dates import weekday_index_sql, weekdays_in_month_sql
 from workplan.functions.text import exact_hours_sql, nfc_casefold
-from workplan.operators.requests import daily_totals
+from workplan.operators.requests import daily_totals, load_spans, span_days
 
 DAILY_LIMIT = 8
 
@@ -250,3 +250,21 @@ def assignee_name_variants(lines: DataFrame) -> DataFrame:
     keyed = names.withColumn("name_key", nfc_casefold("employee"))
     groups = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_variants")).where(F.col("n_variants") >= 2)
     return keyed.join(groups, "name_key").select("name_key", "employee", "n_lines", "n_variants")
+
+
+def overwork_causes(lines: DataFrame, uploads: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
+    """Per person-day above ``limit``, the upload from which on its hours stay above it.
+
+    ``lines`` are those of the current ``uploads`` (``file_id``, ``path``, ``uploaded_by``, ``uploaded_at``), which
+    add their hours in the order in which they came.
+    """
+    per_file = span_days(load_spans(lines, ["employee", "file_id"])).join(uploads, "file_id")
+    day = Window.partitionBy("employee", "work_date")
+    earlier = day.orderBy("uploaded_at", "file_id").rowsBetween(Window.unboundedPreceding, -1)
+    summed = per_file.withColumns({
+        "hours_before": F.coalesce(F.sum("total_hours").over(earlier), F.lit(0)).cast("decimal(28,2)"),
+        "day_hours": F.sum("total_hours").over(day).cast("decimal(28,2)")}).where(F.col("day_hours") > F.lit(limit))
+    crossing = summed.where((F.col("hours_before") <= F.lit(limit)) & (F.col("hours_before") + F.col("total_hours") > F.lit(limit)))
+    last = crossing.groupBy("employee", "work_date").agg(F.max(F.struct(
+        "uploaded_at", "file_id", "uploaded_by", "path", "hours_before", F.col("day_hours").alias("total_hours"))).alias("u"))
+    return last.select("employee", "work_date", "u.file_id", "u.uploaded_by", "u.path", "u.hours_before", "u.total_hours")
