@@ -139,3 +139,27 @@ def test_appended_workbooks_read_back_to_their_totals(spark, sf001):
     want = {(r.request_id, r.employee, r.work_date): float(r.total_hours) for r in result.collect()
             if r.total_hours != 0 and any(m.request_id == r.request_id and m.received_at == r.received_at for m in manifest)}
     assert got == want
+
+
+def test_a_sheet_is_written_without_being_held():
+    """Twenty thousand lines of fifty days must not take more memory than a few of them."""
+    import io
+    import tracemalloc
+
+    from workplan.sinks.workbooks import Workbook
+
+    class Sink(io.RawIOBase):
+        def write(self, data):
+            return len(data)
+
+    head = {"days": ["2025-03-03"] * 50, "weekend": [False] * 50, "merges": [{"column": "employee", "first_row": 2, "last_row": 9000}],
+            "part": 0, "n_lines": 20_000}
+    line = {"employee_no": 1, "employee": "An", "project_code": "P", "description": "Design", "start_date": "2025-03-03",
+            "end_date": "2025-03-03", "hours": [9.0] * 50, "classes": ["over"] * 50}
+    tracemalloc.start()
+    book = Workbook(head, Sink(), 1_048_575)
+    for _ in range(20_000):
+        book.add(line)
+    book.close()
+    assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    tracemalloc.stop()

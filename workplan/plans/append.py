@@ -35,6 +35,11 @@ def append_outcomes(rp: R.RequestPipeline) -> DataFrame:
     return reqs.join(first, REQUEST, "left")
 
 
+def append_requests(rp: R.RequestPipeline) -> DataFrame:
+    """Requests naming a summary file that can go ahead."""
+    return append_outcomes(rp).where("error_kind is null").select(*REQUEST)
+
+
 def append_cells(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
     """The summary's day cells, then the new files' cells, per request (``part`` 0 and 1)."""
     summaries = rp.resolved.where((F.col("file_idx") == -1) & F.col("found")).join(ok, REQUEST, "left_semi").select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from workplan.operators import plans as P
 from workplan.operators import requests as R
-from workplan.plans.append import append_cells, append_daily_load, append_outcomes, write_appends
+from workplan.plans.append import append_cells, append_daily_load, append_requests, write_appends
 from workplan.plans.merge import outcomes, write_merges
 from workplan.session import fresh_dir
 from workplan.sources.tables import Tables
@@ -32,7 +32,7 @@ def with_current_uploads(resolved: DataFrame, plan_files: DataFrame) -> DataFram
 def merged_before(rp: R.RequestPipeline) -> tuple[DataFrame, DataFrame]:
     """The requests that succeed, and their person-day totals."""
     merges = outcomes(rp).where("status = 'ok'").select(*R.REQUEST)
-    appends = append_outcomes(rp).where("error_kind is null").select(*R.REQUEST).checkpoint()
+    appends = append_requests(rp).checkpoint()
     load = rp.daily_load().join(merges, R.REQUEST, "left_semi").unionByName(
         append_daily_load(append_cells(rp, appends)).select(*PERSON_DAY, "total_hours"))
     return merges.unionByName(appends), load

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 
 
@@ -16,8 +19,9 @@ def filesystem(uri: str):
     return pafs.FileSystem.from_uri(uri)
 
 
-def write_atomically(folder: str, name: str, data: bytes) -> str:
-    """Write ``data`` to ``folder/name`` through a temporary name and a rename.
+@contextmanager
+def atomic_output(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream into ``folder/name`` through a temporary name, renamed when all is written.
 
     A retried task rewrites the same final name, so one complete file remains.
     """
@@ -25,6 +29,5 @@ def write_atomically(folder: str, name: str, data: bytes) -> str:
     fs.create_dir(base, recursive=True)
     tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(tmp) as out:
-        out.write(data)
+        yield out
     fs.move(tmp, f"{base}/{name}")
-    return f"{folder.rstrip('/')}/{name}"

@@ -4,23 +4,27 @@ Lines are laid against the request's calendar with array expressions (hours
 and load class per day column). The calendar and the merged label ranges are
 sent once per workbook, beside its lines. A request without lines gets a
 workbook with the header row only. One with more lines than a sheet can hold
-gets several workbooks, so that one group always fits a worker.
+gets several workbooks. Lines are written as they arrive, so a worker never holds a sheet.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from itertools import groupby
 from urllib.parse import quote
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from workplan.operators.requests import DAILY_LIMIT, REQUEST, pivot_rows
 from workplan.operators.summary import HEADER_TEXTS
 from workplan.sinks import xlsx
-from workplan.sinks.files import write_atomically
+from workplan.sinks.files import atomic_output
 
 LINES_PER_SHEET = 1_048_575  # below the header row
 RUN_LETTERS = {"employee_no": "A", "employee": "B", "project_code": "C"}
@@ -96,52 +100,68 @@ def _ordinal(v):
         return v
 
 
-def render(lines: pd.DataFrame, head: pd.Series, skipped: int = 0) -> bytes:
-    """One sheet: header row, then lines in ``row_no`` order; ``skipped`` lines stand in earlier workbooks."""
-    lines = lines.sort_values("row_no")
-    days, weekend, runs = ([] if head[c] is None else list(head[c]) for c in ("days", "weekend", "merges"))
-    header = list(HEADER_TEXTS) + days
-    header_styles = [xlsx.STYLE_HEADER] * len(HEADER_TEXTS) + [
-        xlsx.STYLE_WEEKEND_HEADER if w else xlsx.STYLE_HEADER for w in weekend
-    ]
-    hidden = set()
-    merges = []
-    for run in runs:
-        letter = RUN_LETTERS[run["column"]]
-        top, bottom = max(run["first_row"] - skipped, 2), min(run["last_row"] - skipped, len(lines) + 1)
-        if top < bottom:
-            merges.append(f"{letter}{top}:{letter}{bottom}")
-            hidden.update((r, "ABC".index(letter)) for r in range(top + 1, bottom + 1))
-    rows, styles = [header], [header_styles]
-    for sheet_row, line in enumerate(lines.itertuples(index=False), start=2):
-        labels = [
-            _ordinal(line.employee_no), line.employee, line.project_code,
-            line.description, line.start_date, line.end_date,
-        ]
-        labels = [None if (sheet_row, i) in hidden else v for i, v in enumerate(labels)]
-        hours = [None if h is None or pd.isna(h) else float(h) for h in line.hours]
-        classes = list(line.classes)
-        rows.append(labels + hours)
-        styles.append([xlsx.STYLE_LABEL] * len(labels) + [xlsx.CLASS_STYLE.get(c, xlsx.STYLE_PLAIN) for c in classes])
-    return xlsx.write_sheet(rows, styles, merges)
+class MergedLabels:
+    """Merged ranges of one label column, met from the top."""
+
+    def __init__(self, runs: list[dict], skipped: int, n_lines: int) -> None:
+        cut = ((max(r["first_row"] - skipped, 2), min(r["last_row"] - skipped, n_lines + 1)) for r in runs)
+        self.ranges = sorted(r for r in cut if r[0] < r[1])
+        self.next = 0
+
+    def hides(self, row: int) -> bool:
+        """Whether the label of ``row`` is shown by a row above; ask for rising rows."""
+        while self.next < len(self.ranges) and self.ranges[self.next][1] < row:
+            self.next += 1
+        return self.next < len(self.ranges) and self.ranges[self.next][0] < row
+
+
+class Workbook:
+    """A workbook in the making: header row, then lines as they come."""
+
+    def __init__(self, head: dict, stream, lines_per_sheet: int) -> None:
+        self.head, days, weekend = head, head["days"] or [], head["weekend"] or []
+        skipped = head["part"] * lines_per_sheet  # lines in earlier workbooks
+        self.labels = {letter: MergedLabels([r for r in head["merges"] or [] if r["column"] == c], skipped, head["n_lines"])
+                       for c, letter in RUN_LETTERS.items()}
+        self.writer = xlsx.SheetWriter(stream)
+        self.writer.add([*HEADER_TEXTS, *days], [xlsx.STYLE_HEADER] * len(HEADER_TEXTS) + [
+            xlsx.STYLE_WEEKEND_HEADER if w else xlsx.STYLE_HEADER for w in weekend])
+
+    def add(self, line: dict) -> None:
+        row = self.writer.rows + 1
+        merged = [None if labels.hides(row) else line[c] for c, labels in zip(RUN_LETTERS, self.labels.values())]
+        labels = [_ordinal(merged[0]), *merged[1:], line["description"], line["start_date"], line["end_date"]]
+        self.writer.add(labels + line["hours"], [xlsx.STYLE_LABEL] * len(labels) + [
+            xlsx.CLASS_STYLE.get(c, xlsx.STYLE_PLAIN) for c in line["classes"]])
+
+    def close(self) -> None:
+        self.writer.close(f"{letter}{a}:{letter}{b}" for letter, labels in self.labels.items() for a, b in labels.ranges)
 
 
 def write_workbooks(lines: DataFrame, heads: DataFrame, out_dir: str, lines_per_sheet: int = LINES_PER_SHEET) -> DataFrame:
-    """Write the workbooks of every request in ``heads`` into ``out_dir``; returns where each went."""
-    parted = lines.withColumn("part", F.floor((F.col("row_no") - 1) / lines_per_sheet).cast("int"))
-    last = parted.groupBy(*REQUEST).agg(F.max("part").alias("last"))
-    parts = F.explode(F.sequence(F.lit(0), F.coalesce("last", F.lit(0)))).alias("part")
-    heads = heads.join(last, REQUEST, "left").select(*heads.columns, parts)
-
-    def one_workbook(lines: pd.DataFrame, heads: pd.DataFrame) -> pd.DataFrame:
-        head = heads.iloc[0]
-        part = int(head["part"])
-        name = workbook_name(head["request_id"], head["received_at"], part)
-        path = write_atomically(out_dir, name, render(lines, head, part * lines_per_sheet))
-        return pd.DataFrame({
-            "request_id": [head["request_id"]], "received_at": [head["received_at"]], "path": [path],
-            "n_rows": [len(lines) + 1], "n_day_columns": [0 if head["days"] is None else len(head["days"])],
-        })
+    """Write the workbooks of every request in ``heads`` into ``out_dir``; returns where each went.
 
+    Each workbook's head and lines come sorted to one task, which writes them out as it reads them.
+    """
+    parted = lines.withColumn("part", F.floor((F.col("row_no") - 1) / lines_per_sheet).cast("int"))
+    sizes = parted.groupBy(*REQUEST, "part").agg(F.count(F.lit(1)).cast("int").alias("n_lines"))
+    sizes = heads.select(*REQUEST).join(sizes, REQUEST, "left").fillna(0, ["part", "n_lines"])
+    heads = heads.join(sizes, REQUEST).withColumn("row_no", F.lit(0))
     keys = [*REQUEST, "part"]
-    return parted.groupBy(*keys).cogroup(heads.groupBy(*keys)).applyInPandas(one_workbook, MANIFEST)
+    rows = heads.unionByName(parted, allowMissingColumns=True).repartition(*keys).sortWithinPartitions(*keys, "row_no")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (r for batch in batches for k in range(0, batch.num_rows, 200) for r in batch.slice(k, 200).to_pylist())
+        for _, own in groupby(records, lambda r: [r[k] for k in keys]):
+            head = next(own)
+            name = workbook_name(head["request_id"], head["received_at"], head["part"])
+            with atomic_output(out_dir, name) as stream:
+                book = Workbook(head, stream, lines_per_sheet)
+                for line in own:
+                    book.add(line)
+                book.close()
+            found = (head["request_id"], head["received_at"], f"{out_dir.rstrip('/')}/{name}", book.writer.rows, len(head["days"] or []))
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(found, schema)], schema=schema)
+
+    schema = to_arrow_schema(MANIFEST)
+    return rows.mapInArrow(write, MANIFEST)

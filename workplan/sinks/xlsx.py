@@ -1,9 +1,9 @@
 """A minimal XLSX codec for one timesheet sheet, standard library only.
 
-``write_sheet`` renders rows of values with per-cell styles and merged
+``SheetWriter`` writes rows of values with per-cell styles and merged
 ranges; ``read_sheet`` decodes a workbook's active sheet into typed cells
 (``kind, text, number, ts``), recognising dates by number format and both
-date epochs. Both work on one file in memory inside a Spark task.
+date epochs.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+from collections.abc import Iterable
 from xml.sax.saxutils import escape
 
 # Cell fills of the timesheet: header, weekend header, then load classes.
@@ -106,38 +107,41 @@ def _cell(ref: str, value, style: int) -> str:
     return f'<c r="{ref}" s="{style}" t="inlineStr"><is><t{space}>{escape(text)}</t></is></c>'
 
 
-def write_sheet(rows, styles, merges) -> bytes:
-    """A one-sheet workbook.
+class SheetWriter:
+    """Writes a one-sheet workbook into an open stream, row by row, so a sheet's size doesn't matter."""
 
-    ``rows``: list of lists of values (str, int, float, None); ``styles``: the
-    same shape of style ids; ``merges``: ranges such as ``"A2:A4"``. Cells
-    whose value is None and style is plain are left out.
-    """
-    out = []
-    for r, (values, st) in enumerate(zip(rows, styles), start=1):
+    def __init__(self, stream) -> None:
+        self.zip, self.rows = zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED), 0
+        for name, content in (("[Content_Types].xml", _CONTENT_TYPES), ("_rels/.rels", _ROOT_RELS), ("xl/workbook.xml", _WORKBOOK),
+                              ("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS), ("xl/styles.xml", _styles())):
+            self.zip.writestr(name, content)
+        self.sheet = self.zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        self._write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                    '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
+
+    def _write(self, text: str) -> None:
+        self.sheet.write(text.encode())
+
+    def add(self, values: list, styles: list[int]) -> None:
+        """The next row: values (str, int, float, None) and style ids. Plain cells without a value are left out."""
+        self.rows += 1
         cells = "".join(
-            _cell(f"{column_letter(c)}{r}", v, s)
-            for c, (v, s) in enumerate(zip(values, st), start=1)
+            _cell(f"{column_letter(c)}{self.rows}", v, s)
+            for c, (v, s) in enumerate(zip(values, styles), start=1)
             if not (v is None and s == STYLE_PLAIN)
         )
-        out.append(f'<row r="{r}">{cells}</row>')
-    merge_xml = ""
-    if merges:
-        merge_xml = f'<mergeCells count="{len(merges)}">' + "".join(f'<mergeCell ref="{m}"/>' for m in merges) + "</mergeCells>"
-    sheet = (
-        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-        f'<sheetData>{"".join(out)}</sheetData>{merge_xml}</worksheet>'
-    )
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        z.writestr("_rels/.rels", _ROOT_RELS)
-        z.writestr("xl/workbook.xml", _WORKBOOK)
-        z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        z.writestr("xl/styles.xml", _styles())
-        z.writestr("xl/worksheets/sheet1.xml", sheet)
-    return buf.getvalue()
+        self._write(f'<row r="{self.rows}">{cells}</row>')
+
+    def close(self, merges: Iterable[str] = ()) -> None:
+        """Ends the sheet with its merged ranges, such as ``A2:A4``."""
+        self._write("</sheetData>")
+        opened = False
+        for merge in merges:
+            self._write(("" if opened else "<mergeCells>") + f'<mergeCell ref="{merge}"/>')
+            opened = True
+        self._write(("</mergeCells>" if opened else "") + "</worksheet>")
+        self.sheet.close()
+        self.zip.close()
 
 
 # ---------------------------------------------------------------- reading
