@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import diff, duck_connect, duck_rows, spark_rows
 from workplan import jobs
-from workplan.operators import access_sql, audits_sql, capacity_sql, plans_sql, requests_sql, summary_sql, workload_sql
+from workplan.operators import access_sql, audits_sql, capacity_sql, history_sql, plans_sql, requests_sql, summary_sql, workload_sql
 from workplan.plans import merge_sql
 
 CASES = {
@@ -51,6 +51,8 @@ CASES = {
     "employee_overwork_calendar": capacity_sql.EMPLOYEE_OVERWORK_CALENDAR_SQL,
     "department_weekly_load": capacity_sql.DEPARTMENT_WEEKLY_LOAD_SQL,
     "project_capacity_balance": capacity_sql.PROJECT_CAPACITY_BALANCE_SQL,
+    "build_load_history": history_sql.BUILD_LOAD_HISTORY_SQL,
+    "forecast_weekly_load": history_sql.FORECAST_WEEKLY_LOAD_SQL,
     "plan_revision_changes": audits_sql.PLAN_REVISION_CHANGES_SQL,
     "summary_vs_plan_drift": audits_sql.SUMMARY_VS_PLAN_DRIFT_SQL,
     "request_merge_latency": audits_sql.REQUEST_MERGE_LATENCY_SQL,

@@ -7,6 +7,8 @@ triggers an action unless the job's purpose is to write or validate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from workplan.operators import access as A
 from workplan.operators import assignments as AS
 from workplan.operators import audits as AU
 from workplan.operators import capacity as C
+from workplan.operators import history as H
+from workplan.operators import levelling as L
 from workplan.operators import plans as P
 from workplan.operators import requests as R
 from workplan.operators import summary as S
@@ -24,6 +28,7 @@ from workplan.plans import dispatch
 from workplan.plans import ingest as IN
 from workplan.plans import merge as M
 from workplan.plans import refresh
+from workplan.session import fresh_dir
 from workplan.sources import users as U
 from workplan.streaming import jobs as ST
 from workplan.sources.tables import Tables
@@ -350,6 +355,41 @@ def plan_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return AU.revision_changes(replaced, pp.tasks, pp.cells())
 
 
+def _plan_history(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All plan uploads, the times in which they were current, and the lines of those that ever were."""
+    uploads = P.uploads_with_prefix(t.plan_files)
+    periods = H.upload_periods(uploads)
+    return uploads, periods, P.PlanPipeline(t.sheet_rows, periods).lines
+
+
+def build_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a person's planned hours of a day with the period in which it held, written as a table."""
+    _, periods, lines = _plan_history(Tables(spark, data_dir))
+    path = fresh_dir(spark, "build_load_history")
+    H.load_history(lines, periods).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def forecast_weekly_load(spark: SparkSession, data_dir: str, now: dt.date | None = None) -> DataFrame:
+    """Hours to expect in the coming weeks; ``now`` is a Monday, by default that of the newest plan upload."""
+    uploads, periods, lines = _plan_history(Tables(spark, data_dir))
+    today = now or H.monday_of(uploads.agg(F.max("uploaded_at")).first()[0])
+    return H.forecast_weeks(H.weekly_hours(lines), periods, today)
+
+
+def level_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each person's overload goes away within their tasks' own dates; writes the levelled plan."""
+    lines = _current(Tables(spark, data_dir)).lines.where("daily_hours > 0").checkpoint()
+    windows = L.level_windows(lines).checkpoint()
+    L.levelled_plan(lines, windows).write.parquet(fresh_dir(spark, "level_workloads"))
+    return L.levelling_report(lines, windows)
+
+
+def propose_reassignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of overloaded people that colleagues on the same project could take over on the same day."""
+    return L.propose_reassignments(_current(Tables(spark, data_dir), materialize=True).lines)
+
+
 def summary_vs_plan_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored timesheet cells beside the hours that current plans give for the person and day."""
     t = Tables(spark, data_dir)
