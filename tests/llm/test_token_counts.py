@@ -1,6 +1,7 @@
 """Counts against the unigram model of the tokenizers library, ties included."""
 
 import random
+import tracemalloc
 
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -40,3 +41,14 @@ def test_table(spark):
         text = "" if r.doc_id is None else texts[r.doc_id]
         assert (r.n_tokens, r.n_chars) == (len(exact.encode(text, add_special_tokens=False).ids), len(text)), repr(text)
     assert token_counts(spark.createDataFrame([], "doc_id long, text string"), pieces).count() == 0
+
+
+def test_memory_stays_near_the_size_of_the_text():
+    counter = Counter([("a", -1.0), ("aa", -1.5), ("b", -1.0)])
+    text = "aab" * 400_000
+    tracemalloc.start()
+    try:
+        assert counter.count(text) == 800_000
+        assert tracemalloc.get_traced_memory()[1] < 5 * len(text)
+    finally:
+        tracemalloc.stop()

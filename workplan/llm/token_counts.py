@@ -10,8 +10,9 @@ per run of such characters if the vocabulary has no byte entries.
 
 Null and empty texts have no tokens. Repeated rows give repeated results, an
 empty table an empty result; other columns are not read and may have any name.
-Texts of any length are counted whole; each worker remembers the counts of a
-bounded number of words.
+Texts of any length are counted whole. Dynamic programming keeps as many
+positions as the longest entry has characters, and each worker remembers the
+counts of a bounded number of words.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ class Counter(dict):
         for piece, score in pieces:
             self.found.add_word(piece, (len(piece), score))
         self.found.make_automaton()
+        self.longest = max(len(piece) for piece, _ in pieces)
         self.unknown = min(s for _, s in pieces) - UNKNOWN_PENALTY
         self.byte_tokens = byte_tokens
 
@@ -69,26 +71,29 @@ class Counter(dict):
         return count
 
     def count(self, word: str) -> int:
-        """Tokens on the best path through ``word``."""
-        n = len(word)
-        matches = [[] for _ in range(n + 1)]
-        single = [False] * n
-        for last, (length, score) in self.found.iter(word):
-            matches[last + 1].append((last + 1 - length, score))
-            if length == 1:
-                single[last] = True
-        best, tokens, open_run = [0.0] * (n + 1), [0] * (n + 1), [False] * (n + 1)
-        for end in range(1, n + 1):
-            top = None
-            for start, score in sorted(matches[end]):
+        """Tokens on the best path through ``word``; only positions that a match can still start from are kept."""
+        size = self.longest + 1
+        best, tokens, open_run = [0.0] * size, [0] * size, [False] * size
+        matches = self.found.iter(word)
+        following = next(matches, None)
+        for end, char in enumerate(word, 1):
+            here, before = end % size, (end - 1) % size
+            top, count, single = None, 0, False
+            ending = []
+            while following and following[0] < end:
+                ending.append(following[1])
+                following = next(matches, None)
+            for length, score in sorted(ending, reverse=True):
+                start = (end - length) % size
+                single = single or length == 1
                 if top is None or score + best[start] > top:
-                    top, tokens[end] = score + best[start], tokens[start] + 1
-            if not single[end - 1] and (top is None or self.unknown + best[end - 1] > top):
-                top, open_run[end] = self.unknown + best[end - 1], True
-                more = len(word[end - 1].encode()) if self.byte_tokens else not open_run[end - 1]
-                tokens[end] = tokens[end - 1] + more
-            best[end] = top
-        return tokens[n]
+                    top, count = score + best[start], tokens[start] + 1
+            unknown = not single and (top is None or self.unknown + best[before] > top)
+            if unknown:
+                top = self.unknown + best[before]
+                count = tokens[before] + (len(char.encode()) if self.byte_tokens else not open_run[before])
+            best[here], tokens[here], open_run[here] = top, count, unknown
+        return tokens[len(word) % size]
 
     def count_text(self, text: str | None) -> int:
         if not text:
