@@ -175,13 +175,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per row: id, ``fingerprint`` (16 hex digits), ``component_id`` (smallest id reached), ``text_key``."""
     checkpoint_dir(docs.sparkSession)
     marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = marked.groupBy("print").agg(F.min("id").alias("first"))
-    joined = connected_components(close_prints(distinct.select("print"), max_bits)).withColumnRenamed("node", "print")
-    labelled = distinct.join(joined, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    component_of = labelled.join(smallest, "component").select("print", "component_id", "component")
+    # A fingerprint is named by its smallest id first, so the smallest name of a component holds the component's smallest id.
+    name = F.struct(F.min("id").isNull().alias("no_id"), F.min("id").alias("id"), F.col("print"))
+    distinct = marked.groupBy("print").agg(name.alias("node")).checkpoint()
+    links = close_prints(distinct.select("print"), max_bits)
+    for end in ("a", "b"):
+        links = links.join(distinct.select(F.col("print").alias(end), F.col("node").alias(f"node_{end}")), end)
+    joined = connected_components(links, "node_a", "node_b")
+    component_of = distinct.select("node").join(joined, "node", "left").select(
+        F.col("node.print").alias("print"), F.coalesce("component", "node").alias("component"))
     return marked.join(component_of, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id",
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component.id").alias("component_id"),
         "text_key", "component")
 
 
