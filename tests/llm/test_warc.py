@@ -48,3 +48,10 @@ def test_round_trip_and_revisits(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     assert warc.write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "a")).count() == 0
     assert warc.read_archive(spark, str(tmp_path / "a")).count() == 0
+
+
+def test_shards_are_even_whatever_the_ids(spark, tmp_path):
+    """One far-off id and many pages without id change nothing about the size of shards."""
+    rows = [(None if i % 3 == 0 else i, "u", f"{i:04d}" * 250, "x") for i in range(600)] + [(2**62, "u", "far", "x")]
+    manifest = warc.write_archive(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "a"), shard_bytes=20_000).collect()
+    assert 30 <= len(manifest) <= 32 and max(r.records for r in manifest) <= 22

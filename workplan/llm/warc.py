@@ -1,8 +1,8 @@
 """Web pages as WARC archives: deterministic sharded writing, and reading back.
 
-Records are sorted by page id and cut into shards at boundaries that follow
-from the table alone (bytes per range of ids), so the same pages always give
-the same files. Each shard is written record by record as gzip members, and a
+Records are sorted by page id and payload digest and cut into shards of equal
+size at boundaries that follow from the table alone, so the same pages always
+give the same files. Each shard is written record by record as gzip members, and a
 new file starts when the current one reaches its compressed size. Headers,
 record ids and digests are made anew from the payload. A file is written under
 a temporary name and renamed when complete, and only files in the manifest,
@@ -28,8 +28,10 @@ import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from workplan.llm.rows import small
@@ -37,7 +39,6 @@ from workplan.sinks.files import filesystem
 
 SHARD_BYTES = 64_000_000  # payload of one shard, about
 FILE_BYTES = 32_000_000  # compressed size at which a file is closed
-RANGES = 4096  # ranges of ids whose bytes decide the shard boundaries
 EPOCH = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "name string, records long, bytes long, sha256 string"
@@ -101,19 +102,38 @@ class ShardWriter:
             self.out, self.number = None, self.number + 1
 
 
-def shard_of(sized: DataFrame, shard_bytes: int):
-    """A column expression that gives each page id its shard; boundaries depend on the table only."""
-    low, high = sized.agg(F.min("page_id"), F.max("page_id")).first()
-    width = ((high or 0) - (low or 0)) // RANGES + 1
-    place = F.expr(f"page_id div {width}")
-    bounds, held = [], 0
-    for r in sized.where("page_id is not null").groupBy(place.alias("place")).agg(F.sum("bytes").alias("bytes")).orderBy("place").collect():
-        if held >= shard_bytes:
-            bounds.append(r.place)
-            held = 0
-        held += r.bytes
-    found = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= place)) if bounds else F.lit(0)
-    return F.when(F.col("page_id").isNull(), F.lit(0)).otherwise(found).cast("int"), len(bounds) + 1
+def sort_key():
+    """Text that sorts like (page id, digest), pages without id first."""
+    number = F.lpad(F.hex(F.expr("page_id ^ shiftleft(1L, 63)")), 16, "0")
+    return F.concat(F.when(F.col("page_id").isNull(), F.lit("0" * 17)).otherwise(F.concat(F.lit("1"), number)), F.substring(F.hex("digest"), 1, 16))
+
+
+def shard_starts(sized: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first sort key of every shard: where the bytes of all pages before reach the next ``shard_bytes``.
+
+    The running sum is taken within sorted partitions and moved on by the
+    bytes of the partitions before, so the result depends on the table only.
+    Only one key for each shard comes to the driver.
+    """
+    keyed = sized.select(sort_key().alias("key"), "bytes")
+    placed = keyed.repartitionByRange("key").sortWithinPartitions("key").withColumn("at", F.monotonically_increasing_id())
+    placed = placed.checkpoint().withColumn("part", F.shiftright("at", 33))
+    parts = placed.groupBy("part").agg(F.sum("bytes").alias("held"))
+    parts = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
+    upto = F.sum("bytes").over(Window.partitionBy("part").orderBy("at"))
+    begins = placed.withColumn("upto", upto).join(F.broadcast(parts), "part").select("key", (F.col("before") + F.col("upto") - F.col("bytes")).alias("begin"))
+    starts = begins.groupBy(F.expr(f"begin div {shard_bytes}")).agg(F.min("key").alias("key")).select("key").distinct()
+    return np.sort(np.array([r.key for r in starts.collect()], "S33"))
+
+
+def shard_of(starts: np.ndarray):
+    """A column with the shard of each page."""
+
+    @F.pandas_udf("int")
+    def find(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(starts, keys.to_numpy().astype("S33"), side="right") - 1)
+
+    return find(sort_key())
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -124,11 +144,11 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
                         F.encode(F.coalesce(F.col(html_col), F.lit("")), "UTF-8").alias("payload"))
     read = read.withColumns({"digest": F.unhex(F.sha1("payload")), "bytes": F.octet_length("payload").cast("long")})
     sized = read.select("page_id", "digest", "bytes").checkpoint()
-    shard, n = shard_of(sized, shard_bytes)
+    starts = shard_starts(sized, shard_bytes)
     repeated = sized.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "first", F.lit(True).alias("repeated"))
-    marked = read.join(small(repeated), "digest", "left").withColumn("shard", shard)
-    dealt = marked.repartition(n, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    marked = read.join(small(repeated), "digest", "left").withColumn("shard", shard_of(starts))
+    dealt = marked.repartitionById(max(1, len(starts)), "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, before, copy = None, None, 0
@@ -208,4 +228,4 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
     types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
     files = read_manifest(spark, folder).select("name")
     schema = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
-    return files.repartition(max(1, files.count()), "name").mapInArrow(run, schema)
+    return files.repartition(max(1, files.count())).mapInArrow(run, schema)
