@@ -1,5 +1,6 @@
 """Streams over shuffled, split, repeated input with a restart equal the batch results."""
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -81,6 +82,28 @@ def test_gating_stream_equals_batch(spark, small):
     assert spark_rows(sessions.verdicts(spark, out)) == spark_rows(expected)
 
 
+def test_late_logins_and_logouts_correct_verdicts(spark, tmp_path):
+    day = dt.datetime(2025, 3, 3)
+    at = lambda hour: day + dt.timedelta(hours=hour)
+    batches = [[(1, "an", at(1), "login"), (2, "an", at(8.5), "request"), (3, "an", at(10), "request"), (4, None, at(9), "request")],
+               [(5, "an", at(9.5), "login"), (2, "an", at(8.5), "request"), (6, "an", at(17.4), "request"), (7, "an", at(17.5), "request")],
+               [(8, "an", at(17), "logout"), (9, "binh", at(17), "request")]]
+    seen = []
+    for epoch, rows in enumerate(batches):
+        batch = spark.createDataFrame([(*r, None) for r in rows], SCHEMAS["auth_events"])
+        for _ in range(2):  # a replayed batch changes nothing
+            sessions.gate_batch(spark, batch, epoch, str(tmp_path))
+            seen.append({r.event_id: r.valid for r in sessions.verdicts(spark, str(tmp_path)).collect()})
+    assert seen[0] == seen[1] == {2: True, 3: False, 4: False}
+    assert seen[2] == seen[3] == {2: True, 3: True, 4: False, 6: True, 7: False}
+    assert seen[4] == seen[5] == {2: True, 3: True, 4: False, 6: False, 7: False, 9: False}
+
+
+def test_gating_moves_each_event_once(spark, small):
+    plan = A.gate_requests(Tables(spark, small).auth_events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_intake_queues_each_request_once(spark, small):
     t = Tables(spark, small)
     parts = split_table(os.path.join(small, "merge_requests.parquet"), 3, seed=1, repeat=0.5)

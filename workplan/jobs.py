@@ -454,13 +454,13 @@ def rebuild_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged request had a live session."""
-    return A.gate_requests(_events(Tables(spark, data_dir)))
+    return A.gate_requests(Tables(spark, data_dir).auth_events)
 
 
 def gate_merge_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each merge request had a live session when received; ``serve_merge_requests`` runs those that had."""
     t = Tables(spark, data_dir)
-    return A.gate_merge_requests(R.distinct_requests(t.merge_requests), _events(t))
+    return A.gate_merge_requests(R.distinct_requests(t.merge_requests), t.auth_events)
 
 
 def session_table_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

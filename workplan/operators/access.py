@@ -7,8 +7,8 @@ renew them. Events can arrive twice (same ``event_id``) and late (by ``ts``).
 
 Scale: one account (the service account) makes about a tenth of all events,
 and any user may hold a third. Per-user state is therefore computed with
-aggregates (partial aggregation splits a hot user over all map tasks) or with
-the time-bucketed as-of lookup, never with a window over a whole user.
+aggregates (partial aggregation splits a hot user over all map tasks) or by
+spans of time, never with a window over a whole user.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workplan.functions.dates import seconds_between_sql
+from workplan.functions.dates import hour_bucket_sql, seconds_between_sql
 from workplan.functions.text import session_id_for
 from workplan.operators.asof import AT_OR_BEFORE, asof_latest
 
-SESSION_TTL = "INTERVAL 8 HOURS"
+SESSION_HOURS = 8
+SESSION_TTL = f"INTERVAL {SESSION_HOURS} HOURS"
 STATE_ACTIONS = ("login", "logout")
 
 
@@ -91,36 +92,34 @@ def rebuild_session_table(sessions: DataFrame, events: DataFrame) -> DataFrame:
     return untouched.select("session_id", "user_id", "created_at", "expires_at").unionByName(fresh)
 
 
-def _state_side(events: DataFrame) -> DataFrame:
-    return events.where(F.col("action").isin(*STATE_ACTIONS)).select(
-        "username", F.col("ts").alias("_t"), F.col("event_id").alias("_seq"),
-        F.struct(F.col("action").alias("action"), F.col("ts").alias("ts")).alias("state"),
-    )
+def _judged(asked: DataFrame, events: DataFrame) -> DataFrame:
+    """``asked`` (``username``, ``ts`` and ``seq``, among others) with ``valid``: whether the user had a live session then.
 
+    Valid when the last login or logout before it (by ``(ts, seq)``) is a login that comes less than eight hours
+    earlier. A login or logout therefore only matters in its own span of eight hours and the next, so both
+    sides meet in one exchange, and a busy user spreads over as many tasks as there are spans.
+    """
+    span = F.expr(hour_bucket_sql("ts", SESSION_HOURS))
+    live_until = F.when(F.col("action") == "login", F.col("ts") + F.expr(SESSION_TTL)).otherwise(F.col("ts"))
+    states = events.where(F.col("action").isin(*STATE_ACTIONS) & F.col("username").isNotNull() & F.col("ts").isNotNull()).select(
+        "username", "ts", F.col("event_id").alias("seq"), live_until.alias("live_until"), F.explode(F.array(span, span + 1)).alias("span"))
+    both = asked.withColumn("span", span).unionByName(states, allowMissingColumns=True)
+    so_far = Window.partitionBy("username", "span").orderBy("ts", "seq", F.col("live_until").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    valid = F.coalesce(F.col("ts") < F.last("live_until", ignorenulls=True).over(so_far), F.lit(False))
+    return both.withColumn("valid", valid).where("live_until IS NULL").drop("live_until")
 
-VALID_SQL = f"coalesce(asof.action = 'login' AND _t < asof.ts + {SESSION_TTL}, false)"
 
+def gate_requests(events: DataFrame) -> DataFrame:
+    """Every request event judged once against the user's session at that moment, however often it was delivered."""
+    requests = events.where(F.col("action") == "request").select("username", "ts", F.col("event_id").alias("seq"))
+    # Copies lie in one span, so dropping them needs no exchange of its own.
+    return _judged(requests, events).distinct().select(F.col("seq").alias("event_id"), "username", "ts", "valid")
 
-def gate_requests(events: DataFrame, bucket_hours: int = 1) -> DataFrame:
-    """Every request event judged against the user's session at that moment.
 
-    Valid when the last login/logout before it (by ``(ts, event_id)``) is a
-    login and the request comes strictly before that login plus 8 hours.
-    """
-    requests = events.where(F.col("action") == "request").select(
-        "event_id", "username", "ts", F.col("ts").alias("_t"), F.col("event_id").alias("_seq")
-    )
-    judged = asof_latest(requests, _state_side(events), ["username"], "state", bucket_hours=bucket_hours)
-    return judged.select("event_id", "username", "ts", F.expr(VALID_SQL).alias("valid"))
-
-
-def gate_merge_requests(requests: DataFrame, events: DataFrame, bucket_hours: int = 1) -> DataFrame:
+def gate_merge_requests(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Each distinct merge request judged at ``received_at`` (events at that instant count)."""
-    left = requests.select(
-        "request_id", "received_at", "username", F.col("received_at").alias("_t"), F.lit(AT_OR_BEFORE).alias("_seq")
-    )
-    judged = asof_latest(left, _state_side(events), ["username"], "state", bucket_hours=bucket_hours)
-    return judged.select("request_id", "received_at", "username", F.expr(VALID_SQL).alias("valid"))
+    asked = requests.select("username", F.col("received_at").alias("ts"), F.lit(AT_OR_BEFORE).alias("seq"), "request_id")
+    return _judged(asked, events).select("request_id", F.col("ts").alias("received_at"), "username", "valid")
 
 
 def session_durations(events: DataFrame, bucket_hours: int = 1) -> DataFrame:

@@ -27,7 +27,7 @@ def run_requests(spark: SparkSession, data_dir: str, requests: DataFrame, out_di
     """
     t = Tables(spark, data_dir)
     requests = R.distinct_requests(requests)
-    judged = A.gate_merge_requests(requests, A.distinct_events(t.auth_events)).checkpoint()
+    judged = A.gate_merge_requests(requests, t.auth_events).checkpoint()
     approved = requests.join(judged.where("valid").select(*R.REQUEST), R.REQUEST, "left_semi").checkpoint()
     rp = R.RequestPipeline(approved, t.plan_files, t.sheet_rows)
     merged = write_merges(rp, os.path.join(out_dir, "merged")).select(*R.REQUEST, "error_kind", "n_overwork_days")

@@ -30,7 +30,7 @@ def stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | No
 
 # Version of the on-disk state layout; a new layout starts from a new folder
 # instead of resuming state written in an older one.
-STATE_LAYOUT = 5
+STATE_LAYOUT = 6
 
 
 def _dirs(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
