@@ -7,8 +7,10 @@ import tempfile
 import pyarrow.parquet as pq
 
 from tests.sheets import date, frame, plan_file, plan_rows, request, task
+from workplan.jobs import notify_overwork_planners
 from workplan.operators.requests import rows_of_files
 from workplan.plans.dispatch import serve_merge_requests
+from workplan.plans.merge import run_dir
 from workplan.plans.refresh import refresh_requests
 
 MONDAY = date(2025, 3, 3)
@@ -43,6 +45,19 @@ def test_each_request_ends_once_and_refused_ones_write_nothing(spark):
     assert {r.request_id for r in spark.read.parquet(f"{out}/merged/errors").collect()} == {"bad"}
 
 
+def test_each_planner_gets_one_notice_among_others(spark):
+    data = folder()
+    files = [(i, f"plans/{i}.xlsx", f"planner{i % 3}", AT, 1000) for i in range(6)]
+    tables = {"plan_files": files, "sheet_rows": [r for i in range(6) for r in one_day_plan(i, 9, who=f"An {i}")]}
+    for name, rows in tables.items():
+        pq.write_table(frame(spark, name, rows).toArrow(), os.path.join(data, f"{name}.parquet"))
+    assert notify_overwork_planners(spark, data).count() == 6
+    out = run_dir(spark, data, "notify_overwork_planners").removeprefix("file://")
+    notices = {r.planner: [d.employee for d in r.person_days] for r in spark.read.json(out).collect()}
+    assert notices == {f"planner{k}": [f"An {k}", f"An {k + 3}"] for k in range(3)}
+    assert not any(os.path.isdir(os.path.join(out, x)) for x in os.listdir(out))
+
+
 def test_rows_of_other_files_stop_at_the_scan(spark):
     rows = frame(spark, "sheet_rows", one_day_plan(1, 9) + one_day_plan(2, 9) + one_day_plan(3, 9))
     path = folder() + "/rows"

@@ -240,12 +240,11 @@ def employee_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notify_overwork_planners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upload that pushed each person-day above eight hours, written as one notice per planner."""
+    """The upload that pushed each person-day above eight hours, written as one notice (a JSON document) per planner."""
     t = Tables(spark, data_dir)
     uploads = P.current_uploads(t.plan_files).join(t.plan_files.select("file_id", "uploaded_by", "uploaded_at"), "file_id")
     causes = W.overwork_causes(_current(t).lines, uploads).checkpoint()
-    notices = causes.withColumn("planner", F.col("uploaded_by")).repartition("planner")
-    notices.write.mode("overwrite").partitionBy("planner").json(M.run_dir(spark, data_dir, "notify_overwork_planners"))
+    W.planner_notices(causes).write.mode("overwrite").json(M.run_dir(spark, data_dir, "notify_overwork_planners"))
     return causes
 
 

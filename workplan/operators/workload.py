@@ -268,3 +268,12 @@ def overwork_causes(lines: DataFrame, uploads: DataFrame, limit: float = DAILY_L
     last = crossing.groupBy("employee", "work_date").agg(F.max(F.struct(
         "uploaded_at", "file_id", "uploaded_by", "path", "hours_before", F.col("day_hours").alias("total_hours"))).alias("u"))
     return last.select("employee", "work_date", "u.file_id", "u.uploaded_by", "u.path", "u.hours_before", "u.total_hours")
+
+
+def planner_notices(causes: DataFrame) -> DataFrame:
+    """One row per ``planner`` with all person-days that their uploads pushed above the limit.
+
+    Planners are as many as staff, so a notice is a document among others and not a file of its own.
+    """
+    person_day = F.struct(*[c for c in causes.columns if c != "uploaded_by"])
+    return causes.groupBy(F.col("uploaded_by").alias("planner")).agg(F.array_sort(F.collect_list(person_day)).alias("person_days"))
