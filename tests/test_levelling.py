@@ -130,6 +130,13 @@ def test_history_skips_uploads_that_change_nothing(spark):
     assert got == [(t[0], t[2], Decimal("8.00")), (t[3], t[4], Decimal("0.00")), (t[4], None, Decimal("1.50"))]
 
 
+def test_history_holds_no_totals_in_memory_before_the_exchange(spark):
+    uploads = spark.createDataFrame([(1, "a", dt.datetime(2025, 2, 1))], UPLOADS)
+    lines = spark.createDataFrame([(1, 9, 0, "An", "P", MONDAY, MONDAY, 8.0)], LINES)
+    plan = H.load_history(lines, H.upload_periods(uploads))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
+
+
 def test_forecast_scales_by_earlier_growth(spark):
     week = dt.timedelta(days=7)
     at = [dt.datetime(2025, 2, 20), dt.datetime(2025, 3, 3), dt.datetime(2025, 3, 10)]

@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from workplan.operators.requests import load_spans, span_days
+from workplan.functions.text import exact_hours_sql
+from workplan.operators.plans import expand_days
+from workplan.operators.requests import load_spans
 
 HOURS = "decimal(28,2)"
 
@@ -28,19 +30,19 @@ def load_history(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """Every total that a person-day ever had, with the period in which it held.
 
     ``lines`` are those of all uploads in ``periods``. The hours of an upload come in when it arrives and
-    go out when it is replaced. Changes of one moment are added up first, so an upload that repeats
-    the hours of the one before leaves nothing to sort. A person-day without any
+    go out when it is replaced. All changes of one moment count together, so an upload that repeats
+    the hours of the one before changes nothing. They are added up where they are sorted: hardly two share
+    a person, day and moment, so adding them up earlier would hold them all in memory. A person-day without any
     line has no row for that time.
     """
-    per_file = span_days(load_spans(lines, ["employee", "file_id"])).join(periods, "file_id")
-    edges = per_file.select("employee", "work_date", F.explode(F.array(
-        F.struct(F.col("valid_from").alias("at"), F.col("total_hours").alias("hours"), F.lit(1).alias("files")),
-        F.struct(F.col("valid_to").alias("at"), (-F.col("total_hours")).cast(HOURS).alias("hours"), F.lit(-1).alias("files")))).alias("e"))
-    changes = edges.select("employee", "work_date", "e.*").where("at IS NOT NULL").groupBy("employee", "work_date", "at").agg(
-        F.sum("hours").alias("hours"), F.sum("files").alias("files")).where("hours <> 0 OR files <> 0")
-    order = Window.partitionBy("employee", "work_date").orderBy("at")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    total = F.when(F.sum("files").over(so_far) > 0, F.sum("hours").over(so_far)).cast(HOURS)
+    hours = F.coalesce(F.expr(exact_hours_sql("hours")), F.lit(0)).cast(HOURS)
+    cells = expand_days(lines.join(periods, "file_id"), ["employee", "valid_from", "valid_to"]).withColumn("hours", hours)
+    edges = cells.select("employee", "work_date", F.explode(F.array(
+        F.struct(F.col("valid_from").alias("at"), F.col("hours"), F.lit(1).alias("cells")),
+        F.struct(F.col("valid_to").alias("at"), (-F.col("hours")).cast(HOURS).alias("hours"), F.lit(-1).alias("cells")))).alias("e"))
+    changes = edges.select("employee", "work_date", "e.*").where("at IS NOT NULL")
+    so_far = Window.partitionBy("employee", "work_date").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.when(F.sum("cells").over(so_far) > 0, F.sum("hours").over(so_far)).cast(HOURS)
     states = changes.select("employee", "work_date", F.col("at").alias("valid_from"), total.alias("total_hours"))
     changed = states.withColumn("before", F.lag("total_hours").over(Window.partitionBy("employee", "work_date").orderBy("valid_from")))
     changed = changed.where(~F.col("total_hours").eqNullSafe(F.col("before")))
