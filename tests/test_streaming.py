@@ -15,6 +15,7 @@ from workplan.operators import plans as P
 from workplan.operators import workload as W
 from workplan.sources.tables import SCHEMAS, Tables
 from workplan.streaming import intake, plans, sessions
+from workplan.streaming.versioned import read_all, write_version
 
 
 def split_table(src, n_parts, seed, repeat=0.0):
@@ -65,6 +66,13 @@ def test_plan_stream_equals_batch(spark, small):
     assert spark_rows(plans.open_alerts(spark, out)) == spark_rows(daily.where(F.col("total_hours") > 8))
 
 
+def test_each_bucket_of_a_batch_is_one_file(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 10).withColumn("_b", F.col("id") % 4)
+    write_version(rows, str(tmp_path), 0, buckets=["_b"])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+    assert read_all(spark, str(tmp_path), "id long, _b int").count() == 100
+
+
 def test_session_stream_equals_batch(spark, small):
     t = Tables(spark, small)
     parts = split_table(os.path.join(small, "auth_events.parquet"), 5, seed=5, repeat=0.1)

@@ -24,9 +24,11 @@ def hadoop_exists(spark: SparkSession, path: str) -> bool:
 def write_version(df: DataFrame, path: str, epoch: int, buckets: list[str] | None = None) -> None:
     """Rows of one micro-batch; replaying the epoch replaces them.
 
-    ``buckets`` are extra leading partition columns that let readers prune.
+    ``buckets`` are extra leading partition columns that let readers prune. Rows of a bucket are
+    brought together first, or every task would write a file into each of them.
     """
     spark = df.sparkSession
+    df = df.repartition(*buckets) if buckets else df
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
