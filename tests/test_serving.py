@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 
 from tests.sheets import date, frame, plan_file, plan_rows, request, task
 from workplan.jobs import notify_overwork_planners
+from workplan.operators import requests
 from workplan.operators.requests import rows_of_files
 from workplan.plans.dispatch import serve_merge_requests
-from workplan.plans.merge import run_dir
+from workplan.plans.merge import run_dir, write_merges
 from workplan.plans.refresh import refresh_requests
 
 MONDAY = date(2025, 3, 3)
@@ -45,6 +46,15 @@ def test_each_request_ends_once_and_refused_ones_write_nothing(spark):
     assert {r.request_id for r in spark.read.parquet(f"{out}/merged/errors").collect()} == {"bad"}
 
 
+def test_the_load_of_requests_is_swept_once(spark, monkeypatch):
+    sweeps, sweep = [], requests.load_spans
+    monkeypatch.setattr(requests, "load_spans", lambda *a: sweeps.append(a) or sweep(*a))
+    tables = [frame(spark, "merge_requests", [request("ok", ["plans/a.xlsx"])]), frame(spark, "plan_files", [plan_file(1, "plans/a.xlsx")]),
+              frame(spark, "sheet_rows", one_day_plan(1, 9))]
+    assert [r.n_overwork_days for r in write_merges(requests.RequestPipeline(*tables), folder()).collect()] == [1]
+    assert len(sweeps) == 1
+
+
 def test_each_planner_gets_one_notice_among_others(spark):
     data = folder()
     files = [(i, f"plans/{i}.xlsx", f"planner{i % 3}", AT, 1000) for i in range(6)]

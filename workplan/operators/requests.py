@@ -102,6 +102,7 @@ class RequestPipeline:
         self.rejects = self.plans.rejects
         self.lines = self.plans.lines
         self._timesheet: DataFrame | None = None
+        self._spans: DataFrame | None = None
 
     def numbered_lines(self) -> DataFrame:
         """Lines with each person's number in their file."""
@@ -148,8 +149,14 @@ class RequestPipeline:
         return P.expand_days(rows, keep=[*REQUEST, "file_idx", "row_idx", "member_pos", "employee"])
 
     def load_spans(self) -> DataFrame:
+        if self._spans is not None:
+            return self._spans
         return load_spans(self.merge_listings().join(self.lines, "file_id"), [*REQUEST, "employee"])
 
+    def keep_load(self) -> None:
+        """Sweep the load once, for jobs that read it several times."""
+        self._spans = self.load_spans().checkpoint()
+
     def daily_load(self) -> DataFrame:
         """Exact total of each person and day with a cell; weekends are 0."""
         return span_days(self.load_spans())

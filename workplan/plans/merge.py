@@ -72,6 +72,7 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 
 def write_merges(rp: R.RequestPipeline, out: str) -> DataFrame:
     """Merge for every request without a summary file; returns their outcomes."""
+    rp.keep_load()
     result = outcomes(rp).checkpoint()
     ok = result.where(F.col("status") == "ok").select(*REQUEST)
     failed = result.where(F.col("status") == "error").select(*REQUEST)
