@@ -111,6 +111,18 @@ def test_proposals_are_complete_and_keep_the_rules(spark, seed, people):
     check_proposal(rows, got)
 
 
+def test_people_meet_the_days_of_their_projects_as_bits(spark):
+    days = weekdays(dt.date(1969, 11, 3), dt.date(1970, 3, 1))
+    bits = L.day_bits(spark.createDataFrame([(d, "P") for d in days], "work_date date, project_code string"), "project_code")
+    assert bits.count() == 2 and sorted(r.work_date for r in L.bit_days(bits).collect()) == days
+    team = spark.createDataFrame([("P", "a"), ("P", "b"), ("Q", "c")], "project_code string, employee string")
+    load = spark.createDataFrame([("a", days[1], 8), ("a", days[2], 7), ("b", days[3], 9)], "employee string, work_date date, total_hours int")
+    room = L.with_room(bits, team, load, 8)
+    assert room.count() == 2 * 2
+    assert sorted((r.employee, r.work_date) for r in L.bit_days(room).collect()) == sorted(
+        (p, d) for p in "ab" for d in days if (p, d) not in {("a", days[1]), ("b", days[3])})
+
+
 def test_nobody_to_relieve(spark):
     for rows in ([], [(1, 1, 0, "a", "P", MONDAY, MONDAY, 9.0)]):
         lines = spark.createDataFrame(rows, LINES)
