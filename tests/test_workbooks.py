@@ -163,3 +163,22 @@ def test_a_sheet_is_written_without_being_held():
     book.close()
     assert tracemalloc.get_traced_memory()[1] < 2_000_000
     tracemalloc.stop()
+
+
+def test_lines_carry_only_the_days_they_fill(written):
+    rp, _ = written
+    lines = sheet_lines(rp.timesheet(), rp.calendar(), rp.daily_load()).collect()
+    assert {(r.employee, r.start_date): len(r.cells) for r in lines if r.project_code == "P-B"} == {
+        ("Chi", "2025-03-03"): 1, ("An", "2025-03-06"): 1, ("Chi", "2025-03-10"): 1}
+    assert rp.calendar().count() == 9
+
+
+def test_kept_lines_are_those_worked_out_anew(written):
+    from workplan.operators.plans import number_employees
+
+    rp, _ = written
+    numbered = rp.lines.join(number_employees(rp.lines), ["file_id", "employee"])
+    kept = R.RequestPipeline(rp.requests, rp.plans.files, rp.sheet_rows, rp.resolved, rp.plans)
+    kept.keep_lines()
+    assert "LogicalRDD" in kept.lines._jdf.queryExecution().analyzed().toString(), "read back, not decoded again"
+    assert sorted(kept.numbered_lines().select(*numbered.columns).collect()) == sorted(numbered.collect())

@@ -101,12 +101,36 @@ class RequestPipeline:
         self.plans = plans
         self.rejects = self.plans.rejects
         self.lines = self.plans.lines
+        self._numbered: DataFrame | None = None
         self._timesheet: DataFrame | None = None
+        self._calendar: DataFrame | None = None
         self._spans: DataFrame | None = None
+        self._summary_rows: DataFrame | None = None
 
     def numbered_lines(self) -> DataFrame:
-        """Lines with each person's number in their file."""
-        return self.lines.join(P.number_employees(self.lines), ["file_id", "employee"])
+        """Lines with each person's number in their file, by first appearance as in ``number_employees``.
+
+        Both windows work on rows dealt out by file, so the lines are exchanged once and not joined to themselves.
+        """
+        if self._numbered is not None:
+            return self._numbered
+        first = F.min(F.struct("row_idx", "member_pos")).over(Window.partitionBy("file_id", "employee"))
+        number = F.dense_rank().over(Window.partitionBy("file_id").orderBy("first_line", "employee"))
+        dealt = self.lines.repartition("file_id")
+        return dealt.withColumn("first_line", first).withColumn("employee_no", number).drop("first_line")
+
+    def keep_lines(self) -> None:
+        """Work the lines out once, for jobs that read them several times."""
+        if self._numbered is None:
+            self._numbered = self.numbered_lines().checkpoint()
+            self.lines = self._numbered.select(*P.LINE_COLUMNS)
+
+    def summary_rows(self) -> DataFrame:
+        """Sheet rows of the earlier timesheets that requests name, read once for all that need them."""
+        if self._summary_rows is None:
+            named = self.resolved.where((F.col("file_idx") == -1) & F.col("found")).select("file_id").distinct()
+            self._summary_rows = rows_of_files(self.sheet_rows, named).checkpoint()
+        return self._summary_rows
 
     # ------------------------------------------------------------ merges
 
@@ -129,6 +153,8 @@ class RequestPipeline:
 
     def calendar(self) -> DataFrame:
         """Each merge request's day columns, file by file, first position kept."""
+        if self._calendar is not None:
+            return self._calendar
         spans = self.lines.groupBy("file_id").agg(
             F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day")
         )
@@ -153,6 +179,10 @@ class RequestPipeline:
             return self._spans
         return load_spans(self.merge_listings().join(self.lines, "file_id"), [*REQUEST, "employee"])
 
+    def keep_calendar(self) -> None:
+        """Lay out the day columns once, for jobs that read them several times."""
+        self._calendar = self.calendar().checkpoint()
+
     def keep_load(self) -> None:
         """Sweep the load once, for jobs that read it several times."""
         self._spans = self.load_spans().checkpoint()

@@ -19,7 +19,7 @@ from workplan.operators import requests as R
 from workplan.operators import summary as S
 from workplan.operators.plans import expand_days
 from workplan.plans.merge import run_dir
-from workplan.sinks.workbooks import CLASS_OF_DAY_SQL, LINE_COLUMNS, day_columns, sheet_heads, write_workbooks
+from workplan.sinks.workbooks import day_columns, sheet_heads, with_day_cells, write_workbooks
 from workplan.sources.tables import Tables
 
 REQUEST = R.REQUEST
@@ -45,7 +45,7 @@ def append_cells(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
     summaries = rp.resolved.where((F.col("file_idx") == -1) & F.col("found")).join(ok, REQUEST, "left_semi").select(
         *REQUEST, "file_id"
     )
-    days = S.unpivot_days(S.filled_labels(rp.sheet_rows, summaries))
+    days = S.unpivot_days(S.filled_labels(rp.summary_rows(), summaries))
     old = summaries.join(days, "file_id").select(
         *REQUEST, F.lit(0).alias("part"), F.col("file_id"), "row_idx", "employee", "work_date", "hours"
     )
@@ -67,7 +67,7 @@ def append_daily_load(cells: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame
 def summary_calendar(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
     """Day columns of an appended timesheet: the summary's days in their own order, then new days."""
     summaries = rp.resolved.where((F.col("file_idx") == -1) & F.col("found")).join(ok, REQUEST, "left_semi")
-    old = summaries.join(S.header_days(rp.sheet_rows, summaries.select("file_id")), "file_id").select(
+    old = summaries.join(S.header_days(rp.summary_rows(), summaries.select("file_id")), "file_id").select(
         *REQUEST, F.lit(-1).alias("file_idx"), F.col("col_no").alias("pos"), "work_date"
     )
     spans = rp.lines.groupBy("file_id").agg(F.min("start_date").alias("a"), F.max("end_date").alias("b"))
@@ -92,7 +92,7 @@ def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, cal: DataFrame, d
     summaries = rp.resolved.where((F.col("file_idx") == -1) & F.col("found")).join(ok, REQUEST, "left_semi").select(
         *REQUEST, "file_id"
     )
-    filled = S.filled_labels(rp.sheet_rows, summaries.select("file_id"))
+    filled = S.filled_labels(rp.summary_rows(), summaries.select("file_id"))
     values = S.unpivot_days(filled).groupBy("file_id", "row_idx", "work_date").agg(F.sum("hours").alias("hours"))
     value_map = values.groupBy("file_id", "row_idx").agg(
         F.map_from_entries(F.collect_list(F.struct("work_date", "hours"))).alias("vals")
@@ -122,21 +122,16 @@ def combined_sheet_lines(rp: R.RequestPipeline, ok: DataFrame, cal: DataFrame, d
     both = old.unionByName(new).withColumn(
         "row_no", F.row_number().over(Window.partitionBy(*REQUEST).orderBy("part", "pos")).cast("int")
     )
-    totals = daily.groupBy(*REQUEST, "employee").agg(
-        F.map_from_entries(F.collect_list(F.struct("work_date", "total_hours"))).alias("totals")
-    )
     hours = (
         "CASE WHEN part = 0 THEN transform(days, d -> element_at(vals, d)) ELSE transform(days, d -> "
         "CASE WHEN d >= d0 AND d <= d1 THEN CASE WHEN weekday(d) < 5 THEN daily_hours ELSE CAST(0 AS DOUBLE) END END) END"
     )
-    lines = both.join(day_columns(cal), REQUEST).withColumn("hours", F.expr(hours)).join(totals, [*REQUEST, "employee"], "left").withColumn(
-        "classes", F.expr(CLASS_OF_DAY_SQL.format(limit=limit))
-    )
-    return lines.select(*LINE_COLUMNS)
+    return with_day_cells(both.join(day_columns(cal), REQUEST).withColumn("hours", F.expr(hours)), daily, limit)
 
 
 def write_appends(rp: R.RequestPipeline, out: str) -> tuple[DataFrame, DataFrame]:
     """Append for every request with a summary file; returns their outcomes and the person-day totals of those that succeed."""
+    rp.keep_lines()
     outcomes = append_outcomes(rp).checkpoint()
     ok = outcomes.where("error_kind is null").select(*REQUEST)
     result = append_daily_load(append_cells(rp, ok)).checkpoint()

@@ -60,7 +60,7 @@ def report_documents(rp: R.RequestPipeline, ok: DataFrame) -> DataFrame:
 def write_request_workbooks(rp: R.RequestPipeline, ok: DataFrame, out_dir: str) -> DataFrame:
     """A workbook for every request in ``ok``, also for those without lines."""
     sheet = rp.timesheet().join(ok, REQUEST, "left_semi")
-    lines = sheet_lines(sheet, rp.calendar(), rp.daily_load())
+    lines = sheet_lines(sheet, rp.calendar(), rp.overwork())
     return write_workbooks(lines, sheet_heads(ok, rp.calendar(), R.label_runs(sheet)), out_dir)
 
 
@@ -72,6 +72,8 @@ def run_dir(spark: SparkSession, data_dir: str, job: str) -> str:
 
 def write_merges(rp: R.RequestPipeline, out: str) -> DataFrame:
     """Merge for every request without a summary file; returns their outcomes."""
+    rp.keep_lines()
+    rp.keep_calendar()
     rp.keep_load()
     result = outcomes(rp).checkpoint()
     ok = result.where(F.col("status") == "ok").select(*REQUEST)

@@ -1,7 +1,7 @@
 """Colour-coded timesheet workbooks, one per merge request.
 
-Lines are laid against the request's calendar with array expressions (hours
-and load class per day column). The calendar and the merged label ranges are
+Lines are laid against the request's calendar with array expressions and
+carry only the day cells they fill, with hours and load class. The calendar and the merged label ranges are
 sent once per workbook, beside its lines. A request without lines gets a
 workbook with the header row only. One with more lines than a sheet can hold
 gets several workbooks. Lines are written as they arrive, so a worker never holds a sheet.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from workplan.operators.requests import DAILY_LIMIT, REQUEST, pivot_rows
+from workplan.functions.dates import iso_date_sql
+from workplan.operators.requests import DAILY_LIMIT, PIVOT_HOURS_SQL, REQUEST
 from workplan.operators.summary import HEADER_TEXTS
 from workplan.sinks import xlsx
 from workplan.sinks.files import atomic_output
@@ -38,12 +39,14 @@ MANIFEST = T.StructType([
 ])
 
 LINE_COLUMNS = [*REQUEST, "row_no", "employee_no", "employee", "project_code", "description", "start_date", "end_date",
-                "hours", "classes"]
-
-CLASS_OF_DAY_SQL = (
-    "transform(hours, (h, i) -> CASE WHEN h IS NULL THEN NULL WHEN h > {limit} THEN 'over' "
-    "WHEN coalesce(element_at(totals, days[i]) > {limit}, false) THEN 'warning' "
-    "WHEN h < {limit} THEN 'normal' END)"
+                "cells"]
+
+# The filled day cells of a line: position among the day columns, hours and load class.
+DAY_CELLS_SQL = (
+    "transform(filter(transform(hours, (h, i) -> named_struct('day', i, 'hours', h)), c -> c.hours IS NOT NULL), "
+    "c -> named_struct('day', c.day, 'hours', c.hours, 'class', CASE WHEN c.hours > {limit} THEN 'over' "
+    "WHEN coalesce(array_contains(full_days, days[c.day]), false) THEN 'warning' "
+    "WHEN c.hours < {limit} THEN 'normal' END))"
 )
 
 
@@ -61,18 +64,19 @@ def sheet_heads(requests: DataFrame, calendar: DataFrame, runs: DataFrame) -> Da
         *REQUEST, F.expr("transform(days, d -> date_format(d, 'yyyy-MM-dd'))").alias("days"), "weekend", "merges")
 
 
+def with_day_cells(lines: DataFrame, daily_load: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
+    """Lines with ``hours`` for each of their ``days``, as they are written; of the load, only days above ``limit`` matter."""
+    full = daily_load.where(F.col("total_hours") > F.lit(limit)).groupBy(*REQUEST, "employee").agg(
+        F.collect_list("work_date").alias("full_days"))
+    return lines.join(full, [*REQUEST, "employee"], "left").withColumn(
+        "cells", F.expr(DAY_CELLS_SQL.format(limit=limit))).select(*LINE_COLUMNS)
+
+
 def sheet_lines(timesheet: DataFrame, calendar: DataFrame, daily_load: DataFrame, limit: float = DAILY_LIMIT) -> DataFrame:
-    """Per line: labels, and hours and class per day column."""
-    pivot = pivot_rows(timesheet, calendar)
-    totals = daily_load.groupBy(*REQUEST, "employee").agg(
-        F.map_from_entries(F.collect_list(F.struct("work_date", "total_hours"))).alias("totals")
-    )
-    lines = (
-        pivot.join(day_columns(calendar), REQUEST)
-        .join(totals, [*REQUEST, "employee"], "left")
-        .withColumn("classes", F.expr(CLASS_OF_DAY_SQL.format(limit=limit)))
-    )
-    return lines.select(*LINE_COLUMNS)
+    """Per line: labels, and hours and class of the days it fills."""
+    laid = timesheet.join(day_columns(calendar), REQUEST).withColumn("hours", F.expr(PIVOT_HOURS_SQL))
+    dates = {c: F.expr(iso_date_sql(c)) for c in ("start_date", "end_date")}
+    return with_day_cells(laid, daily_load, limit).withColumns(dates)
 
 
 def _safe(name: str) -> str:
@@ -124,20 +128,34 @@ class Workbook:
         self.labels = {letter: MergedLabels([r for r in head["merges"] or [] if r["column"] == c], skipped, head["n_lines"])
                        for c, letter in RUN_LETTERS.items()}
         self.writer = xlsx.SheetWriter(stream)
-        self.writer.add([*HEADER_TEXTS, *days], [xlsx.STYLE_HEADER] * len(HEADER_TEXTS) + [
-            xlsx.STYLE_WEEKEND_HEADER if w else xlsx.STYLE_HEADER for w in weekend])
+        self.writer.add([(text, xlsx.STYLE_HEADER) for text in HEADER_TEXTS] + [
+            (day, xlsx.STYLE_WEEKEND_HEADER if w else xlsx.STYLE_HEADER) for day, w in zip(days, weekend)])
 
     def add(self, line: dict) -> None:
+        """The next line; ``filled`` tells which day columns its ``hours`` stand in, without it they start at the first."""
         row = self.writer.rows + 1
         merged = [None if labels.hides(row) else line[c] for c, labels in zip(RUN_LETTERS, self.labels.values())]
         labels = [_ordinal(merged[0]), *merged[1:], line["description"], line["start_date"], line["end_date"]]
-        self.writer.add(labels + line["hours"], [xlsx.STYLE_LABEL] * len(labels) + [
-            xlsx.CLASS_STYLE.get(c, xlsx.STYLE_PLAIN) for c in line["classes"]])
+        filled = line.get("filled", range(len(line["hours"])))
+        self.writer.add([(label, xlsx.STYLE_LABEL) for label in labels], (
+            (len(labels) + day + 1, hours, xlsx.CLASS_STYLE.get(load, xlsx.STYLE_PLAIN))
+            for day, hours, load in zip(filled, line["hours"], line["classes"]) if hours is not None))
 
     def close(self) -> None:
         self.writer.close(f"{letter}{a}:{letter}{b}" for letter, labels in self.labels.items() for a, b in labels.ranges)
 
 
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch. Values are taken column by column, which costs far less than row by row."""
+    cells = batch.column("cells")
+    at = cells.offsets.to_pylist()
+    days, hours, classes = (c.to_pylist() for c in cells.values.slice(at[0], at[-1] - at[0]).flatten())
+    names = [n for n in batch.schema.names if n != "cells"]
+    for k, values in enumerate(zip(*(batch.column(n).to_pylist() for n in names))):
+        own = slice(at[k] - at[0], at[k + 1] - at[0])
+        yield dict(zip(names, values), filled=days[own], hours=hours[own], classes=classes[own])
+
+
 def write_workbooks(lines: DataFrame, heads: DataFrame, out_dir: str, lines_per_sheet: int = LINES_PER_SHEET) -> DataFrame:
     """Write the workbooks of every request in ``heads`` into ``out_dir``; returns where each went.
 
@@ -151,7 +169,7 @@ def write_workbooks(lines: DataFrame, heads: DataFrame, out_dir: str, lines_per_
     rows = heads.unionByName(parted, allowMissingColumns=True).repartition(*keys).sortWithinPartitions(*keys, "row_no")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (r for batch in batches for k in range(0, batch.num_rows, 200) for r in batch.slice(k, 200).to_pylist())
+        records = (r for batch in batches for k in range(0, batch.num_rows, 200) for r in _records(batch.slice(k, 200)))
         for _, own in groupby(records, lambda r: [r[k] for k in keys]):
             head = next(own)
             name = workbook_name(head["request_id"], head["received_at"], head["part"])
